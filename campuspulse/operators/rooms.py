@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.times import LOCAL_ZONE, local_day, local_hour, seconds_floor
+from campuspulse.sinks.lineage import cut
 from campuspulse.operators.scan import chunk_entry_levels, running_total, scan_chunks, time_chunk
 
 ROOM_KEYS = ["room_id"]
@@ -154,8 +155,8 @@ def room_timeline(
     ``chunk_seconds=None`` runs one window per room (exact, not skew-safe);
     it is kept as the reference the chunked form is tested against.
     """
-    rows = room_occupancy_rows(attached, chunk_seconds)
-    rows = _with_status(rows, rules)
+    rows = room_occupancy_rows(cut(attached), chunk_seconds)
+    rows = cut(_with_status(rows, rules))
     rows = _with_attendance(rows)
     return rows.drop("_chunk", "_x_in", "_prev_p")
 

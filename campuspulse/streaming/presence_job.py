@@ -1,0 +1,64 @@
+"""Presence job: client connection lines -> users online per school and role."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from campuspulse.operators import decode, enrich, rejects
+from campuspulse.sinks.tables import BatchLog, VersionedTable
+from campuspulse.sources.tables import Tables
+from campuspulse.streaming import runner
+from campuspulse.streaming.jobs import upsert_rows
+from campuspulse.streaming.presence_state import live_gauge
+
+GAUGE_KEYS = ["school_id", "user_type"]
+
+
+class PresenceJob:
+    def __init__(self, spark: SparkSession, root: str, lookups: Tables, delay: str = "10 minutes"):
+        self.spark = spark
+        self.root = root
+        self.lookups = lookups
+        self.delay = delay
+        self.gauge = VersionedTable(spark, f"{root}/online_gauge")
+        self.rejects = BatchLog(spark, f"{root}/rejects")
+
+    def resolved_stream(self, source: DataFrame) -> DataFrame:
+        lines = (
+            decode.parse_presence(runner.deduplicated(source, self.delay))
+            .filter(F.col("n_tokens") >= decode.PRESENCE_MIN_TOKENS)
+            .select("kpart", "koffset", "client_id", "delta", F.col("kafka_ts").alias("arrival_ts"))
+        )
+        return enrich.resolve_client(
+            lines, self.lookups.device_bindings(), self.lookups.users(), self.lookups.schools()
+        )
+
+    def _write_gauge(self, updates: DataFrame, batch_id: int) -> None:
+        self.gauge.commit(batch_id, lambda cur: upsert_rows(cur, updates, GAUGE_KEYS))
+
+    def _write_rejects(self, batch: DataFrame, batch_id: int) -> None:
+        self.rejects.append(rejects.presence_rejects(batch), batch_id)
+
+    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True):
+        gauge_writer = (
+            live_gauge(self.resolved_stream(source))
+            .writeStream.outputMode("update")
+            .foreachBatch(self._write_gauge)
+            .option("checkpointLocation", f"{checkpoint}/gauge")
+        )
+        reject_writer = (
+            runner.deduplicated(source, self.delay)
+            .writeStream.foreachBatch(self._write_rejects)
+            .option("checkpointLocation", f"{checkpoint}/rejects")
+        )
+        if available_now:
+            gauge_writer = gauge_writer.trigger(availableNow=True)
+            reject_writer = reject_writer.trigger(availableNow=True)
+        return [gauge_writer.start(), reject_writer.start()]
+
+    def result(self) -> DataFrame:
+        current = self.gauge.current()
+        if current is None:
+            return self.spark.createDataFrame([], "school_id BIGINT, user_type INT, num BIGINT, ts TIMESTAMP")
+        return current

@@ -1,0 +1,78 @@
+"""The online gauge kept live with per-key streaming state.
+
+Rows of a school and role must be applied in arrival order, but they may
+reach the job out of order across micro-batches.  The state of each key holds
+the gauge after all rows the watermark has passed, plus the rows it has not
+passed yet.  On every call the pending rows are sorted, those at or below the
+watermark are applied for good, and the rest stay pending (an event-time
+timeout brings the key back once the watermark passes them).  The emitted
+value applies the pending rows too, so it is the gauge over every row seen so
+far in arrival order.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT_SCHEMA = "school_id BIGINT, user_type INT, num BIGINT, ts TIMESTAMP"
+STATE_SCHEMA = "level BIGINT, last_ts BIGINT, pending STRING"
+
+
+def _apply(level: int, last_ts, rows: list) -> tuple[int, object]:
+    for ts, _kpart, _koffset, delta in rows:
+        level = max(0, level + delta)
+        last_ts = ts
+    return level, last_ts
+
+
+def gauge_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    school_id, user_type = key
+    if state.exists:
+        level, last_ts, pending_text = state.get
+        pending = [tuple(r) for r in json.loads(pending_text)]
+    else:
+        level, last_ts, pending = 0, None, []
+    if not state.hasTimedOut:
+        for pdf in frames:
+            micros = pdf["arrival_ts"].astype("int64") // 1000
+            pending.extend(zip(micros.tolist(), pdf["kpart"].tolist(), pdf["koffset"].tolist(), pdf["delta"].tolist()))
+    pending.sort()
+    watermark = state.getCurrentWatermarkMs() * 1000
+    final = [r for r in pending if r[0] <= watermark]
+    rest = [r for r in pending if r[0] > watermark]
+    level, last_ts = _apply(int(level), last_ts, final)
+    state.update((level, last_ts, json.dumps(rest)))
+    if rest:
+        state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
+    shown, shown_ts = _apply(level, last_ts, rest)
+    if shown_ts is None:
+        return
+    yield pd.DataFrame(
+        {
+            "school_id": [school_id],
+            "user_type": [user_type],
+            "num": [shown],
+            "ts": [pd.Timestamp(shown_ts, unit="us")],
+        }
+    )
+
+
+def live_gauge(resolved: DataFrame) -> DataFrame:
+    """Streaming gauge updates per (school_id, user_type) from resolved presence rows.
+
+    ``arrival_ts`` must carry the stream's watermark (the arrival time of the
+    broker record).  The step function is shipped by value, so executors
+    need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return (
+        resolved.groupBy("school_id", "user_type")
+        .applyInPandasWithState(gauge_step, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    )
