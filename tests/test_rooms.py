@@ -70,15 +70,15 @@ def _sequence(spark, roster, deltas):
 
 def test_roster_40_starts_at_event_10_and_ends_at_event_15(spark):
     rows = _sequence(spark, 40, [1] * 12 + [-1] * 3)
-    starts = [k + 1 for k, r in rows.items() if r.started]
-    ends = [k + 1 for k, r in rows.items() if r.ended]
+    starts = sorted(k + 1 for k, r in rows.items() if r.started)
+    ends = sorted(k + 1 for k, r in rows.items() if r.ended)
     assert starts == [10] and ends == [15]
     assert rows[14].max_count == 12 and not rows[14].instant
 
 
 def test_roster_20_gives_instant_classes_then_a_class(spark):
     rows = _sequence(spark, 20, [1] * 10)
-    assert [k + 1 for k, r in rows.items() if r.instant] == [5, 6, 7, 8, 9]
+    assert sorted(k + 1 for k, r in rows.items() if r.instant) == [5, 6, 7, 8, 9]
     assert rows[9].status == 2 and rows[9].max_count == 1
 
 
