@@ -21,7 +21,7 @@ from campuspulse.session import checkpoint_root
 from campuspulse.sinks.tables import VersionedTable, add_counters
 from campuspulse.sources.tables import TOPIC_SCHEMA, TOPICS, Tables, topic_table
 from campuspulse.streaming import landing, runner
-from campuspulse.streaming.jobs import ActivityJob, ClassroomJob, CourseworkJob, MessagingJob
+from campuspulse.streaming.jobs import ActivityJob, ClassroomJob, CourseworkJob, MessagingJob, upsert_rows
 from campuspulse.streaming.presence_job import PresenceJob
 
 
@@ -200,3 +200,50 @@ def counter_upsert_merge(spark: SparkSession, data_dir: str, redeliver: bool = T
         batch_id = day.toordinal()
         merge_homework_batch(table, raw.filter(F.col("_day") == F.lit(day)).drop("_day"), batch_id, dim)
     return table.current()
+
+
+def activity_pulse_late_drop(spark: SparkSession, data_dir: str, allowed_lateness: str = "0 seconds") -> DataFrame:
+    """Per-second request pulses kept by a streaming window aggregate.
+
+    The event-time watermark trails the newest request by
+    ``allowed_lateness`` (none by default), so a request whose one-second
+    window has already been closed is dropped, as the original job's
+    watermark does.  Copies of a broker record carry the same request time
+    and are removed under the same watermark.  Windows are emitted in update mode and upserted into a
+    result table once per micro-batch.
+    """
+    tables = Tables(spark, data_dir)
+    root = work_dir(spark, "pulse-late-drop", data_dir)
+    requests = enrich.enrich_strict(
+        decode.drop_anonymous(
+            decode.parse_access(topic_stream(spark, tables, "access"))
+            .filter("is_object")
+            .select(
+                "kpart", "koffset", "user_text", "request", "app", "method",
+                decode.parse_access_time(F.col("time_local")).alias("event_ts"),
+            )
+        ),
+        enrich.user_dimension(tables.users(), tables.schools()),
+    )
+    order = F.struct("event_ts", "kpart", "koffset")
+    pulses = (
+        requests.withWatermark("event_ts", allowed_lateness)
+        .dropDuplicatesWithinWatermark(["kpart", "koffset"])
+        .groupBy(F.window("event_ts", "1 second").alias("w"), "school_id", "user_type")
+        .agg(
+            F.count(F.lit(1)).alias("num"),
+            F.min_by(F.struct(F.col("app").alias("first_app"), F.col("event_ts").alias("first_ts")), order).alias("f"),
+        )
+        .select(F.col("w.start").alias("window_start"), "school_id", "user_type", "num", "f.first_app", "f.first_ts")
+    )
+    table = VersionedTable(spark, f"{root}/activity_pulse")
+    keys = ["window_start", "school_id", "user_type"]
+    query = (
+        pulses.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: table.commit(batch_id, lambda cur: upsert_rows(cur, df, keys)))
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    runner.run_to_end(query)
+    return table.current()
