@@ -174,6 +174,41 @@ WHERE d.user_type IN (1, 4) AND m.created_at IS NOT NULL
 GROUP BY ALL
 """
 
+PRACTICE_HOURLY_SQL = f"""
+WITH {_OPLOG_OBJECTS},
+    {_USER_DIMENSION},
+    games AS (
+        SELECT {_int(_pair('o', 'isHomeWork'))} AS is_homework,
+               {_int(_pair('o', 'studentId'))} AS student_id,
+               {_int(_pair('o', 'subjectId'))} AS subject,
+               {_int(_pair('o', 'questionCount'))} AS questions,
+               {_int(_pair('o', 'timeConsuming'))} AS time_spent,
+               epoch_ms({_int(_pair('o', 'updateTime'))}) AS update_ts
+        FROM obj
+        WHERE ns = 'drill.game' AND op <> 'd'
+    )
+SELECT CAST(update_ts + INTERVAL 8 HOUR AS DATE) AS day,
+       CAST(hour(update_ts + INTERVAL 8 HOUR) AS INTEGER) AS hour,
+       d.school_id, CAST(subject AS INTEGER) AS subject,
+       COUNT(*) AS sessions,
+       SUM(COALESCE(questions, 0)) AS questions,
+       SUM(COALESCE(time_spent, 0)) AS time_spent
+FROM games g LEFT JOIN dim d ON d.user_id = g.student_id
+WHERE g.is_homework = 1 AND g.update_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+DECODE_PRESENCE_LOG_SQL = r"""
+WITH rec AS (SELECT DISTINCT ON (kpart, koffset) kpart, koffset, kafka_ts, value FROM presence_msgs),
+tok AS (SELECT kpart, koffset, kafka_ts, regexp_split_to_array(value, '\s+') AS t FROM rec)
+SELECT kpart, koffset, t[10] AS client_id,
+       CAST(CASE replace(split_part(t[12], ',', 1), '"', '')
+              WHEN 'online' THEN 1 WHEN 'offline' THEN -1 ELSE 0 END AS INTEGER) AS delta,
+       kafka_ts AS arrival_ts
+FROM tok
+WHERE len(t) >= 12
+"""
+
 REFERENCE_SQL = {
     "user_dimension": USER_DIMENSION_SQL,
     "route_oplog": ROUTE_OPLOG_SQL,
@@ -181,4 +216,6 @@ REFERENCE_SQL = {
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "online_gauge": ONLINE_GAUGE_SQL,
     "direct_messages_hourly": DIRECT_MESSAGES_HOURLY_SQL,
+    "practice_hourly": PRACTICE_HOURLY_SQL,
+    "decode_presence_log": DECODE_PRESENCE_LOG_SQL,
 }
