@@ -152,7 +152,7 @@ class CourseworkJob(TopicJob):
         self.handin_facts = self.log("handin_facts")
         self.roster_log = self.log("roster_patches")
         self.handin_progress_table = self.table("handin_progress")
-        self.handin_hourly_table = self.table("handin_hourly")
+        self.handin_contrib = self.table("handin_by_work")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dim()
@@ -179,10 +179,40 @@ class CourseworkJob(TopicJob):
             ),
         )
 
-        self.handin_facts.append(patches.filter(F.col("entity") == "handin"), batch_id)
-        attached = registry.attach_work(self.handin_facts.read(), self.work_registry())
-        self.handin_progress_table.commit(batch_id, lambda cur: metrics.handin_progress(attached))
-        self.handin_hourly_table.commit(batch_id, lambda cur: metrics.handin_hourly(attached))
+        # Hand-ins depend on the assignment, which may arrive in a later
+        # batch: rebuild the progress and hourly contributions of the
+        # assignments this batch touched, from their landed hand-in facts.
+        handins = patches.filter(F.col("entity") == "handin")
+        self.handin_facts.append(handins, batch_id)
+        touched = (
+            works_enriched.select("work_id")
+            .unionByName(handins.select(F.col("doc_id").alias("work_id")))
+            .distinct()
+        )
+        facts = null_safe_join(
+            self.handin_facts.read().withColumnRenamed("doc_id", "work_id"),
+            touched.withColumn("_touched", F.lit(True)),
+            ["work_id"],
+            "inner",
+        ).drop("_touched").withColumnRenamed("work_id", "doc_id")
+        attached = registry.attach_work(facts, self.work_registry().join(touched, "work_id", "left_semi"))
+        progress = metrics.handin_progress(attached)
+        contributions = (
+            attached.select("work_id", *metrics._day_hour("change_ts"), "school_id")
+            .groupBy("work_id", "day", "hour", "school_id")
+            .agg(F.count(F.lit(1)).alias("handin_num"))
+        )
+        self.handin_progress_table.commit(batch_id, lambda cur: upsert_rows(cur, progress, ["work_id"]))
+        self.handin_contrib.commit(
+            batch_id, lambda cur: upsert_rows(cur, contributions, ["work_id"]) if cur is not None else contributions
+        )
+
+    def handin_hourly(self) -> DataFrame:
+        return (
+            self.handin_contrib.current()
+            .groupBy("day", "hour", "school_id")
+            .agg(F.sum("handin_num").alias("handin_num"))
+        )
 
     # current views ------------------------------------------------------------
     def work_registry(self) -> DataFrame:
@@ -353,7 +383,7 @@ def upsert_rows(current: DataFrame | None, rows: DataFrame, keys: list[str]) ->
     """Replace the rows of the given keys (null-safe), keep the others."""
     if current is None:
         return rows
-    kept = null_safe_join(current, rows.select(*keys).withColumn("_hit", F.lit(True)), keys, "left").filter(
+    kept = null_safe_join(current, rows.select(*keys).distinct().withColumn("_hit", F.lit(True)), keys, "left").filter(
         F.col("_hit").isNull()
     ).drop("_hit")
     return kept.unionByName(rows)

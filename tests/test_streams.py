@@ -36,3 +36,17 @@ def test_counter_merge_equals_single_run(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     merged = streams.counter_upsert_merge(spark, folder).select("day", "hour", "school_id", "subject", "works", "works_num")
     assert _same(merged, coursework.homework_hourly(spark, folder))
+
+
+def test_coursework_handins_over_many_batches_equal_batch(spark, data_root):
+    from campuspulse.streaming.landing import land_topics
+    from campuspulse.sources.tables import Tables
+
+    folder = os.path.join(data_root, "sf0.001")
+    landed = streams.work_dir(spark, "test-landed", folder) + "/topics"
+    land_topics({"oplog": Tables(spark, folder).topic("oplog")}, landed)
+    jobs = streams.JobSet(spark, folder, name="test-handins", landed=landed)
+    job = jobs.run_coursework()
+    assert _same(job.handin_progress_table.current(), coursework.handin_progress(spark, folder))
+    assert _same(job.handin_hourly(), coursework.handin_hourly(spark, folder))
+    assert _same(job.result(), coursework.homework_hourly(spark, folder))
