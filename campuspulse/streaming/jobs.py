@@ -357,7 +357,7 @@ class MessagingJob(TopicJob):
         self.changes = self.log("group_changes")
         self.group_messages = self.log("group_messages")
         self.groups = self.table("group_registry")
-        self.fanout = self.table("group_fanout_hourly")
+        self.fanout = self.table("group_fanout_by_group")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dim()
@@ -365,18 +365,54 @@ class MessagingJob(TopicJob):
         self.direct.commit(
             batch_id, lambda cur: add_counters(cur, metrics.direct_messages_hourly(routed, dim), self.KEYS, ["num"])
         )
-        self.changes.append(routed.filter(F.col("entity") == "group"), batch_id)
-        self.group_messages.append(routed.filter(F.col("entity") == "group_message"), batch_id)
-        all_routed = self.changes.read().unionByName(self.group_messages.read())
+        changes = routed.filter(F.col("entity") == "group")
+        messages = routed.filter(F.col("entity") == "group_message")
+        self.changes.append(changes, batch_id)
+        self.group_messages.append(messages, batch_id)
         snapshot = self.lookups.chat_groups()
         self.groups.commit(batch_id, lambda cur: registry.group_registry(self.changes.read(), snapshot))
+
+        # A group change may arrive after the messages it applies to: rebuild
+        # the deliveries of the groups this batch touched from their logs.
+        touched = routed.filter(F.col("entity").isin("group", "group_message")).select("group_id").distinct()
+        mark = touched.withColumn("_touched", F.lit(True))
+        logged = self.changes.read().unionByName(self.group_messages.read())
+        of_touched = null_safe_join(logged, mark, ["group_id"], "inner").drop("_touched")
+        snap = snapshot.join(touched, "group_id", "left_semi")
+        attached = registry.attach_group(of_touched, snap)
+        senders = enrich.school_of(dim, "user_id").select("user_id", "school_id")
+        contributions = (
+            attached.filter(
+                (F.col("type0") == 1) & F.col("user_count").isNotNull() & F.col("created_at").isNotNull()
+            )
+            .join(senders, "user_id", "left")
+            .select("group_id", *metrics._day_hour("created_at"), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
+            .groupBy("group_id", "day", "hour", "school_id")
+            .agg(F.sum("n").alias("num"))
+        )
         self.fanout.commit(
-            batch_id, lambda cur: metrics.group_fanout_hourly(registry.attach_group(all_routed, snapshot), dim)
+            batch_id,
+            lambda cur: contributions if cur is None else upsert_rows(
+                null_safe_join(cur, mark, ["group_id"], "left").filter(F.col("_touched").isNull()).drop("_touched"),
+                contributions,
+                ["group_id", "day", "hour", "school_id"],
+            ),
         )
         routed.unpersist()
 
+    def fanout_hourly(self) -> DataFrame:
+        return (
+            self.fanout.current()
+            .groupBy("day", "hour", "school_id")
+            .agg(F.sum("num").alias("num"))
+            .select("day", "hour", "school_id", F.lit(4).alias("type"), "num")
+        )
+
     def result(self) -> DataFrame:
-        return metrics.messages_hourly(self.direct.current(), self.fanout.current())
+        fanout = self.fanout.current()
+        if fanout is None:
+            return self.direct.current()
+        return metrics.messages_hourly(self.direct.current(), self.fanout_hourly())
 
 
 def upsert_rows(current: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -50,3 +50,16 @@ def test_coursework_handins_over_many_batches_equal_batch(spark, data_root):
     assert _same(job.handin_progress_table.current(), coursework.handin_progress(spark, folder))
     assert _same(job.handin_hourly(), coursework.handin_hourly(spark, folder))
     assert _same(job.result(), coursework.homework_hourly(spark, folder))
+
+
+def test_messaging_over_many_batches_equals_batch(spark, data_root):
+    from campuspulse.plans import messaging
+    from campuspulse.sources.tables import Tables
+    from campuspulse.streaming.landing import land_topics
+
+    folder = os.path.join(data_root, "sf0.001")
+    landed = streams.work_dir(spark, "test-landed", folder) + "/topics"
+    land_topics({"binlog": Tables(spark, folder).topic("binlog")}, landed)
+    job = streams.JobSet(spark, folder, name="test-messages", landed=landed).run_messaging()
+    assert _same(job.result(), messaging.messages_hourly(spark, folder))
+    assert _same(job.groups.current(), messaging.group_registry(spark, folder))
