@@ -156,7 +156,7 @@ def activity_hourly(requests: DataFrame, catalog: DataFrame, zone: str = LOCAL_Z
 
 
 def activity_hourly_compat(pulses: DataFrame, catalog: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Hourly counts as the original job wrote them.
+    """Hourly counts under the legacy counting rules, for reconciling old tables.
 
     Each pulse is credited wholly to its first request's product, and every
     pulse after the first in a group counts twice: 2 x sum(num) minus num of

@@ -264,7 +264,7 @@ def new_groups(routed: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def group_registry_compat(routed: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Registry as the original job keeps it: snapshot groups never change."""
+    """Legacy registry rule: groups known in the snapshot are never changed again."""
     fresh = (
         new_groups(routed, snapshot)
         .groupBy("group_id")

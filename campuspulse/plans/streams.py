@@ -207,8 +207,8 @@ def activity_pulse_late_drop(spark: SparkSession, data_dir: str, allowed_latenes
 
     The event-time watermark trails the newest request by
     ``allowed_lateness`` (none by default), so a request whose one-second
-    window has already been closed is dropped, as the original job's
-    watermark does.  Copies of a broker record carry the same request time
+    window has already been closed is dropped, as a watermark with no
+    allowed lateness does.  Copies of a broker record carry the same request time
     and are removed under the same watermark.  Windows are emitted in update mode and upserted into a
     result table once per micro-batch.
     """
