@@ -16,7 +16,7 @@ from campuspulse.functions.times import LOCAL_ZONE, local_day, local_hour, secon
 from campuspulse.operators.enrich import school_of
 
 
-def _day_hour(ts: str, zone: str = LOCAL_ZONE):
+def day_hour_columns(ts: str, zone: str = LOCAL_ZONE):
     return [local_day(F.col(ts), zone).alias("day"), local_hour(F.col(ts), zone).alias("hour")]
 
 
@@ -31,7 +31,7 @@ def homework_hourly(works_enriched: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
     sum of handInNum x topicNum.
     """
     return (
-        works_enriched.select(*_day_hour("update_ts", zone), "school_id", "subject", "hand_in_num", "topic_num")
+        works_enriched.select(*day_hour_columns("update_ts", zone), "school_id", "subject", "hand_in_num", "topic_num")
         .groupBy("day", "hour", "school_id", "subject")
         .agg(
             F.sum("hand_in_num").alias("works"),
@@ -50,13 +50,13 @@ def handin_progress(attached: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             F.count_if(F.col("proof") == 0).alias("check_num"),
             F.min_by("change_ts", order).alias("first_ts"),
         )
-        .select("work_id", "handin_num", "check_num", *_day_hour("first_ts", zone))
+        .select("work_id", "handin_num", "check_num", *day_hour_columns("first_ts", zone))
     )
 
 
 def handin_hourly(attached: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return (
-        attached.select(*_day_hour("change_ts", zone), "school_id")
+        attached.select(*day_hour_columns("change_ts", zone), "school_id")
         .groupBy("day", "hour", "school_id")
         .agg(F.count(F.lit(1)).alias("handin_num"))
     )
@@ -70,7 +70,7 @@ def practice_hourly(games: DataFrame, dim: DataFrame, zone: str = LOCAL_ZONE) ->
     questions = F.coalesce(F.col("questions"), F.lit(0))
     spent = F.coalesce(F.col("time_spent"), F.lit(0))
     return (
-        g.select(*_day_hour("update_ts", zone), "school_id", "subject", questions.alias("q"), spent.alias("t"))
+        g.select(*day_hour_columns("update_ts", zone), "school_id", "subject", questions.alias("q"), spent.alias("t"))
         .groupBy("day", "hour", "school_id", "subject")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("q").alias("questions"), F.sum("t").alias("time_spent"))
     )
@@ -101,7 +101,7 @@ def auto_graded_hourly(subs: DataFrame, zone: str = LOCAL_ZONE, graded=None) ->
         count = F.size(F.filter(types, lambda t: t.isin(*kinds)))
         auto = F.when(F.col("work_flag").isin(*flags), count).otherwise(auto)
     return (
-        subs.select(*_day_hour("update_ts", zone), auto.cast("bigint").alias("auto"))
+        subs.select(*day_hour_columns("update_ts", zone), auto.cast("bigint").alias("auto"))
         .groupBy("day", "hour")
         .agg(F.sum("auto").alias("auto_num"))
         .filter(F.col("auto_num") != 0)
@@ -149,7 +149,7 @@ def activity_hourly(requests: DataFrame, catalog: DataFrame, zone: str = LOCAL_Z
     """Requests per local hour, school, role and product."""
     return (
         label_products(requests.select("event_ts", "school_id", "user_type", "app"), "app", catalog)
-        .select(*_day_hour("event_ts", zone), "school_id", "user_type", "product")
+        .select(*day_hour_columns("event_ts", zone), "school_id", "user_type", "product")
         .groupBy("day", "hour", "school_id", "user_type", "product")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -164,7 +164,7 @@ def activity_hourly_compat(pulses: DataFrame, catalog: DataFrame, zone: str = LO
     """
     return (
         label_products(pulses, "first_app", catalog)
-        .select(*_day_hour("window_start", zone), "school_id", "user_type", "product", "num", "window_start")
+        .select(*day_hour_columns("window_start", zone), "school_id", "user_type", "product", "num", "window_start")
         .groupBy("day", "hour", "school_id", "user_type", "product")
         .agg((2 * F.sum("num") - F.min_by("num", "window_start")).alias("count"))
     )
@@ -196,7 +196,7 @@ def content_usage_hourly(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     writing = _any_contains("request", WRITING_PATHS) & (F.col("app") == WRITING_APP)
     listening = _any_contains("request", LISTENING_PATHS)
     flagged = requests.select(
-        *_day_hour("event_ts", zone),
+        *day_hour_columns("event_ts", zone),
         F.coalesce(writing, F.lit(False)).alias("w"),
         F.coalesce(reading, F.lit(False)).alias("r"),
         listening.alias("l"),
@@ -208,7 +208,7 @@ def content_usage_hourly(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
 
 def county_activity_hourly(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return (
-        requests.select("county", *_day_hour("event_ts", zone), "school_id", "user_type")
+        requests.select("county", *day_hour_columns("event_ts", zone), "school_id", "user_type")
         .groupBy("county", "day", "hour", "school_id", "user_type")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -253,7 +253,7 @@ def direct_messages_hourly(routed: DataFrame, dim: DataFrame, roles=(1, 4), zone
         routed.filter((F.col("entity") == "direct") & F.col("created_at").isNotNull())
         .select("user_id", "created_at")
         .join(senders, "user_id", "inner")
-        .select(*_day_hour("created_at", zone), "school_id", "type")
+        .select(*day_hour_columns("created_at", zone), "school_id", "type")
         .groupBy("day", "hour", "school_id", "type")
         .agg(F.count(F.lit(1)).alias("num"))
     )
@@ -266,7 +266,7 @@ def group_fanout_hourly(attached: DataFrame, dim: DataFrame, teaching_type: int
     )
     return (
         msgs.join(school_of(dim, "user_id").select("user_id", "school_id"), "user_id", "left")
-        .select(*_day_hour("created_at", zone), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
+        .select(*day_hour_columns("created_at", zone), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
         .groupBy("day", "hour", "school_id")
         .agg(F.sum("n").alias("num"))
         .select("day", "hour", "school_id", F.lit(4).alias("type"), "num")

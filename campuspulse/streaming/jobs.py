@@ -198,7 +198,7 @@ class CourseworkJob(TopicJob):
         attached = registry.attach_work(facts, self.work_registry().join(touched, "work_id", "left_semi"))
         progress = metrics.handin_progress(attached)
         contributions = (
-            attached.select("work_id", *metrics._day_hour("change_ts"), "school_id")
+            attached.select("work_id", *metrics.day_hour_columns("change_ts"), "school_id")
             .groupBy("work_id", "day", "hour", "school_id")
             .agg(F.count(F.lit(1)).alias("handin_num"))
         )
@@ -386,7 +386,7 @@ class MessagingJob(TopicJob):
                 (F.col("type0") == 1) & F.col("user_count").isNotNull() & F.col("created_at").isNotNull()
             )
             .join(senders, "user_id", "left")
-            .select("group_id", *metrics._day_hour("created_at"), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
+            .select("group_id", *metrics.day_hour_columns("created_at"), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
             .groupBy("group_id", "day", "hour", "school_id")
             .agg(F.sum("n").alias("num"))
         )
