@@ -23,6 +23,10 @@ JOB_SETTINGS = {
 }
 
 
+# Folders of local sessions that name no shared folder, by application id.
+_LOCAL_ROOTS: dict[str, str | None] = {}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
@@ -46,15 +50,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and lineage cuts.
+    """Shared folder for checkpoints, written tables and lineage cuts.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (local tests) a fresh temporary folder is taken and recorded there.
+    The platform names it in ``spark.checkpoint.dir``.  A local session without
+    that setting gets one fresh folder for its whole life; on a cluster there
+    is no folder that every executor would see, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not root:
-        root = tempfile.mkdtemp(prefix="campuspulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        if not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = _LOCAL_ROOTS.setdefault(context.applicationId, None) or tempfile.mkdtemp(prefix="campuspulse-")
+        _LOCAL_ROOTS[context.applicationId] = root
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd"))
     return root
