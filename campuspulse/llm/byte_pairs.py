@@ -2,8 +2,8 @@
 
 Texts are split into words by the vocabulary's pattern.  A fold over a word's
 bytes joins, step by step, the neighbours whose union has the lowest rank; the
-ranks are a literal in the query.  The most frequent words are encoded once and
-looked up; every other word is encoded by the same fold where it stands.  So no
+ranks are a literal in the query.  The most frequent ones are encoded once and
+looked up; all others are encoded by the same fold where they stand.  So no
 text is shuffled and the table that every task holds has a fixed size.
 
 Bytes are handled as characters of the same number, which keeps arrays of
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -30,8 +31,11 @@ from campuspulse.llm.tables import documents, written
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How texts are split into words before any merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words that are encoded once and kept by every task, the most frequent ones.
-FREQUENT_WORDS = 250_000
+# Words never reach across a blank that a visible character follows.  The stretches
+# between such blanks, mostly a word and its punctuation, are looked up as a whole.
+STRETCH_BORDER = re.compile(r" (?=\S)")
+# Stretches that are encoded once and kept by every task, the most frequent ones.
+FREQUENT_STRETCHES = 250_000
 RANK_SLOTS = 8192
 
 
@@ -95,77 +99,94 @@ class BytePairs:
         return F.encode(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""), "ISO-8859-1")
 
 
+def stretches(text: str) -> list[str]:
+    """``text`` cut at, and without, the blanks that a visible character follows."""
+    parts = text.split(" ")
+    plain = len(text.split()) == len(parts) + text.count("\n")  # every white space stands alone
+    return parts if plain else STRETCH_BORDER.split(text)
+
+
 def _as_bytes(word: str) -> str:
     return word if word.isascii() else word.encode().decode("latin-1")
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(WORD_PATTERN).findall
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each stretch of text after a blank occurs, and its words."""
     counts: Counter = Counter()
     for batch in batches:
         for text in batch.column(0):
-            counts.update(split(text.as_py() or ""))
-        if len(counts) > FREQUENT_WORDS:
+            counts.update(stretches(text.as_py() or "")[1:])
+        if len(counts) > FREQUENT_STRETCHES:
             yield _count_batch(counts)
             counts = Counter()
     yield _count_batch(counts)
 
 
 def _count_batch(counts: Counter) -> pa.RecordBatch:
-    words = [_as_bytes(word) for word in counts]
-    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["stretch", "n"])
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = regex.compile(WORD_PATTERN).findall
+    for batch in batches:
+        found = [[_as_bytes(word) for word in words(" " + stretch)] for stretch in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["stretch", "words"])
 
 
-def frequent_words(docs: DataFrame, pairs: BytePairs, text_col: str = "text", most: int = FREQUENT_WORDS) -> DataFrame:
-    """``word, ids`` of the most frequent words, at most ``most``."""
-    counts = docs.select(text_col).mapInArrow(_word_counts, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    spread = top.select("word").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
-    return written(spread.select("word", pairs.encode(F.col("word")).alias("ids")), "frequent-words")
+def frequent_stretches(docs: DataFrame, pairs: BytePairs, text_col: str = "text", most: int = FREQUENT_STRETCHES) -> DataFrame:
+    """``stretch, ids`` of the most frequent stretches, at most ``most``; a blank goes before each."""
+    counts = docs.select(text_col).mapInArrow(_token_counts, "stretch string, n long")
+    top = counts.groupBy("stretch").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "stretch").limit(most)
+    spread = top.select("stretch").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
+    words = spread.mapInArrow(_split, "stretch string, words array<string>")
+    ids = F.flatten(F.transform("words", pairs.encode))
+    return written(words.select("stretch", ids.alias("ids")), "frequent-stretches")
 
 
 def encoded(
-    docs: DataFrame, pairs: BytePairs, id_col: str = "doc_id", text_col: str = "text", most: int = FREQUENT_WORDS
+    docs: DataFrame, pairs: BytePairs, id_col: str = "doc_id", text_col: str = "text", most: int = FREQUENT_STRETCHES
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row of ``docs``; null and empty texts have none.
 
-    ``most`` bounds the words that tasks look up; it changes no result.
+    ``most`` bounds what tasks look up; it changes no result.
     """
-    words = frequent_words(docs, pairs, text_col, most).toArrow()
-    ids = words.column("ids").combine_chunks()
+    frequent = frequent_stretches(docs, pairs, text_col, most).toArrow()
+    ids = frequent.column("ids").combine_chunks()
     known = docs.sparkSession.sparkContext.broadcast(
-        (words.column("word").to_pylist(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy())
+        (frequent.column("stretch").to_pylist(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy())
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of known words; ``-1 - n`` stands for the ``n``-th of the document's other words."""
-        split = regex.compile(WORD_PATTERN).findall
+        """Ids of known stretches; ``-1 - n`` stands for the ``n``-th of the document's other words."""
+        words = regex.compile(WORD_PATTERN).findall
         names, flat, sizes = known.value
         ends = np.cumsum(sizes)
-        table = {
-            name.encode("latin-1").decode(): flat[end - size : end].tobytes()
-            for name, end, size in zip(names, ends.tolist(), sizes.tolist())
-        }
+        table = {s: flat[end - size : end].tobytes() for s, end, size in zip(names, ends.tolist(), sizes.tolist())}
         for batch in batches:
             tokens, others = [], []
             for text in batch.column(1):
-                found = split(text.as_py() or "")
-                new = {word: (-1 - n).to_bytes(4, "little", signed=True) for n, word in enumerate(dict.fromkeys(w for w in found if w not in table))}
-                tokens.append(b"".join([table.get(w) or new[w] for w in found]))
+                first, *rest = stretches(text.as_py() or "")
+                new: dict[str, bytes] = {}
+
+                def unknown(stretch: str) -> bytes:
+                    return b"".join([new.setdefault(w, (-1 - len(new)).to_bytes(4, "little", signed=True)) for w in words(stretch)])
+
+                tokens.append(unknown(first) + b"".join([table.get(s) or unknown(" " + s) for s in rest]))
                 others.append([_as_bytes(word) for word in new])
             offsets = np.cumsum([0, *[len(t) // 4 for t in tokens]]).astype(np.int32)
             flat_ids = pa.array(np.frombuffer(b"".join(tokens), np.int32))
             columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), flat_ids), pa.array(others, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "tokens", "others"])
 
+    def filled(other_ids: Column) -> Column:
+        return F.flatten(F.transform("tokens", lambda i: F.when(i < 0, F.get(other_ids, -1 - i)).otherwise(F.array(i))))
+
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         look_up, "doc_id long, tokens array<int>, others array<string>"
     )
-    rows = rows.withColumn("other_ids", F.transform("others", pairs.encode))
-    filled = F.flatten(
-        F.transform("tokens", lambda i: F.when(i < 0, F.get(F.col("other_ids"), -1 - i)).otherwise(F.array(i)))
-    )
-    return rows.select("doc_id", F.when(F.size("others") == 0, F.col("tokens")).otherwise(filled).alias("ids"))
+    # The lambda binds the other words' ids, so that they are worked out once per document and not once per token.
+    complete = F.get(F.transform(F.array(F.transform("others", pairs.encode)), filled), F.lit(0))
+    return rows.select("doc_id", F.when(F.size("others") == 0, F.col("tokens")).otherwise(complete).alias("ids"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

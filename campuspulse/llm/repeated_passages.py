@@ -7,12 +7,12 @@ size, so suffixes are sorted only where repetition is possible:
 1. Every passage has an anchor: of the short grams in it, that with the
    smallest hash.  Equal passages have equal anchors, so only anchors whose
    gram occurs twice matter.
-2. For these, the suffix from the anchor on, followed by what lies before it,
-   is sorted into front-coded runs, one string per distinct context.
+2. For these, the suffix from the anchor on, followed by what lies before it in
+   reverse, is sorted into front-coded runs, one string per distinct context.
 3. Runs are exchanged by range and merged with a loser tree.  Equal neighbours
-   are contexts that repeat as a whole.  A neighbour that shares just the gram
-   shows that parts may repeat, as at the ends of a copied passage.
-4. Only for those, single passages are compared.
+   are contexts that repeat as a whole; common prefixes of other neighbours say
+   how far a repetition goes, as at the ends of a copied passage.
+4. Single passages are compared only where neighbours differ on both sides.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ GRAM_BYTES = 32
 # Grams in one passage.
 GRAMS = PASSAGE_BYTES - GRAM_BYTES + 1
 # Contexts of a gram with more occurrences than this are spread over all ranges.
-COMMON_GRAM = 2_000
+COMMON_GRAM = 100_000
 # Strings of one run, about 60 MB.
 RUN_STRINGS = 150_000
 # Anchors per range of the exchange, so that a range stays near 30 MB.
@@ -87,14 +87,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hashes: _Hashes) -> tuple[np.
     place_bits = np.uint64(int(grams.size).bit_length())
     mask = (np.uint64(1) << place_bits) - np.uint64(1)
     least = _sliding_least((grams & ~mask) | np.arange(grams.size, dtype=np.uint64), GRAMS)
-    documents_at = np.searchsorted(offsets, np.arange(least.size), "right") - 1
-    whole = np.flatnonzero(np.arange(least.size) + PASSAGE_BYTES <= offsets[documents_at + 1])
+    ends = np.repeat(offsets[1:], np.diff(offsets))[: least.size]
+    whole = np.flatnonzero(np.arange(PASSAGE_BYTES, PASSAGE_BYTES + least.size) <= ends)
     if not whole.size:
         return empty, empty, empty, empty, empty.view(np.uint64)
-    anchor, document = (least[whole] & mask).astype(np.int64), documents_at[whole]
-    new = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(document) != 0)) + 1
+    anchor = (least[whole] & mask).astype(np.int64)
+    new = np.flatnonzero((anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1] + 1)) + 1
     first, last = np.concatenate([[0], new]), np.concatenate([new - 1, [whole.size - 1]])
-    return document[first], anchor[first], whole[first], whole[last], grams[anchor[first]]
+    document = np.searchsorted(offsets, whole[first], "right") - 1
+    return document, anchor[first], whole[first], whole[last], grams[anchor[first]]
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +184,7 @@ def _sorted_runs(repeated: object, common: object, parts: int):
                 found = [column[_in_filter(repeated.value, found[4])] for column in found]
                 spread, text = _in_filter(common.value, found[4]), data.tobytes()
                 for document, anchor, first, last, gram, hot in zip(*[c.tolist() for c in found], spread.tolist()):
-                    context = text[anchor : last + PASSAGE_BYTES] + CUT + text[first:anchor]
+                    context = text[anchor : last + PASSAGE_BYTES] + CUT + text[first:anchor][::-1]
                     if hot:
                         gram = int.from_bytes(hashlib.blake2b(context, digest_size=8).digest(), "little")
                     begin = int(offsets[document])
@@ -198,43 +199,68 @@ def _sorted_runs(repeated: object, common: object, parts: int):
     return sort
 
 
-CONTEXTS = "run long, string int, whole boolean, weight int, gram long, passages array<long>"
+CONTEXTS = "run long, string int, whole boolean, tail int, gram long, passages array<long>"
+
+
+class _Context:
+    """One distinct string of the merged order, with all its places and what it shares with its neighbours."""
+
+    def __init__(self, string: bytes, shared: int):
+        self.string, self.before, self.after = string, shared, 0
+        self.right = string.index(CUT)
+        self.places: list[tuple[int, int]] = []
+        self.count = 0
+
+
+def _described(block: list[_Context], hashes: _Hashes, common: np.ndarray) -> Iterator[tuple]:
+    """Rows of contexts that are equal from the anchor on, given with what their neighbours share.
+
+    Among these, the neighbour in order shares most before the anchor, which
+    settles every passage from ``tail`` on.  Contexts outside the block differ
+    after the anchor, so only passages that end before that need a comparison.
+    """
+    outside = max(block[0].before, block[-1].after)
+    for n, context in enumerate(block):
+        right, left = context.string[: context.right], context.string[: context.right : -1]
+        data = np.frombuffer(left + right, np.uint8)
+        gram = hashes(data[len(left) : len(left) + GRAM_BYTES], GRAM_BYTES)
+        starts = data.size - PASSAGE_BYTES + 1
+        inside = max(context.before if n else 0, context.after if n + 1 < len(block) else 0)
+        tail = 0 if context.count > 1 else min(starts, len(left) + len(right) + 1 - inside) if inside else starts
+        if _in_filter(common, gram)[0]:
+            compared = starts
+        else:
+            compared = min(starts, len(left) + outside - PASSAGE_BYTES + 1) if outside >= GRAM_BYTES else 0
+        passages = hashes(data[: compared + PASSAGE_BYTES - 1], PASSAGE_BYTES).view(np.int64).tolist() if compared > 0 else None
+        for place, (run, string) in enumerate(context.places):
+            yield run, string, context.count > 1, tail, int(gram.view(np.int64)[0]), None if place else passages
 
 
 def _merge(common: object):
-    """Merge the runs of one range; says which contexts repeat as a whole and lists passages of the others."""
+    """Merge the runs of one range; says which passages of each context repeat and lists those still to compare."""
 
     def merge(table: pa.Table) -> pa.Table:
         hashes, rows = _Hashes(), []
         columns = {name: table.column(name).to_pylist() for name in RUN_COLUMNS[1:]}
         runs = [decoded(*parts) for parts in zip(columns["shared"], columns["rests"], columns["sizes"])]
         positions = [0] * len(runs)
-        group: list[tuple[int, int]] = []
-        last, count, near = b"", 0, False
-
-        def close(shares_next: bool) -> None:
-            if not group:
-                return
-            right, left = last.split(CUT)
-            data = np.frombuffer(left + right, np.uint8)
-            gram = hashes(data[len(left) : len(left) + GRAM_BYTES], GRAM_BYTES)
-            open_ended = near or shares_next or bool(_in_filter(common.value, gram)[0])
-            passages = hashes(data, PASSAGE_BYTES).view(np.int64).tolist() if open_ended else None
-            for place, (run, string) in enumerate(group):
-                rows.append((run, string, count > 1, min(count, 2), int(gram.view(np.int64)[0]), None if place else passages))
-
+        block: list[_Context] = []
         for shared, run, string in merged(runs):
-            at = positions[run]
+            if not block or string != block[-1].string:
+                if block:
+                    block[-1].after = shared
+                if block and shared <= block[-1].right:
+                    rows.extend(_described(block, hashes, common.value))
+                    block = []
+                block.append(_Context(string, shared))
+            at, context = positions[run], block[-1]
             positions[run] += 1
-            if string != last:
-                neighbour = shared >= GRAM_BYTES
-                close(neighbour)
-                group, last, count, near = [], string, 0, neighbour
-            group.append((columns["run"][run], columns["strings"][run][at]))
-            count += columns["counts"][run][at]
-        close(False)
+            context.places.append((columns["run"][run], columns["strings"][run][at]))
+            context.count += columns["counts"][run][at]
+        if block:
+            rows.extend(_described(block, hashes, common.value))
         types = [pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
-        names = ["run", "string", "whole", "weight", "gram", "passages"]
+        names = ["run", "string", "whole", "tail", "gram", "passages"]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)], names=names)
 
     return merge
@@ -261,15 +287,18 @@ def repeated_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     contexts = written(exchanged.groupBy("part").applyInArrow(_merge(common), CONTEXTS), "merged-runs")
 
     passages = contexts.filter("passages IS NOT NULL").select(
-        "run", "string", "whole", "weight", "gram", F.posexplode("passages").alias("place", "passage")
+        "run", "string", "tail", "gram", F.posexplode("passages").alias("place", "passage")
     )
-    again = passages.groupBy("gram", "passage").agg(F.sum("weight").alias("times")).filter("times > 1").drop("times")
-    partly = (
-        passages.filter("NOT whole").join(again, ["gram", "passage"])
+    known = F.when(F.col("place") >= F.col("tail"), 2).otherwise(1)
+    again = passages.groupBy("gram", "passage").agg(F.sum(known).alias("times")).filter("times > 1").drop("times")
+    some = (
+        passages.filter("place < tail").join(again, ["gram", "passage"])
         .groupBy("run", "string").agg(F.collect_list("place").alias("places"))
+        .withColumn("tail", F.lit(0))
     )
-    wholly = contexts.filter("whole").select("run", "string", F.lit(None).cast("array<int>").alias("places"))
-    return places.join(wholly.union(partly), ["run", "string"]).drop("run", "string")
+    all_after = contexts.select("run", "string", F.lit(None).cast("array<int>").alias("places"), "tail")
+    found = places.join(all_after.unionByName(some), ["run", "string"]).withColumn("first", F.col("first") + F.col("tail"))
+    return found.filter("first <= last").drop("run", "string", "tail")
 
 
 def _removed(size: int, starts: list[dict]) -> np.ndarray:
