@@ -168,8 +168,11 @@ def encoded(
                 first, *rest = stretches(text.as_py() or "")
                 new: dict[str, bytes] = {}
 
+                def other(word: str) -> bytes:
+                    return new.setdefault(word, (-1 - len(new)).to_bytes(4, "little", signed=True))
+
                 def unknown(stretch: str) -> bytes:
-                    return b"".join([new.setdefault(w, (-1 - len(new)).to_bytes(4, "little", signed=True)) for w in words(stretch)])
+                    return b"".join([(w[0] == " " and table.get(w[1:])) or other(w) for w in words(stretch)])
 
                 tokens.append(unknown(first) + b"".join([table.get(s) or unknown(" " + s) for s in rest]))
                 others.append([_as_bytes(word) for word in new])

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import bisect
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +39,59 @@ REMEMBERED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _byte_characters() -> dict[int, int]:
+    """The characters by which byte-level vocabularies write bytes: printable ones as they are, others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: byte for byte in printable} | {byte: 256 + n for n, byte in enumerate(others)}
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, with the ids of each distinct word remembered.
 
-    The vocabulary never joins text across blanks and line ends, so words can
-    be encoded alone.
+    The vocabulary never joins text across blanks and line ends, nor letters
+    with the full stops and commas after them, so these can be encoded alone.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.characters = _byte_characters()
+        self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def _any(self, word: str) -> bytes:
+        return _little_endian(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _letters(self, stem: str) -> bytes:
+        """A word of lower-case letters needs no normalising or splitting and goes straight to the merges."""
+        tokens = self.tokenizer.model.tokenize(stem.encode().decode("latin-1").translate(self.characters))
+        return _little_endian([token.id for token in tokens])
+
+    def _word(self, word: str) -> bytes:
+        stem = word.rstrip(".,")
+        lowered = stem.lower()
+        # The capital sigma is the one letter whose lower case depends on its neighbours.
+        if not lowered.isalpha() or "\u03a3" in stem or not is_normalized("NFC", stem):
+            return self._any(word)
+        end = word[len(stem) :]
+        for part, encode in ((lowered, self._letters), (end, self._any)):
+            if part not in self.stems:
+                self.stems[part] = encode(part)
+        return self.stems[lowered] + self.stems[end]
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.stems = {}, {}
+        words, known = text.replace("\n", " ").split(" "), self.known
+        for word in words:
+            if word not in known:
+                known[word] = self._word(word)
+        return b"".join(map(known.__getitem__, words))
 
 
 @cache
