@@ -38,7 +38,3 @@ def last_pair_per_name(pairs: Column) -> Column:
             F.lit(False),
         ),
     )
-
-
-def parse_pairs(text: Column) -> Column:
-    return F.from_json(text, PAIRS)

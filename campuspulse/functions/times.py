@@ -36,8 +36,17 @@ def local_day_key(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+# Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def valid_millis(millis: Column) -> Column:
+    """``millis``, or null where no timestamp can hold it."""
+    return F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis)
+
+
 def millis_to_ts(millis: Column) -> Column:
-    return F.timestamp_millis(millis)
+    return F.timestamp_millis(valid_millis(millis))
 
 
 def seconds_floor(ts: Column, width_seconds: int = 1) -> Column:
@@ -68,7 +77,7 @@ def oplog_ordinal(oplog_ts: Column) -> Column:
 # Access-log time text: day/month-abbreviation/year:hour:minute:second and a
 # numeric zone offset, e.g. "02/Mar/2026:7:05:09 +0800".  The hour has one or
 # two digits and runs 0-23.
-ACCESS_TIME_PATTERN = "d/MMM/yyyy:H:m:s Z"
+ACCESS_TIME_PATTERN = "dd/MMM/yyyy:H:mm:ss Z"
 
 
 def parse_access_time(text: Column) -> Column:

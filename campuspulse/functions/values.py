@@ -23,7 +23,3 @@ def parse_long(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """Text holding an integer -> INT, else null (also on overflow)."""
     return parse_long(text).try_cast("int")
-
-
-def is_integer_text(text: Column) -> Column:
-    return parse_long(text).isNotNull()

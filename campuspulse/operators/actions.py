@@ -5,45 +5,34 @@ substring of the whole request (query string included), the request's app is
 one of the rule's apps, and the rule's method is null or equal to the
 request's.  The matching rule with the highest number wins.
 
-Rules are data: they are exploded to one row per (rule, app) and joined to
-the requests on the app, so each request meets only the handful of rules of
-its own app.  The requests arrive partitioned by their record key, so the
-final pick per request needs no further shuffle.
+Rules are data: each app gets an array of its rules, highest number first, and
+the requests are joined to it on the app.  A request then picks its rule within
+its own row, so its text is never shuffled for that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuspulse.functions.times import LOCAL_ZONE, local_day, local_hour
 
 
 def rules_by_app(rules: DataFrame) -> DataFrame:
-    return rules.select(
-        F.explode("apps").alias("_rule_app"),
-        F.col("rule_no").alias("_rule_no"),
-        F.col("path_fragment").alias("_fragment"),
-        F.col("method").alias("_rule_method"),
-        F.col("action").alias("_rule_action"),
-    )
+    rule = F.struct("rule_no", "path_fragment", "method", "action")
+    per_app = rules.select(F.explode("apps").alias("_rule_app"), rule.alias("rule")).groupBy("_rule_app")
+    return per_app.agg(F.sort_array(F.collect_list("rule"), asc=False).alias("_rules"))
 
 
-def classify_actions(requests: DataFrame, rules: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Requests (one row per ``key``) plus ``action``, null when no rule matches."""
-    key = key or ["kpart", "koffset"]
-    r = rules_by_app(rules)
-    cond = (
-        (F.col("app") == F.col("_rule_app"))
-        & (F.instr(F.col("request"), F.col("_fragment")) > 0)
-        & (F.col("_rule_method").isNull() | (F.col("_rule_method") == F.col("method")))
-    )
-    others = [c for c in requests.columns if c not in key]
-    joined = requests.join(r, cond, "left")
-    return joined.groupBy(*key).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.max_by("_rule_action", "_rule_no").alias("action"),
-    )
+def classify_actions(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """``requests`` plus ``action``, null when no rule matches."""
+
+    def matches(rule: Column) -> Column:
+        right_method = rule["method"].isNull() | (rule["method"] == F.col("method"))
+        return F.contains(F.col("request"), rule["path_fragment"]) & right_method
+
+    joined = requests.join(rules_by_app(rules), F.col("app") == F.col("_rule_app"), "left")
+    return joined.select(*requests.columns, F.get(F.filter("_rules", matches), F.lit(0))["action"].alias("action"))
 
 
 FEED_COLUMNS = [

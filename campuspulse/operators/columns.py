@@ -46,13 +46,6 @@ def fill_defaults(games: DataFrame) -> DataFrame:
     )
 
 
-def fill_defaults_rejects(games: DataFrame) -> DataFrame:
-    bad = (F.col("question_count_text").isNotNull() & F.col("questions").isNull()) | (
-        F.col("time_consuming_text").isNotNull() & F.col("time_spent").isNull()
-    )
-    return games.filter(bad).select("kpart", "koffset", F.lit("bad_number").alias("reason"))
-
-
 def label_subjects(works: DataFrame) -> DataFrame:
     return works.select("kpart", "koffset", "subject", subject_name(F.col("subject")).alias("subject_name"))
 

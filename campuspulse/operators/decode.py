@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuspulse.functions.pairs import PAIR_LISTS, PAIRS, has_pair, last_pair_per_name, pair_value
-from campuspulse.functions.times import millis_to_ts, oplog_change_ts, oplog_ordinal, parse_access_time
+from campuspulse.functions.times import millis_to_ts, oplog_change_ts, oplog_ordinal, parse_access_time, valid_millis
 from campuspulse.functions.values import parse_int, parse_long
 from campuspulse.sources.topics import RECORD_KEY, distinct_records
 
@@ -28,11 +28,20 @@ CHANNEL_SCHEMA = f"message STRING, {_CORRUPT} STRING"
 
 
 def _parsed(raw: DataFrame, schema: str) -> DataFrame:
-    return raw.select("kpart", "koffset", "kafka_ts", "value", F.from_json("value", schema, _PARSE_OPTIONS).alias("j"))
+    """``raw`` with its parsed value ``j``; the generator keeps filters on ``j`` from parsing it again."""
+    parsed = F.from_json("value", schema, _PARSE_OPTIONS)
+    return raw.select("kpart", "koffset", "kafka_ts", "value", F.explode(F.array(parsed)).alias("j"))
+
+
+def valid_object(value: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(F.ltrim(value).startswith("{") & alone, F.lit(False))
 
 
 def _is_object() -> Column:
-    return F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
+    """Whether the value is one JSON object whose fields have the expected types."""
+    return F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & valid_object(F.col("value"))
 
 
 # --------------------------------------------------------------------------
@@ -63,7 +72,7 @@ def parse_oplog(raw: DataFrame) -> DataFrame:
         "kpart",
         "koffset",
         "kafka_ts",
-        _is_object().alias("is_object"),
+        valid_object(F.col("value")).alias("is_object"),
         ts.alias("oplog_ts"),
         F.col("j.op").alias("op"),
         F.col("j.ns").alias("ns"),
@@ -406,7 +415,7 @@ def parse_channel(raw: DataFrame) -> DataFrame:
         F.get(fields, 3).alias("room_id"),
         parse_long(F.get(fields, 4)).alias("user_id"),
         parse_int(F.get(fields, 6)).alias("login_type"),
-        parse_long(F.get(fields, 7)).alias("event_ms"),
+        valid_millis(parse_long(F.get(fields, 7))).alias("event_ms"),
     )
 
 
@@ -438,7 +447,7 @@ PRESENCE_MIN_TOKENS = 12
 
 
 def parse_presence(raw: DataFrame) -> DataFrame:
-    tokens = F.split(F.col("value"), r"\s+")
+    tokens = F.split(F.btrim("value", F.lit(" \t\r\n\f\v")), r"\s+")
     state = F.replace(F.substring_index(F.get(tokens, 11), ",", 1), F.lit('"'), F.lit(""))
     return raw.select(
         "kpart",

@@ -15,19 +15,21 @@ from campuspulse.sources.topics import distinct_records
 def duplicate_delivery_report(raw_by_topic: dict[str, DataFrame]) -> DataFrame:
     """Per topic: rows, distinct records, re-landed rows and values delivered again.
 
-    Values are compared exactly; the distinct count runs as a two-phase
-    aggregate, so only distinct values per task cross the shuffle.
+    Values are compared by length and SHA-256 digest, so that no message text
+    is shuffled.
     """
     parts = []
     for topic, raw in raw_by_topic.items():
-        records = raw.groupBy("kpart", "koffset").agg(
-            F.count(F.lit(1)).alias("copies"), F.any_value("value").alias("value")
+        digest = F.concat_ws(":", F.length("value"), F.sha2(F.encode("value", "UTF-8"), 256))
+        digest = F.when(F.col("value").isNotNull(), digest)
+        records = raw.select("kpart", "koffset", digest.alias("digest")).groupBy("kpart", "koffset").agg(
+            F.count(F.lit(1)).alias("copies"), F.any_value("digest").alias("digest")
         )
         parts.append(
             records.agg(
                 F.sum("copies").alias("rows"),
                 F.count(F.lit(1)).alias("records"),
-                F.count_distinct("value").alias("values"),
+                F.count_distinct("digest").alias("values"),
             ).select(
                 F.lit(topic).alias("topic"),
                 "rows",

@@ -200,17 +200,16 @@ def class_sessions(timeline: DataFrame, chunk_seconds: int | None = HOUR) -> Dat
     group-by on (room, session) over the start and end rows only.
     """
     numbered = running_total(
-        timeline.withColumn("_st", F.col("started").cast("int")),
+        timeline.filter(F.col("started") | F.col("ended")).withColumn("_st", F.col("started").cast("int")),
         ROOM_KEYS,
         ROOM_ORDER,
         "_st",
         _chunk(chunk_seconds),
         "_session",
     )
-    marks = numbered.filter(F.col("started") | F.col("ended"))
     end = F.struct(F.col("event_ts").alias("at"), F.col("max_count").alias("attendance"), F.col("pre_count").alias("roster"))
     sessions = (
-        marks.groupBy(*ROOM_KEYS, "_session")
+        numbered.groupBy(*ROOM_KEYS, "_session")
         .agg(
             F.max(F.when(F.col("started"), F.col("event_ts"))).alias("started_at"),
             F.max(F.when(F.col("started"), F.col("instant"))).alias("instant"),
@@ -246,13 +245,14 @@ def room_utilization_daily(sessions: DataFrame, zone: str = LOCAL_ZONE) -> DataF
 def room_final_state(timeline: DataFrame) -> DataFrame:
     """State of each room after its last event, with its latest start and end."""
     return timeline.groupBy(*ROOM_KEYS).agg(
-        F.max_by(F.struct("online", "max_count", "status"), F.struct(*ROOM_ORDER)).alias("s"),
+        F.max_by(F.struct("online", "max_count", "status", "ended"), F.struct(*ROOM_ORDER)).alias("s"),
         F.max(F.when(F.col("started"), F.col("event_ts"))).alias("started_at"),
         F.max(F.when(F.col("ended"), F.col("event_ts"))).alias("ended_at"),
     ).select(
         "room_id",
         F.col("s.online").alias("online"),
-        F.col("s.max_count").alias("max_count"),
+        # The end of a class starts the count of its largest attendance anew.
+        F.when(F.col("s.ended"), 0).otherwise(F.col("s.max_count")).alias("max_count"),
         F.col("s.status").alias("status"),
         "started_at",
         "ended_at",

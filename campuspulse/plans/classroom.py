@@ -52,8 +52,3 @@ def class_status_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return rooms.room_state_update(inputs.room_rosters, rooms.room_final_state(inputs.room_timeline()))
-
-
-def classroom_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State of every room with events, after its last event."""
-    return rooms.room_final_state(Inputs(spark, data_dir).room_timeline())

@@ -32,12 +32,11 @@ def work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def topic_stream(spark: SparkSession, tables: Tables, topic: str) -> DataFrame:
-    """The folder's topic table as a file stream (the table's own file only)."""
-    return (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", f"{topic_table(topic)}.parquet")
-        .parquet(tables.data_dir)
-    )
+    """The folder's topic table as a stream, whether it is one file or a folder of part files.
+
+    A stream's plain path must be a folder, while a pattern may match either.
+    """
+    return spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{tables.path(topic_table(topic))[:-1]}[t]")
 
 
 REPLAY_DELAY = "3650 days"
@@ -47,8 +46,8 @@ REPLAY_DELAY_SECONDS = 3650 * 86400
 LIVE_HISTORY_DELAY_SECONDS = 8 * 3600
 
 
-def _run(job, source: DataFrame, checkpoint: str, delay: str = runner.DEDUP_DELAY) -> None:
-    runner.run_to_end(runner.start(source, job.process, checkpoint, delay=delay))
+def _run(job, source: DataFrame, checkpoint: str) -> None:
+    runner.run_to_end(runner.start(source, job.process, checkpoint))
 
 
 class JobSet:
@@ -58,11 +57,10 @@ class JobSet:
         """``landed``: replay the landed topic files instead of the folder's topic tables.
 
         Landed day files are not read in arrival order, so a replay keeps the
-        de-duplication state for its whole span (REPLAY_DELAY) rather than
-        dropping rows that come after newer ones.
+        live gauge's and the class history's state for its whole span
+        (REPLAY_DELAY) rather than dropping rows that come after newer ones.
         """
         self.spark = spark
-        self.delay = REPLAY_DELAY if landed else runner.DEDUP_DELAY
         self.tables = Tables(spark, data_dir)
         self.root = work_dir(spark, name, data_dir)
         self.landed = landed
@@ -90,15 +88,15 @@ class JobSet:
         return f"{self.root}/_checkpoints/{job}"
 
     def run_coursework(self) -> CourseworkJob:
-        _run(self.coursework, self.source("oplog"), self.checkpoint("coursework"), self.delay)
+        _run(self.coursework, self.source("oplog"), self.checkpoint("coursework"))
         return self.coursework
 
     def run_activity(self) -> ActivityJob:
-        _run(self.activity, self.source("access"), self.checkpoint("activity"), self.delay)
+        _run(self.activity, self.source("access"), self.checkpoint("activity"))
         return self.activity
 
     def run_messaging(self) -> MessagingJob:
-        _run(self.messaging, self.source("binlog"), self.checkpoint("messaging"), self.delay)
+        _run(self.messaging, self.source("binlog"), self.checkpoint("messaging"))
         return self.messaging
 
     def run_presence(self) -> PresenceJob:
@@ -108,7 +106,7 @@ class JobSet:
 
     def run_classroom(self) -> ClassroomJob:
         self.run_coursework()
-        _run(self.classroom, self.source("channel"), self.checkpoint("classroom"), self.delay)
+        _run(self.classroom, self.source("channel"), self.checkpoint("classroom"))
         self.classroom.flush()
         return self.classroom
 

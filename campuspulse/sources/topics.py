@@ -40,11 +40,3 @@ def read_kafka_topic(spark: SparkSession, brokers: str, topic: str, starting_off
             "CAST(value AS STRING) AS value",
         )
     )
-
-
-def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed topic files (Parquet) with the explicit broker schema."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

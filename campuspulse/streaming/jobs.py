@@ -425,10 +425,6 @@ def upsert_rows(current: DataFrame | None, rows: DataFrame, keys: list[str]) ->
     return kept.unionByName(rows)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # --------------------------------------------------------------------------
 # Classroom
 
