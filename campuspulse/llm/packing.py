@@ -86,7 +86,9 @@ class WordEncoder:
 
     def __call__(self, text: str) -> bytes:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.stems = {}, {}
+            self.known = {}
+        if len(self.stems) > 2 * REMEMBERED_WORDS:
+            self.stems = {}
         words, known = text.replace("\n", " ").split(" "), self.known
         for word in words:
             if word not in known:
