@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import pyarrow as pa
@@ -54,7 +55,7 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, with the ids of each distinct word remembered.
 
     The vocabulary never joins text across blanks and line ends, nor letters
-    with the full stops and commas after them, so these can be encoded alone.
+    with the punctuation after them, so these can be encoded alone.
     """
 
     def __init__(self, path: str):
@@ -73,7 +74,7 @@ class WordEncoder:
         return _little_endian([token.id for token in tokens])
 
     def _word(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
+        stem = word.rstrip(punctuation)
         lowered = stem.lower()
         # The capital sigma is the one letter whose lower case depends on its neighbours.
         if not lowered.isalpha() or "\u03a3" in stem or not is_normalized("NFC", stem):
