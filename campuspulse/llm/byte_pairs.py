@@ -59,20 +59,33 @@ class BytePairs:
             tokens[rank] = token
         self._tokens = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
 
-    def _rank(self, token: Column) -> Column:
-        slot = F.crc32(F.encode(token, "UTF-8")) % RANK_SLOTS
-        return F.try_element_at(F.get(self._slots, slot.cast("int")), token)
+    def encode(self, words: Column) -> Column:
+        """Ids of each of an array of words, given as characters that stand for their bytes.
 
-    def encode(self, word: Column) -> Column:
-        """Ids of one word, given as characters that stand for its bytes."""
+        The lambda binds the ranks, so that the large literal stands in the
+        plan, and in every task, once and not at each place that needs a rank.
+        """
+
+        def with_ranks(slots: Column) -> Column:
+            return F.transform(words, lambda word: self._merged(word, slots))
+
+        return F.get(F.transform(F.array(self._slots), with_ranks), F.lit(0))
+
+    @staticmethod
+    def _merged(word: Column, slots: Column) -> Column:
+        """Ids of one word by the ranks in ``slots``."""
+
+        def rank(token: Column) -> Column:
+            slot = F.crc32(token.cast("binary")) % RANK_SLOTS
+            return F.try_element_at(F.get(slots, slot.cast("int")), token)
 
         def joined(state: Column, at: Column) -> Column:
             """Join parts ``at`` and ``at + 1``; only the ranks beside them change."""
             parts, ranks = state["parts"], state["ranks"]
             both = F.concat(F.get(parts, at - 1), F.get(parts, at))
             none = F.array().cast("array<int>")
-            before = F.concat(F.slice(ranks, 1, at - 2), F.array(self._rank(F.concat(F.get(parts, at - 2), both))))
-            after = F.concat(F.array(self._rank(F.concat(both, F.get(parts, at + 1)))), F.slice(ranks, at + 2, F.size(ranks)))
+            before = F.concat(F.slice(ranks, 1, at - 2), F.array(rank(F.concat(F.get(parts, at - 2), both))))
+            after = F.concat(F.array(rank(F.concat(both, F.get(parts, at + 1)))), F.slice(ranks, at + 2, F.size(ranks)))
             return F.struct(
                 F.concat(F.slice(parts, 1, at - 1), F.array(both), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
                 F.concat(F.when(at > 1, before).otherwise(none), F.when(at < F.size(ranks), after).otherwise(none)).alias("ranks"),
@@ -84,14 +97,14 @@ class BytePairs:
 
         size = F.length(word)
         parts = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
-        pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: self._rank(F.substring(word, i, F.lit(2))))
+        pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: rank(F.substring(word, i, F.lit(2))))
         merged = F.aggregate(
             F.sequence(F.lit(1), size - 1),
             F.struct(parts.alias("parts"), pairs.alias("ranks")),
             step,
-            lambda state: F.transform(state["parts"], self._rank),
+            lambda state: F.transform(state["parts"], rank),
         )
-        whole = self._rank(word)
+        whole = rank(word)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
     def decode(self, ids: Column) -> Column:
@@ -139,7 +152,7 @@ def frequent_stretches(docs: DataFrame, pairs: BytePairs, text_col: str = "text"
     top = counts.groupBy("stretch").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "stretch").limit(most)
     spread = top.select("stretch").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
     words = spread.mapInArrow(_split, "stretch string, words array<string>")
-    ids = F.flatten(F.transform("words", pairs.encode))
+    ids = F.flatten(pairs.encode(F.col("words")))
     return written(words.select("stretch", ids.alias("ids")), "frequent-stretches")
 
 
@@ -188,7 +201,7 @@ def encoded(
         look_up, "doc_id long, tokens array<int>, others array<string>"
     )
     # The lambda binds the other words' ids, so that they are worked out once per document and not once per token.
-    complete = F.get(F.transform(F.array(F.transform("others", pairs.encode)), filled), F.lit(0))
+    complete = F.get(F.transform(F.array(pairs.encode(F.col("others"))), filled), F.lit(0))
     return rows.select("doc_id", F.when(F.size("others") == 0, F.col("tokens")).otherwise(complete).alias("ids"))
 
 
