@@ -53,8 +53,8 @@ def _run(job, source: DataFrame, checkpoint: str) -> None:
 class JobSet:
     """The five jobs of one data folder, sharing one work folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str = "jobs", landed: str | None = None):
-        """``landed``: replay the landed topic files instead of the folder's topic tables.
+    def __init__(self, spark: SparkSession, data_dir: str, name: str = "jobs", landed: str | None = None, batch_size: dict[str, int] = landing.FEW_FILES):
+        """``landed``: replay the landed topic files, in micro-batches of ``batch_size``, instead of the folder's topic tables.
 
         Landed day files are not read in arrival order, so a replay keeps the
         live gauge's and the class history's state for its whole span
@@ -64,6 +64,7 @@ class JobSet:
         self.tables = Tables(spark, data_dir)
         self.root = work_dir(spark, name, data_dir)
         self.landed = landed
+        self.batch_size = batch_size
         self.coursework = CourseworkJob(spark, f"{self.root}/coursework", self.tables)
         self.activity = ActivityJob(spark, f"{self.root}/activity", self.tables)
         self.messaging = MessagingJob(spark, f"{self.root}/messaging", self.tables)
@@ -81,7 +82,7 @@ class JobSet:
 
     def source(self, topic: str) -> DataFrame:
         if self.landed:
-            return landing.stream_landed_topic(self.spark, self.landed, topic)
+            return landing.stream_landed_topic(self.spark, self.landed, topic, self.batch_size)
         return topic_stream(self.spark, self.tables, topic)
 
     def checkpoint(self, job: str) -> str:
@@ -142,10 +143,10 @@ def land_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_to(spark, data_dir, f"{work_dir(spark, 'landed', data_dir)}/topics")
 
 
-def _landed_jobs(spark: SparkSession, data_dir: str, name: str) -> JobSet:
+def _landed_jobs(spark: SparkSession, data_dir: str, name: str, batch_size: dict[str, int] = landing.FEW_FILES) -> JobSet:
     path = f"{work_dir(spark, 'landed', data_dir)}/topics"
     land_to(spark, data_dir, path)
-    return JobSet(spark, data_dir, name=name, landed=path)
+    return JobSet(spark, data_dir, name=name, landed=path, batch_size=batch_size)
 
 
 def online_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def class_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_landed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five jobs from the landed files; one row per job with its result size."""
-    jobs = _landed_jobs(spark, data_dir, "replay")
+    jobs = _landed_jobs(spark, data_dir, "replay", landing.REPLAY_BYTES)
     results = {
         "coursework": jobs.run_coursework().result(),
         "activity": jobs.run_activity().result(),
