@@ -20,10 +20,13 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from string import punctuation
 from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -35,7 +38,9 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+# Bytes of text whose words are encoded together.
+SLICE_BYTES = 1 << 24
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -52,7 +57,7 @@ def _little_endian(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, with the ids of each distinct word remembered.
+    """Token ids of texts as little-endian 32-bit numbers, with each distinct word of a batch encoded once.
 
     The vocabulary never joins text across blanks and line ends, nor letters
     with the punctuation after them, so these can be encoded alone.
@@ -61,40 +66,75 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.characters = _byte_characters()
-        self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes | None] = {}
+        self.ends: dict[str, bytes] = {}
 
     def _any(self, word: str) -> bytes:
         return _little_endian(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def _letters(self, stem: str) -> bytes:
-        """A word of lower-case letters needs no normalising or splitting and goes straight to the merges."""
-        tokens = self.tokenizer.model.tokenize(stem.encode().decode("latin-1").translate(self.characters))
-        return _little_endian([token.id for token in tokens])
-
-    def _word(self, word: str) -> bytes:
-        stem = word.rstrip(punctuation)
+    def _letters(self, stem: str) -> bytes | None:
+        """Ids of a word of letters, which needs no splitting and goes straight to the merges; None for others."""
         lowered = stem.lower()
-        # The capital sigma is the one letter whose lower case depends on its neighbours.
-        if not lowered.isalpha() or "\u03a3" in stem or not is_normalized("NFC", stem):
-            return self._any(word)
-        end = word[len(stem) :]
-        for part, encode in ((lowered, self._letters), (end, self._any)):
-            if part not in self.stems:
-                self.stems[part] = encode(part)
-        return self.stems[lowered] + self.stems[end]
-
-    def __call__(self, text: str) -> bytes:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        if len(self.stems) > 2 * REMEMBERED_WORDS:
-            self.stems = {}
-        words, known = text.replace("\n", " ").split(" "), self.known
+        if not lowered.isalpha():
+            return None
+        if stem.isascii():
+            if lowered in self.stems:
+                return self.stems[lowered]
+        else:
+            # The capital sigma is the one letter whose lower case depends on its neighbours.
+            if "\u03a3" in stem or not is_normalized("NFC", stem):
+                return None
+            lowered = lowered.encode().decode("latin-1").translate(self.characters)
+        return _little_endian([token.id for token in self.merges.tokenize(lowered)])
+
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        stems, ends = self.stems, self.ends
         for word in words:
-            if word not in known:
-                known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+            stem = word.rstrip(punctuation)
+            if stem not in stems:
+                stems[stem] = self._letters(stem)
+            ids = stems[stem]
+            if ids is None:
+                ids = self._any(word)
+            elif len(stem) < len(word):
+                end = word[len(stem) :]
+                if end not in ends:
+                    ends[end] = self._any(end)
+                ids += ends[end]
+            yield ids
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text; null counts as empty."""
+        if len(self.stems) + len(self.ends) > REMEMBERED_WORDS:
+            self.stems, self.ends = {}, {}
+        blanks = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        words = pc.split_pattern(blanks, " ")
+        distinct = words.flatten().dictionary_encode()
+        encoded = list(self._words(distinct.dictionary.to_pylist()))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat, starts = np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes
+        places = distinct.indices.to_numpy()
+        # Each word's ids are copied from its distinct word's place to its own.
+        lengths = sizes[places]
+        ends = np.cumsum(lengths)
+        ids = flat[np.repeat(starts[places] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        borders = np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(words).to_pylist()])]
+        for begin, end in pairwise(borders.tolist()):
+            yield ids[begin:end].tobytes()
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices of about ``SLICE_BYTES``, or one row where that is longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64))
+        row = 0
+        while row < len(ends):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(row, end - row)
+            row = end
 
 
 @cache
@@ -114,10 +154,10 @@ def document_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encode(text.as_py() or "") + SEPARATOR_ID.to_bytes(4, "little")
+            for doc_id, text_ids in zip(batch.column(0), encode(batch.column(1))):
+                ids = text_ids + SEPARATOR_ID.to_bytes(4, "little")
                 for piece, begin in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[begin : begin + 4 * capacity]
                     rows.append((doc_id.as_py(), piece, begin // 4, len(part) // 4, zlib.crc32(part)))
