@@ -150,6 +150,13 @@ def apply_roster(registry: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
+def without_room(events: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The room events that ``attach_room`` drops: their room was inserted only later, or never."""
+    first = rooms.groupBy("room_id").agg(F.min_by("change_ts", _order(OPLOG_ORDER)).alias("registered_at"))
+    known = F.coalesce(F.col("registered_at") <= F.col("event_ts"), F.lit(False))
+    return events.join(first, "room_id", "left").filter(~known).select(*events.columns)
+
+
 def attach_room(events: DataFrame, registry: DataFrame, patches: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Room events with the room's record as it stood at the event.
 

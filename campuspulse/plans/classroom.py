@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuspulse.operators import columns, rooms
+from campuspulse.operators import columns, registry, rejects, rooms
 from campuspulse.plans.inputs import Inputs
 
 
@@ -16,6 +16,13 @@ def attach_room(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).attached_room
 
 
+def unregistered_room_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joins and leaves of rooms that no registry row knew at that moment, with the message as it came."""
+    inputs = Inputs(spark, data_dir)
+    dropped = registry.without_room(inputs.channel, inputs.room_inserts)
+    return rejects.room_events(dropped, inputs.raw("channel"))
+
+
 def room_events_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.room_events_windowed(Inputs(spark, data_dir).channel)
 

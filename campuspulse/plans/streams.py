@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,30 @@ REPLAY_DELAY_SECONDS = 3650 * 86400
 LIVE_HISTORY_DELAY_SECONDS = 8 * 3600
 
 
-def _run(job, source: DataFrame, checkpoint: str) -> None:
-    runner.run_to_end(runner.start(source, job.process, checkpoint))
-
-
 class JobSet:
     """The five jobs of one data folder, sharing one work folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str = "jobs", landed: str | None = None, batch_size: dict[str, int] = landing.FEW_FILES):
-        """``landed``: replay the landed topic files, in micro-batches of ``batch_size``, instead of the folder's topic tables.
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str = "jobs",
+        landed: str | None = None,
+        batch_size: dict[str, int] = landing.FEW_FILES,
+        root: str | None = None,
+        sources: Callable[[str], DataFrame] | None = None,
+        every: str | None = None,
+    ):
+        """``root``: folder of the jobs' progress and result tables.  A later run with the same folder continues
+        where the last one stopped; without it each run starts afresh.
+
+        ``sources``: gives the stream of a topic (``oplog``, ``access``, ``binlog``, ``presence`` or ``channel``),
+        such as one of ``read_kafka_topic``, in place of the folder's topic tables.
+
+        ``every``: time between micro-batches, such as ``"5 seconds"``, of jobs that run until their query is
+        stopped.  Without it they end with the input that is there.
+
+        ``landed``: replay the landed topic files, in micro-batches of ``batch_size``, instead of the folder's topic tables.
 
         Landed day files are not read in arrival order, so a replay keeps the
         live gauge's and the class history's state for its whole span
@@ -62,7 +78,9 @@ class JobSet:
         """
         self.spark = spark
         self.tables = Tables(spark, data_dir)
-        self.root = work_dir(spark, name, data_dir)
+        self.root = root or work_dir(spark, name, data_dir)
+        self.sources = sources
+        self.every = every
         self.landed = landed
         self.batch_size = batch_size
         self.coursework = CourseworkJob(spark, f"{self.root}/coursework", self.tables)
@@ -81,6 +99,8 @@ class JobSet:
         )
 
     def source(self, topic: str) -> DataFrame:
+        if self.sources:
+            return self.sources(topic)
         if self.landed:
             return landing.stream_landed_topic(self.spark, self.landed, topic, self.batch_size)
         return topic_stream(self.spark, self.tables, topic)
@@ -88,26 +108,34 @@ class JobSet:
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/_checkpoints/{job}"
 
+    def _run(self, job, topic: str, name: str) -> None:
+        query = runner.start(
+            self.source(topic), job.process, self.checkpoint(name), available_now=not self.every, processing_time=self.every
+        )
+        runner.run_to_end(query)
+
     def run_coursework(self) -> CourseworkJob:
-        _run(self.coursework, self.source("oplog"), self.checkpoint("coursework"))
+        self._run(self.coursework, "oplog", "coursework")
         return self.coursework
 
     def run_activity(self) -> ActivityJob:
-        _run(self.activity, self.source("access"), self.checkpoint("activity"))
+        self._run(self.activity, "access", "activity")
         return self.activity
 
     def run_messaging(self) -> MessagingJob:
-        _run(self.messaging, self.source("binlog"), self.checkpoint("messaging"))
+        self._run(self.messaging, "binlog", "messaging")
         return self.messaging
 
     def run_presence(self) -> PresenceJob:
-        for q in self.presence.start(self.source("presence"), self.checkpoint("presence")):
+        for q in self.presence.start(self.source("presence"), self.checkpoint("presence"), self.every):
             runner.run_to_end(q)
         return self.presence
 
     def run_classroom(self) -> ClassroomJob:
-        self.run_coursework()
-        _run(self.classroom, self.source("channel"), self.checkpoint("classroom"))
+        """Rooms come from the coursework job: it runs first, or, where jobs run until stopped, has to run beside this one."""
+        if not self.every:
+            self.run_coursework()
+        self._run(self.classroom, "channel", "classroom")
         self.classroom.flush()
         return self.classroom
 

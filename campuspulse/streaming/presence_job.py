@@ -40,7 +40,8 @@ class PresenceJob:
     def _write_rejects(self, batch: DataFrame, batch_id: int) -> None:
         self.rejects.append(rejects.presence_rejects(batch), batch_id)
 
-    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True):
+    def start(self, source: DataFrame, checkpoint: str, every: str | None = None):
+        """Both queries of the job; they end with the input unless ``every`` sets a time between micro-batches."""
         gauge_writer = (
             live_gauge(self.resolved_stream(source))
             .writeStream.outputMode("update")
@@ -52,10 +53,8 @@ class PresenceJob:
             .writeStream.foreachBatch(self._write_rejects)
             .option("checkpointLocation", f"{checkpoint}/rejects")
         )
-        if available_now:
-            gauge_writer = gauge_writer.trigger(availableNow=True)
-            reject_writer = reject_writer.trigger(availableNow=True)
-        return [gauge_writer.start(), reject_writer.start()]
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return [writer.trigger(**trigger).start() for writer in (gauge_writer, reject_writer)]
 
     def result(self) -> DataFrame:
         current = self.gauge.current()
