@@ -9,10 +9,10 @@ stays in the corpus once; a document of which too little is left is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.llm.tables import documents, key_filter, with_possible_keys, without_rows, written
+from campuspulse.llm.tables import documents, key_filter, packed, with_possible_keys, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -83,8 +83,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     """One row per row of ``docs`` with its statistics and verdict.
 
     Columns: ``doc_id``, ``host``, ``text_key``, those of ``STATISTICS``,
-    ``base_failed``, ``share_left`` (line characters outside boilerplate) and
-    ``kept``.  Null and empty texts count 0 words and are rejected.  A null
+    ``base_failed``, ``share_left`` (line characters outside boilerplate),
+    ``kept`` and ``removed_lines``, the hashes of the lines that the document
+    loses (null if none).  Null and empty texts count 0 words and are rejected.  A null
     host is a host of its own.  Rows that repeat another row's text get that
     row's counts, and count once towards a line's limit.
     """
@@ -118,7 +119,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
             & (F.col("text_key") != F.col("first_text")),
         )
         .groupBy("row_id")
-        .agg(F.sum("chars").alias("removed_chars"))
+        .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
     )
     all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     share = 1 - F.coalesce(F.col("removed_chars"), F.lit(0)) / F.greatest(all_chars, F.lit(1))
@@ -126,20 +127,31 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
         rows.join(removed, "row_id", "left")
         .withColumn("share_left", share)
         .withColumn("kept", ~F.col("base_failed") & (F.col("share_left") >= MIN_SHARE_LEFT))
-        .select("doc_id", "host", "text_key", *STATISTICS, "base_failed", "share_left", "kept")
+        .select("doc_id", "host", "text_key", *STATISTICS, "base_failed", "share_left", "kept", "removed_lines")
     )
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document of a data folder."""
-    return judge(documents(spark, data_dir)).drop("host", "text_key")
-
-
-def _row_keys(text: Column) -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id"), "host": F.col("source"), "text_key": F.xxhash64(F.coalesce(text, F.lit("")))}
+    return judge(documents(spark, data_dir)).drop("host", "text_key", "removed_lines")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without rejected rows; rows with null or empty texts go too."""
-    rejected = written(judge(docs).filter("NOT kept").select("doc_id", "host", "text_key").distinct(), "rejected")
-    return without_rows(docs, rejected, _row_keys(F.col("text")))
+    """``docs`` without rejected rows, and their texts without boilerplate lines; null and empty texts go too.
+
+    Only rows that the key filter cannot clear are shuffled to their verdicts;
+    all other texts stay where they were read.
+    """
+    keys = {"doc_id": F.col("doc_id"), "host": F.col("source"), "text_key": F.xxhash64(F.coalesce("text", F.lit("")))}
+    verdicts = judge(docs).filter("NOT kept OR removed_lines IS NOT NULL")
+    verdicts = written(verdicts.select(*keys, "kept", "removed_lines").dropDuplicates(list(keys)), "quality-verdicts")
+    marked = with_possible_keys(packed(docs, **keys), key_filter(verdicts, *map(F.col, keys)), *map(F.col, keys))
+
+    match = F.lit(True)
+    for key in keys:
+        match = match & F.col(f"d.{key}").eqNullSafe(F.col(f"v.{key}"))
+    doubtful = marked.filter("possible").alias("d").join(verdicts.alias("v"), match, "left").filter("coalesce(kept, true)")
+    left = F.expr(r"array_join(filter(split(row.text, '\\n'), l -> NOT array_contains(removed_lines, xxhash64(lower(trim(l))))), '\n')")
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(left)
+    doubtful = doubtful.select(F.col("row").withField("text", text).alias("row"))
+    return marked.filter("NOT possible").select("row.*").unionByName(doubtful.select("row.*"))

@@ -14,9 +14,14 @@ from campuspulse.llm import exact_duplicates, near_duplicates, packing, quality_
 from campuspulse.llm.tables import documents, written
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.keep_good(docs)
+    """Documents that pass the quality rules, without the lines that many documents of their source share."""
+    return _measured(quality_rules.keep_good(docs))
 
 
 def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +36,7 @@ def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets replaced and ``n_chars`` brought up to date."""
-    clean = secrets.without_secrets(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(secrets.without_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
