@@ -2,9 +2,10 @@
 
 Per document the rules count words, symbols, repeated lines and repeated
 three-word windows.  Across documents, every normalised line is hashed and the
-distinct texts of a host that hold it are counted.  Lines above the limit are
-removed from all texts but the first one that holds them, so shared content
-stays in the corpus once; a document of which too little is left is rejected.
+distinct documents of a host that hold it are counted, also those that the other
+rules reject.  Lines above the limit are removed from all texts but the first
+one that holds them, so shared content stays in the corpus once; a document of
+which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from campuspulse.llm.tables import documents, key_filter, packed, with_possible_
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is boilerplate of a host when more distinct texts than this hold it.
-MAX_TEXTS_PER_LINE = 20
+# A line is boilerplate of a host when more distinct documents than this hold it.
+MAX_DOCUMENTS_PER_LINE = 20
 # A document is depleted when less than this share of its line characters is left.
 MIN_SHARE_LEFT = 0.3
 
@@ -86,8 +87,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     ``base_failed``, ``share_left`` (line characters outside boilerplate),
     ``kept`` and ``removed_lines``, the hashes of the lines that the document
     loses (null if none).  Null and empty texts count 0 words and are rejected.  A null
-    host is a host of its own.  Rows that repeat another row's text get that
-    row's counts, and count once towards a line's limit.
+    host is a host of its own.  Rows that repeat both id and text are one
+    document, and count once towards a line's limit.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), text.alias("body"))
@@ -98,18 +99,18 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     )
     rows = written(rows, "quality-rules")
 
-    # Lines of documents that fail anyway are no evidence and need no verdict.
-    lines = rows.filter("NOT base_failed").select("row_id", "host", "text_key", F.inline("lines"))
-    per_line = lines.groupBy("host", "line").count().filter(F.col("count") > MAX_TEXTS_PER_LINE)
+    lines = rows.select("row_id", "doc_id", "host", "text_key", "base_failed", F.inline("lines"))
+    per_line = lines.groupBy("host", "line").count().filter(F.col("count") > MAX_DOCUMENTS_PER_LINE)
     frequent_bits = key_filter(per_line, F.col("host"), F.col("line"))
     candidates = with_possible_keys(lines, frequent_bits, F.col("host"), F.col("line")).filter("possible")
+    # The text that keeps a line is one that passes the other rules, if there is any.
     boilerplate = (
-        candidates.groupBy("host", "line", "text_key")
-        .agg(F.lit(1).alias("one"))
+        candidates.select("host", "line", "doc_id", "text_key", "base_failed")
+        .distinct()
         .groupBy("host", "line")
-        .agg(F.count("*").alias("texts"), F.min("text_key").alias("first_text"))
-        .filter(F.col("texts") > MAX_TEXTS_PER_LINE)
-        .select(F.col("host").alias("line_host"), F.col("line").alias("common_line"), "first_text")
+        .agg(F.count("*").alias("documents"), F.min(F.struct("base_failed", "text_key")).alias("first"))
+        .filter(F.col("documents") > MAX_DOCUMENTS_PER_LINE)
+        .select(F.col("host").alias("line_host"), F.col("line").alias("common_line"), F.col("first.text_key").alias("first_text"))
     )
     removed = (
         candidates.join(
