@@ -15,6 +15,7 @@ left in different components are compared, inside the join, by their sketches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +28,9 @@ from campuspulse.llm.tables import documents, key_filter, with_possible_keys, wi
 from campuspulse.llm.text_bytes import SLICE_BYTES, byte_slices, mixed
 
 SHINGLE_WORDS = 5
-# Sets are linked when 100 * intersection >= MIN_PERCENT * union.
-MIN_PERCENT = 85
-# 16 bands of 4 values: sets at the threshold share no band once in 100,000 times.
-BANDS = 16
 BAND_VALUES = 4
+# Sets at the threshold share no band about this often.
+MISSED = 1e-5
 SKETCH_WORDS = 16
 # Larger sets are sampled down to about this many shingles for the sketch.
 SKETCH_SHINGLES = 1024
@@ -47,7 +46,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
-_MULTIPLIERS = mixed(np.arange(101, 101 + BANDS * BAND_VALUES, dtype=np.uint64)) | np.uint64(1)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -97,12 +95,22 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield own
 
 
-def _band_keys(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(_MULTIPLIERS.size, np.uint64(2**64 - 1))
+def band_count(min_percent: int) -> int:
+    """Bands that sets at the threshold need to share at least one, but for ``MISSED`` of them."""
+    apart = 1 - (min_percent / 100) ** BAND_VALUES
+    return max(1, round(math.log(MISSED) / math.log(apart))) if apart else 1
+
+
+def _multipliers(bands: int) -> np.ndarray:
+    return mixed(np.arange(101, 101 + bands * BAND_VALUES, dtype=np.uint64)) | np.uint64(1)
+
+
+def _band_keys(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    least = np.full(multipliers.size, np.uint64(2**64 - 1))
     for begin in range(0, shingles.size, 4096):
-        np.minimum(least, (shingles[begin : begin + 4096, None] * _MULTIPLIERS).min(0), out=least)
-    keys = mixed(least).reshape(BANDS, BAND_VALUES)
-    total = np.arange(BANDS, dtype=np.uint64)
+        np.minimum(least, (shingles[begin : begin + 4096, None] * multipliers).min(0), out=least)
+    keys = mixed(least).reshape(-1, BAND_VALUES)
+    total = np.arange(len(keys), dtype=np.uint64)
     for value in range(BAND_VALUES):
         total = mixed(total * _BASE + keys[:, value])
     return total.astype(np.int64)
@@ -119,16 +127,17 @@ def _class_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.sum(mixed(shingles + _BASE)) + np.uint64(shingles.size)], np.uint64)).view(np.int64)[0])
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     none = np.zeros(SKETCH_WORDS, np.int64)
+    multipliers = _multipliers(bands)
     for batch in batches:
         rows = []
         for shingles in shingle_sets(batch.column(1)):
             if shingles.size:
-                rows.append((shingles.size, _class_id(shingles), *_odd_sketch(shingles), _band_keys(shingles)))
+                rows.append((shingles.size, _class_id(shingles), *_odd_sketch(shingles), _band_keys(shingles, multipliers)))
             else:
                 rows.append((0, None, 0, none, none[:0]))
-        sizes, classes, levels, sketches, bands = zip(*rows) if rows else ([], [], [], none[None, :0].T, [])
+        sizes, classes, levels, sketches, keys = zip(*rows) if rows else ([], [], [], none[None, :0].T, [])
         sketches = np.array(sketches, np.int64).reshape(len(rows), SKETCH_WORDS)
         yield pa.RecordBatch.from_arrays(
             [
@@ -137,7 +146,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes, pa.int64()),
                 pa.array(classes, pa.int64()),
                 pa.array(levels, pa.int32()),
-                pa.array(bands, pa.list_(pa.int64())),
+                pa.array(keys, pa.list_(pa.int64())),
                 *[pa.array(sketches[:, i]) for i in range(SKETCH_WORDS)],
             ],
             names=["doc_id", "text_key", "n_shingles", "class", "level", "bands", *SKETCH],
@@ -163,18 +172,18 @@ def _set_batch(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     )
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Of pairs with both full sets, those that reach the threshold."""
     for batch in batches:
         keep = []
         for x, y in zip(batch.column(2), batch.column(3)):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             common = np.intersect1d(x, y, assume_unique=True).size
-            keep.append(100 * common >= MIN_PERCENT * (x.size + y.size - common))
+            keep.append(100 * common >= min_percent * (x.size + y.size - common))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _may_link(x: str, y: str) -> Column:
+def _may_link(x: str, y: str, min_percent: int) -> Column:
     """Whether two sketches allow a similarity at the threshold.
 
     Linked sets differ in at most ``limit`` shingles, and sketches never differ
@@ -185,13 +194,13 @@ def _may_link(x: str, y: str) -> Column:
     differing = F.lit(0)
     for column in SKETCH:
         differing = differing + F.bit_count(F.col(f"{x}.{column}").bitwiseXOR(F.col(f"{y}.{column}")))
-    limit = (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")) * ((100 - MIN_PERCENT) / (100 + MIN_PERCENT))
+    limit = (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")) * ((100 - min_percent) / (100 + min_percent))
     sampled = limit / F.pow(F.lit(2), F.col(f"{x}.level"))
     allowed = F.when(F.col(f"{x}.level") == 0, limit + 1e-6).otherwise(sampled + 5 * F.sqrt(sampled) + 5)
     return (F.col(f"{x}.level") != F.col(f"{y}.level")) | (differing <= allowed)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_col: str, text_col: str, min_percent: int) -> DataFrame:
     """Links among ``pairs``, by the full shingle sets, read again for just the classes involved."""
     pairs = written(pairs, "near-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
@@ -202,10 +211,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_col: st
     sets = texts.filter("possible").select("body").mapInArrow(_sets, "class long, shingles binary")
     sets = written(sets.join(involved, "class", "left_semi"), "near-sets")
     both = pairs.join(sets.toDF("a", "a_shingles"), "a").join(sets.toDF("b", "b_shingles"), "b")
-    return both.select("a", "b", "a_shingles", "b_shingles").mapInArrow(_linked, "a long, b long").distinct()
+    both = both.select("a", "b", "a_shingles", "b_shingles")
+    return both.mapInArrow(lambda batches: _linked(batches, min_percent), "a long, b long").distinct()
 
 
-def _first_links(banded: DataFrame, classes: DataFrame) -> DataFrame:
+def _first_links(banded: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     """Candidates among a band's members and its most connected classes, a few per band."""
     reach = banded.groupBy("class").agg(F.sum("size").alias("reach"))
     hubs = (
@@ -218,10 +228,10 @@ def _first_links(banded: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
     x, y = classes.alias("x"), classes.alias("y")
     joined = pairs.join(x, F.col("a") == F.col("x.class")).join(y, F.col("b") == F.col("y.class"))
-    return joined.filter(_may_link("x", "y")).select("a", "b")
+    return joined.filter(_may_link("x", "y", min_percent)).select("a", "b")
 
 
-def _remaining_links(banded: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
+def _remaining_links(banded: DataFrame, classes: DataFrame, roots: DataFrame, min_percent: int) -> DataFrame:
     """All further candidates: classes of one band that are still in different components.
 
     The largest component of a band is never compared with itself.  A pair is
@@ -240,21 +250,24 @@ def _remaining_links(banded: DataFrame, classes: DataFrame, roots: DataFrame) ->
     in_order = (F.col("y.root") == F.col("y.main_root")) | (F.col("x.class") < F.col("y.class"))
     first_shared = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.band")
     match = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
-    pairs = x.join(y, match & in_order & _may_link("x", "y") & first_shared)
+    pairs = x.join(y, match & in_order & _may_link("x", "y", min_percent) & first_shared)
     return pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, text_key, n_shingles, component_id, kept``.
 
+    Texts are linked when ``100 * intersection >= min_percent * union`` of their shingle sets.
+
     ``component_id`` is the smallest id that links lead to, null ids aside, and
     ``kept`` marks the row of that id.  Texts are compared in lower case (A-Z).
     A text of one to four words is one shingle.  Null, empty and blank texts
     have no shingles, are linked with nothing and are kept.  Rows that repeat
     both id and text share their verdict.
     """
+    bands = band_count(min_percent)
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(text_col))
-    signatures = written(rows.mapInArrow(_signatures, SIGNATURE), "near-signatures")
+    signatures = written(rows.mapInArrow(lambda batches: _signatures(batches, bands), SIGNATURE), "near-signatures")
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
     details = ["n_shingles", "level", "bands", *SKETCH]
     classes = (
@@ -269,8 +282,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     banded = narrow.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     banded = written(banded.join(shared, "band"), "near-bands")
-    links = written(_confirmed(_first_links(banded, narrow), narrow, docs, id_col, text_col), "near-links")
-    further = _confirmed(_remaining_links(banded, narrow, components(links)), narrow, docs, id_col, text_col)
+    first = _first_links(banded, narrow, min_percent)
+    links = written(_confirmed(first, narrow, docs, id_col, text_col, min_percent), "near-links")
+    remaining = _remaining_links(banded, narrow, components(links), min_percent)
+    further = _confirmed(remaining, narrow, docs, id_col, text_col, min_percent)
     roots = components(links.union(further))
 
     grouped = classes.select("class", "first").join(roots, F.col("class") == F.col("node"), "left")
@@ -290,11 +305,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document of a data folder."""
-    return near_duplicate_groups(documents(spark, data_dir)).drop("text_key")
+    return near_duplicate_groups(documents(spark, data_dir), min_percent=85).drop("text_key")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that of the smallest id."""
-    dropped = near_duplicate_groups(docs).filter("NOT kept").select("doc_id", "text_key").distinct()
+    dropped = near_duplicate_groups(docs, min_percent=min_percent).filter("NOT kept").select("doc_id", "text_key").distinct()
     keys = {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")}
     return without_rows(docs, written(dropped, "near-dropped"), keys)

@@ -30,8 +30,8 @@ def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each group of texts that share 80 percent of their shingles or more."""
+    return near_duplicates.keep_one_of_each(docs, min_percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

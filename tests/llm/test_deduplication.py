@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from campuspulse.llm import exact_duplicates, near_duplicates, repeated_passages
 from campuspulse.llm.merge_runs import common_prefix, decoded, front_coded, merged
 
@@ -50,17 +51,18 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(len(found) - 4)} if len(found) > 4 else {tuple(found)} - {()}
 
 
-def test_near_duplicates_match_brute_force(docs):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(docs, percent):
     rows = docs.collect()
     root = list(range(len(rows)))
     for i, x in enumerate(rows):
         for j, y in enumerate(rows[:i]):
             a, b = shingles(x.text), shingles(y.text)
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 root = [root[j] if r == root[i] else r for r in root]
     first = {r: min((rows[i].doc_id for i in range(len(rows)) if root[i] == r and rows[i].doc_id is not None), default=None) for r in root}
     expected = Counter((row.doc_id, len(shingles(row.text)), first[r]) for row, r in zip(rows, root))
-    got = near_duplicates.near_duplicate_groups(docs).collect()
+    got = near_duplicates.near_duplicate_groups(docs, min_percent=percent).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
 
 
@@ -72,6 +74,15 @@ def test_long_texts_are_sampled_for_their_sketches(spark):
     assert got == {1: 1, 2: 1, 3: 3}
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    base = words(8, 104)
+    near, far = [*base[:94], *words(9, 10)], [*base[:89], *words(10, 15)]
+    a, b = shingles(" ".join(base)), shingles(" ".join(near))
+    assert 0.8 < len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate([base, near, far])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near(spark, docs, "").collect()} == {0, 2}
+
+
 def test_keep_one_of_each(docs):
     kept = near_duplicates.keep_one_of_each(exact_duplicates.keep_first(docs))
     assert kept.schema == docs.schema
