@@ -2,10 +2,11 @@
 
 Emails, network addresses, card numbers and phone numbers are found by their
 form.  They are the seeds of a bootstrap: a lexical pattern is the word before
-an identifier with the identifier's shape.  Patterns are trusted as far as what
-they extract is trusted, and identifiers as far as the patterns that extract
-them, over a few rounds on the pattern-instance graph.  Trusted patterns then
-mark identifiers that no form covers.
+an identifier, alone or with the identifier's rough shape or exact layout.
+Patterns are trusted as far as what they extract is trusted, and identifiers as
+far as the patterns that extract them, over a few rounds on the
+pattern-instance graph.  Trusted patterns then mark identifiers that no form
+covers, whatever their layout if the word alone is trusted.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?:\G|(?<![0-9]))[0-9](?:[ -]?[0-9]){11,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A word with a digit in it.
-CANDIDATE = r"(?<![^ \x09-\x0D])[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+"
+# Groups of two to six digits with single blanks between them, or else a word with a digit in it.
+_GROUP_END = r"(?![0-9])(?=[^ \x09-\x0DA-Za-z0-9]*+(?:[ \x09-\x0D]|$))"
+CANDIDATE = (
+    r"(?<![^ \x09-\x0D])(?:[^ \x09-\x0D0-9]*+[0-9-]{2,6}+\)?+(?: \(?+[0-9][0-9-]{1,5}+\)?+" + _GROUP_END + r"){1,7}+"
+    r"|[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+)"
+)
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.9
@@ -80,8 +85,25 @@ def _spans_by_form(kind: str) -> str:
     return f"""
         CASE WHEN {possible} THEN
           transform(filter({_matches('body', pattern)}, m -> {valid}),
-                    m -> named_struct('start', m.start, 'rank', {KINDS.index(kind)}, 'end', m.end, 'kind', '{kind}'))
-        ELSE cast(array() AS array<struct<start:bigint,rank:int,end:bigint,kind:string>>) END"""
+                    m -> named_struct('start', m.start, 'rank', {KINDS.index(kind)}, 'end', m.end, 'kind', '{kind}',
+                                      'value', m.value, 'before', m.before))
+        ELSE cast(array() AS array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>>) END"""
+
+
+def _patterns() -> Column:
+    """Patterns that extract a ``value`` after the text ``before``: its last word alone, with a rough shape, with the layout.
+
+    The rough shape has one sign for each run of digits, blanks and hyphens and
+    one for each run of letters.  Without a word before it, only the shape and
+    the layout are left.
+    """
+    word = F.regexp_extract(F.lower("before"), r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1)
+    layout = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Za-z]+", "a")
+    rough = F.regexp_replace(layout, "[9 ()+-]+", "9")
+    alone = F.when(word != "", F.concat(F.lit("word "), word))
+    return F.array_compact(
+        F.array(alone, F.concat(F.lit("rough "), word, F.lit(" "), rough), F.concat(F.lit("layout "), F.lower("before"), F.lit(" "), layout))
+    )
 
 
 def _trusted_patterns(candidates: DataFrame) -> DataFrame:
@@ -117,24 +139,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = written(rows, "personal-data")
 
     value = F.regexp_extract("value", r"[A-Za-z0-9+](?:.*[A-Za-z0-9])?", 0)
-    shape = F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), "[A-Za-z]+", "a")
     overlaps = F.expr("exists(by_form, s -> s.start < end AND s.end > start)")
-    candidates = (
+    others = (
         rows.select("row_id", "by_form", F.inline("candidates"))
         .withColumn("start", F.col("start") + F.instr("value", value) - 1)
         .withColumn("end", F.col("start") + F.length(value))
-        .select(
-            "row_id", "start", "end", overlaps.alias("seed"), value.alias("value"),
-            F.concat_ws(" ", F.lower("before"), shape).alias("pattern"),
-        )
+        .filter(~overlaps)
+        .select("row_id", "start", "end", F.lit(False).alias("seed"), value.alias("value"), "before")
         .filter(F.length(F.regexp_replace("value", "[^0-9]", "")) >= MIN_DIGITS)
     )
+    seeds = rows.select("row_id", F.inline("by_form")).select("row_id", "start", "end", F.lit(True).alias("seed"), "value", "before")
+    candidates = seeds.union(others).withColumn("pattern", F.explode(_patterns()))
     span = F.struct("start", F.lit(KINDS.index("context")).alias("rank"), "end", F.lit("context").alias("kind"))
     found = (
         candidates.filter("NOT seed").join(_trusted_patterns(candidates), "pattern")
-        .groupBy("row_id").agg(F.collect_list(span).alias("by_context"))
+        .groupBy("row_id").agg(F.collect_set(span).alias("by_context"))
     )
-    spans = F.when(F.col("by_context").isNull(), F.col("by_form")).otherwise(F.concat("by_form", "by_context"))
+    by_form = F.expr("transform(by_form, s -> named_struct('start', s.start, 'rank', s.rank, 'end', s.end, 'kind', s.kind))")
+    spans = F.when(F.col("by_context").isNull(), by_form).otherwise(F.concat(by_form, "by_context"))
     return rows.join(found, "row_id", "left").select("doc_id", F.array_sort(spans).alias("spans"))
 
 
