@@ -56,19 +56,28 @@ def action_feed(enriched: DataFrame, rules: DataFrame) -> DataFrame:
     return classify_actions(enriched, rules).filter(F.col("action").isNotNull()).select(*FEED_COLUMNS)
 
 
+def interaction_rows(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Actions as days of one action each, for ``merge_interactions``."""
+    return feed.select(
+        "user_id", local_day(F.col("event_ts"), zone).alias("day"), F.col("event_ts").alias("uptime"),
+        F.col("event_ts").alias("last_ts"), "school_id", "county",
+    )
+
+
+def merge_interactions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "day").agg(
+        F.min("uptime").alias("uptime"), F.max("last_ts").alias("last_ts"),
+        F.any_value("school_id").alias("school_id"), F.any_value("county").alias("county"),
+    )
+
+
+def interacting_days(merged: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    return merged.select("user_id", "day", "uptime", local_hour(F.col("last_ts"), zone).alias("cur_hour"), "school_id", "county")
+
+
 def interacting_users(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Users with an action each local day: first action time and hour of the last."""
-    return (
-        feed.withColumn("day", local_day(F.col("event_ts"), zone))
-        .groupBy("user_id", "day")
-        .agg(
-            F.min("event_ts").alias("uptime"),
-            F.max("event_ts").alias("_last"),
-            F.any_value("school_id").alias("school_id"),
-            F.any_value("county").alias("county"),
-        )
-        .select("user_id", "day", "uptime", local_hour(F.col("_last"), zone).alias("cur_hour"), "school_id", "county")
-    )
+    return interacting_days(merge_interactions(interaction_rows(feed, zone)), zone)
 
 
 def user_daily_actions(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -112,23 +112,27 @@ def auto_graded_hourly(subs: DataFrame, zone: str = LOCAL_ZONE, graded=None) ->
 # Activity
 
 
+def pulse_rows(requests: DataFrame, width_seconds: int = 1) -> DataFrame:
+    """Requests as pulses of one request each, for ``merge_pulses``."""
+    return requests.select(
+        seconds_floor(F.col("event_ts"), width_seconds).alias("window_start"),
+        "school_id",
+        "user_type",
+        F.lit(1).cast("bigint").alias("num"),
+        F.struct(F.col("app").alias("first_app"), F.col("event_ts").alias("first_ts")).alias("first"),
+        F.struct("event_ts", "kpart", "koffset").alias("first_order"),
+    )
+
+
+def merge_pulses(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "school_id", "user_type").agg(
+        F.sum("num").alias("num"), F.min_by("first", "first_order").alias("first"), F.min("first_order").alias("first_order")
+    )
+
+
 def activity_pulse(requests: DataFrame, width_seconds: int = 1) -> DataFrame:
     """Requests per window, school and role, with the first request's app and time."""
-    first = F.struct("app", "event_ts")
-    order = F.struct("event_ts", "kpart", "koffset")
-    return (
-        requests.withColumn("window_start", seconds_floor(F.col("event_ts"), width_seconds))
-        .groupBy("window_start", "school_id", "user_type")
-        .agg(F.count(F.lit(1)).alias("num"), F.min_by(first, order).alias("f"))
-        .select(
-            "window_start",
-            "school_id",
-            "user_type",
-            "num",
-            F.col("f.app").alias("first_app"),
-            F.col("f.event_ts").alias("first_ts"),
-        )
-    )
+    return merge_pulses(pulse_rows(requests, width_seconds)).select("window_start", "school_id", "user_type", "num", "first.*")
 
 
 def label_products(df: DataFrame, app_col: str, catalog: DataFrame) -> DataFrame:
@@ -259,20 +263,31 @@ def direct_messages_hourly(routed: DataFrame, dim: DataFrame, roles=(1, 4), zone
     )
 
 
-def group_fanout_hourly(attached: DataFrame, dim: DataFrame, teaching_type: int = 1, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Deliveries of teaching-group messages: user_count - 1 per message, as role 4."""
+def group_deliveries(attached: DataFrame, dim: DataFrame, teaching_type: int = 1, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Deliveries of teaching-group messages per group, local hour and sender's school: user_count - 1 per message."""
     msgs = attached.filter(
         (F.col("type0") == teaching_type) & F.col("user_count").isNotNull() & F.col("created_at").isNotNull()
     )
     return (
         msgs.join(school_of(dim, "user_id").select("user_id", "school_id"), "user_id", "left")
-        .select(*day_hour_columns("created_at", zone), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
-        .groupBy("day", "hour", "school_id")
+        .select("group_id", *day_hour_columns("created_at", zone), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
+        .groupBy("group_id", "day", "hour", "school_id")
         .agg(F.sum("n").alias("num"))
-        .select("day", "hour", "school_id", F.lit(4).alias("type"), "num")
     )
 
 
+def hourly_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries of all groups per local hour and school, as role 4."""
+    return deliveries.groupBy("day", "hour", "school_id").agg(F.sum("num").alias("num")).select(
+        "day", "hour", "school_id", F.lit(4).alias("type"), "num"
+    )
+
+
+def group_fanout_hourly(attached: DataFrame, dim: DataFrame, teaching_type: int = 1, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Deliveries of teaching-group messages per local hour and sender's school, as role 4."""
+    return hourly_deliveries(group_deliveries(attached, dim, teaching_type, zone))
+
+
 def messages_hourly(direct: DataFrame, fanout: DataFrame) -> DataFrame:
     cols = ["day", "hour", "school_id", "type", "num"]
     return (

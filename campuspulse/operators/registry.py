@@ -22,41 +22,49 @@ def _order(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 
 
-def work_registry(works_enriched: DataFrame) -> DataFrame:
-    """One row per assignment, fixed by its first insert; uptime of its latest insert.
+def work_inserts(works_enriched: DataFrame) -> DataFrame:
+    """Rows of enrich_lookup as registry rows of one insert each, for ``merge_inserts``.
 
-    Input: rows of enrich_lookup.  ``first_ts`` is the full oplog ts of the
-    first insert, from which the assignment is known.
+    ``first_ts`` is the full oplog ts, from which the assignment is known.
     """
     first = F.struct(
-        F.coalesce(F.col("proofread_state"), F.lit(0)).alias("proof"),
+        F.coalesce(F.col("proofread_state"), F.lit(0)).cast("int").alias("proof"),
         F.col("hand_in_num").alias("handinnum"),
-        F.col("topic_num").alias("topic_num"),
-        F.col("upto_time").alias("upto_time"),
-        F.col("school_id").alias("school_id"),
-        F.col("county").alias("county"),
+        "topic_num",
+        "upto_time",
+        "school_id",
+        "county",
         F.col("oplog_ts").alias("first_ts"),
     )
-    return (
-        works_enriched.groupBy("work_id")
-        .agg(
-            F.min_by(first, _order(OPLOG_ORDER)).alias("f"),
-            F.max_by("update_ts", _order(OPLOG_ORDER)).alias("uptime"),
-        )
-        .select(
-            "work_id",
-            F.col("f.proof").cast("int").alias("proof"),
-            F.col("f.handinnum").alias("handinnum"),
-            F.col("f.topic_num").alias("topic_num"),
-            F.col("f.upto_time").alias("upto_time"),
-            "uptime",
-            F.col("f.school_id").alias("school_id"),
-            F.col("f.county").alias("county"),
-            F.col("f.first_ts").alias("first_ts"),
-        )
+    order = _order(OPLOG_ORDER)
+    return works_enriched.select(
+        "work_id", first.alias("first"), order.alias("first_order"), F.col("update_ts").alias("last"), order.alias("last_order")
     )
 
 
+def merge_inserts(rows: DataFrame) -> DataFrame:
+    """One row per key (the first column): what its first insert says, and ``last`` of its latest one."""
+    return rows.groupBy(rows.columns[0]).agg(
+        F.min_by("first", "first_order").alias("first"),
+        F.min("first_order").alias("first_order"),
+        F.max_by("last", "last_order").alias("last"),
+        F.max("last_order").alias("last_order"),
+    )
+
+
+def work_rows(merged: DataFrame) -> DataFrame:
+    """Merged assignment inserts as registry rows."""
+    return merged.select(
+        "work_id", "first.proof", "first.handinnum", "first.topic_num", "first.upto_time", F.col("last").alias("uptime"),
+        "first.school_id", "first.county", "first.first_ts",
+    )
+
+
+def work_registry(works_enriched: DataFrame) -> DataFrame:
+    """One row per assignment, fixed by its first insert; ``uptime`` of its latest insert."""
+    return work_rows(merge_inserts(work_inserts(works_enriched)))
+
+
 def attach_work(handins: DataFrame, registry: DataFrame) -> DataFrame:
     """Non-zero hand-in updates with the assignment as it stood at that moment.
 
@@ -87,28 +95,18 @@ def attach_work(handins: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def room_registry(rooms: DataFrame, dim: DataFrame, teacher_subjects: DataFrame) -> DataFrame:
-    """One row per classroom, fixed by its first insert except the school.
-
-    The school is the teacher's school for the latest insert.  Rooms start
-    idle (status 1) with zero counts.
-    """
+def room_inserts(rooms: DataFrame) -> DataFrame:
+    """Decoded room inserts as registry rows of one insert each, for ``merge_inserts``."""
     first = F.struct("id", "room_name", "teacher_id", "pre_count", "subject", "app", "change_ts")
-    reg = rooms.groupBy("room_id").agg(
-        F.min_by(first, _order(OPLOG_ORDER)).alias("f"),
-        F.max_by("teacher_id", _order(OPLOG_ORDER)).alias("last_teacher_id"),
-    )
-    reg = reg.select(
-        "room_id",
-        F.col("f.id").alias("id"),
-        F.col("f.room_name").alias("room_name"),
-        F.col("f.teacher_id").alias("teacher_id"),
-        F.col("f.pre_count").alias("pre_count"),
-        F.col("f.subject").alias("subject"),
-        F.col("f.app").alias("app"),
-        F.col("f.change_ts").alias("create_time"),
-        "last_teacher_id",
+    order = _order(OPLOG_ORDER)
+    return rooms.select(
+        "room_id", first.alias("first"), order.alias("first_order"), F.col("teacher_id").alias("last"), order.alias("last_order")
     )
+
+
+def room_rows(merged: DataFrame, dim: DataFrame, teacher_subjects: DataFrame) -> DataFrame:
+    """Merged room inserts as registry rows: idle (status 1), with zero counts, in the latest teacher's school."""
+    reg = merged.select("room_id", "first.*", F.col("last").alias("last_teacher_id"))
     subjects = fill_subject(reg.select("room_id", "teacher_id", "subject"), teacher_subjects).select(
         "room_id", F.col("subject").alias("filled_subject")
     )
@@ -124,7 +122,7 @@ def room_registry(rooms: DataFrame, dim: DataFrame, teacher_subjects: DataFrame)
             "pre_count",
             F.col("filled_subject").alias("subject"),
             "app",
-            "create_time",
+            F.col("change_ts").alias("create_time"),
             "school_id",
             F.lit(1).alias("status"),
             F.lit(0).cast("bigint").alias("online"),
@@ -133,6 +131,14 @@ def room_registry(rooms: DataFrame, dim: DataFrame, teacher_subjects: DataFrame)
     )
 
 
+def room_registry(rooms: DataFrame, dim: DataFrame, teacher_subjects: DataFrame) -> DataFrame:
+    """One row per classroom, fixed by its first insert except the school.
+
+    The school is the teacher's school for the latest insert.
+    """
+    return room_rows(merge_inserts(room_inserts(rooms)), dim, teacher_subjects)
+
+
 def roster_patches(patches: DataFrame) -> DataFrame:
     """Non-zero roster patches of decode_patch (doc_id is the room document id)."""
     return patches.filter((F.col("entity") == "roster") & F.col("value").isNotNull() & (F.col("value") != 0))

@@ -40,17 +40,21 @@ def scan_chunks(df: DataFrame, keys: list[str], order: list[str], delta: str, ch
     )
 
 
-def chunk_entry_levels(scanned: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
-    """One row per (key, chunk): ``_x_in`` level entering the chunk, ``_x_out`` leaving it.
+def chunk_summaries(scanned: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """One row per (key, chunk) with its total ``_a`` and ``_mlow``, the lowest running sum or 0.
 
     ``scanned`` comes from scan_chunks over rows with a ``_rowid`` giving
     their order; ``extra_aggs`` add further per-chunk aggregates.
     """
-    summary = scanned.groupBy(*keys, "_chunk").agg(
+    return scanned.groupBy(*keys, "_chunk").agg(
         F.max_by("_s", F.col("_rowid")).alias("_a"),
         F.least(F.min("_s"), F.lit(0)).alias("_mlow"),
         *(extra_aggs or []),
     )
+
+
+def entry_levels(summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Chunk summaries with ``_x_in``, the level entering the chunk, and ``_x_out``, the one leaving it."""
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_p", F.coalesce(F.sum("_a").over(earlier), F.lit(0)))
     summary = summary.withColumn(
@@ -59,6 +63,11 @@ def chunk_entry_levels(scanned: DataFrame, keys: list[str], extra_aggs: list[Col
     return summary.withColumn("_x_out", F.col("_a") - F.least(-F.col("_x_in"), F.col("_mlow")))
 
 
+def chunk_entry_levels(scanned: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """One row per (key, chunk) of scan_chunks, with the levels entering and leaving it."""
+    return entry_levels(chunk_summaries(scanned, keys, extra_aggs), keys)
+
+
 def floored_running_sum(
     df: DataFrame,
     keys: list[str],

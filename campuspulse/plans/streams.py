@@ -16,14 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.functions.times import LOCAL_ZONE, local_day
 from campuspulse.operators import decode, enrich, metrics
 from campuspulse.session import checkpoint_root
-from campuspulse.sinks.tables import VersionedTable, add_counters
+from campuspulse.sinks.tables import MergedTable, added
 from campuspulse.sources.tables import TOPIC_SCHEMA, TOPICS, Tables, topic_table
-from campuspulse.streaming import landing, runner
-from campuspulse.streaming.jobs import ActivityJob, ClassroomJob, CourseworkJob, MessagingJob, upsert_rows
-from campuspulse.streaming.presence_job import PresenceJob
+from campuspulse.streaming import landing, pulses, runner
+from campuspulse.streaming.jobs import HOUR_KEYS, ActivityJob, ClassroomJob, CourseworkJob, MessagingJob, PresenceJob, TopicJob
 
 
 def work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -40,15 +38,8 @@ def topic_stream(spark: SparkSession, tables: Tables, topic: str) -> DataFrame:
     return spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{tables.path(topic_table(topic))[:-1]}[t]")
 
 
-REPLAY_DELAY = "3650 days"
-REPLAY_DELAY_SECONDS = 3650 * 86400
-# Room events may arrive up to six hours after their own time; class ends
-# are appended only once no earlier event can still come.
-LIVE_HISTORY_DELAY_SECONDS = 8 * 3600
-
-
 class JobSet:
-    """The five jobs of one data folder, sharing one work folder."""
+    """The five jobs of one data folder, sharing one work folder; one object is one run of them."""
 
     def __init__(
         self,
@@ -60,6 +51,8 @@ class JobSet:
         root: str | None = None,
         sources: Callable[[str], DataFrame] | None = None,
         every: str | None = None,
+        run: str = "",
+        stop_after: int | None = None,
     ):
         """``root``: folder of the jobs' progress and result tables.  A later run with the same folder continues
         where the last one stopped; without it each run starts afresh.
@@ -67,14 +60,12 @@ class JobSet:
         ``sources``: gives the stream of a topic (``oplog``, ``access``, ``binlog``, ``presence`` or ``channel``),
         such as one of ``read_kafka_topic``, in place of the folder's topic tables.
 
-        ``every``: time between micro-batches, such as ``"5 seconds"``, of jobs that run until their query is
-        stopped.  Without it they end with the input that is there.
+        ``every``: time between micro-batches, such as ``"5 seconds"``, of jobs that run until they are stopped
+        (``stop`` or their query's own).  Without it they end with the input that is there.
 
         ``landed``: replay the landed topic files, in micro-batches of ``batch_size``, instead of the folder's topic tables.
 
-        Landed day files are not read in arrival order, so a replay keeps the
-        live gauge's and the class history's state for its whole span
-        (REPLAY_DELAY) rather than dropping rows that come after newer ones.
+        ``run``: a name under which the processed records are noted.  ``stop_after``: end each job after so many micro-batches.
         """
         self.spark = spark
         self.tables = Tables(spark, data_dir)
@@ -83,20 +74,18 @@ class JobSet:
         self.every = every
         self.landed = landed
         self.batch_size = batch_size
+        self.run = run
         self.coursework = CourseworkJob(spark, f"{self.root}/coursework", self.tables)
         self.activity = ActivityJob(spark, f"{self.root}/activity", self.tables)
         self.messaging = MessagingJob(spark, f"{self.root}/messaging", self.tables)
-        self.presence = PresenceJob(
-            spark, f"{self.root}/presence", self.tables, delay=REPLAY_DELAY if landed else "10 minutes"
-        )
-        self.classroom = ClassroomJob(
-            spark,
-            f"{self.root}/classroom",
-            self.tables,
-            registry_fn=self.coursework.room_registry,
-            patches_fn=self.coursework.roster_patches,
-            delay_seconds=REPLAY_DELAY_SECONDS if landed else LIVE_HISTORY_DELAY_SECONDS,
-        )
+        self.presence = PresenceJob(spark, f"{self.root}/presence", self.tables)
+        self.classroom = ClassroomJob(spark, f"{self.root}/classroom", self.tables, self.coursework)
+        self.stops = {name: runner.Stop(stop_after) for name in self.jobs()}
+        self._ran: set[str] = set()
+
+    def jobs(self) -> dict[str, TopicJob]:
+        names = ("coursework", "activity", "messaging", "presence", "classroom")
+        return {name: getattr(self, name) for name in names}
 
     def source(self, topic: str) -> DataFrame:
         if self.sources:
@@ -108,37 +97,51 @@ class JobSet:
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/_checkpoints/{job}"
 
-    def _run(self, job, topic: str, name: str) -> None:
-        query = runner.start(
-            self.source(topic), job.process, self.checkpoint(name), available_now=not self.every, processing_time=self.every
-        )
-        runner.run_to_end(query)
+    def stop(self) -> None:
+        """Let every job end after the micro-batch that it is working on."""
+        for stop in self.stops.values():
+            stop.request()
+
+    def _run(self, name: str) -> TopicJob:
+        job = self.jobs()[name]
+        if name not in self._ran:
+            self._ran.add(name)
+            query = runner.start(
+                self.source(job.topic), job.process, self.checkpoint(name), available_now=not self.every,
+                processing_time=self.every, run=self.run, stop=self.stops[name],
+            )
+            runner.run_to_end(query, self.stops[name])
+        return job
 
     def run_coursework(self) -> CourseworkJob:
-        self._run(self.coursework, "oplog", "coursework")
-        return self.coursework
+        return self._run("coursework")
 
     def run_activity(self) -> ActivityJob:
-        self._run(self.activity, "access", "activity")
-        return self.activity
+        return self._run("activity")
 
     def run_messaging(self) -> MessagingJob:
-        self._run(self.messaging, "binlog", "messaging")
-        return self.messaging
+        return self._run("messaging")
 
     def run_presence(self) -> PresenceJob:
-        for q in self.presence.start(self.source("presence"), self.checkpoint("presence"), self.every):
-            runner.run_to_end(q)
-        return self.presence
+        return self._run("presence")
 
     def run_classroom(self) -> ClassroomJob:
-        """Rooms come from the coursework job: it runs first, or, where jobs run until stopped, has to run beside this one."""
+        """Rooms come from the coursework job: it runs first, or, where jobs run until stopped, beside this one."""
         if not self.every:
             self.run_coursework()
-        self._run(self.classroom, "channel", "classroom")
-        self.classroom.flush()
+        self._run("classroom")
+        self.classroom.catch_up()
         return self.classroom
 
+    def run_all(self) -> dict[str, TopicJob]:
+        self.run_classroom()
+        return {name: self._run(name) for name in self.jobs()}
+
+    def processed(self) -> DataFrame:
+        """Keys of all records that the jobs have processed: ``job, kpart, koffset, arrival_day, run``."""
+        seen = {name: runner.seen_records(self.spark, self.checkpoint(name)).current() for name in self.jobs()}
+        return reduce(DataFrame.unionByName, [keys.withColumn("job", F.lit(name)) for name, keys in seen.items()])
+
 
 def coursework_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return JobSet(spark, data_dir).run_coursework().result()
@@ -174,6 +177,7 @@ def land_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed_jobs(spark: SparkSession, data_dir: str, name: str, batch_size: dict[str, int] = landing.FEW_FILES) -> JobSet:
     path = f"{work_dir(spark, 'landed', data_dir)}/topics"
     land_to(spark, data_dir, path)
+    landing.set_reading_order(spark, path)
     return JobSet(spark, data_dir, name=name, landed=path, batch_size=batch_size)
 
 
@@ -187,90 +191,84 @@ def class_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed_jobs(spark, data_dir, "history-stream").run_classroom().class_history()
 
 
+def handin_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-in progress kept live over the landed oplog, also where hand-ins come before their assignment."""
+    return _landed_jobs(spark, data_dir, "handin-stream").run_coursework().handin_progress()
+
+
+def group_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group deliveries kept live over the landed binlog, also where group changes come after their messages."""
+    return _landed_jobs(spark, data_dir, "fanout-stream").run_messaging().fanout_hourly()
+
+
 def replay_landed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five jobs from the landed files; one row per job with its result size."""
-    jobs = _landed_jobs(spark, data_dir, "replay", landing.REPLAY_BYTES)
-    results = {
-        "coursework": jobs.run_coursework().result(),
-        "activity": jobs.run_activity().result(),
-        "messaging": jobs.run_messaging().result(),
-        "presence": jobs.run_presence().result(),
-        "classroom": jobs.run_classroom().result(),
-    }
-    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, df in results.items()]
+    results = _landed_jobs(spark, data_dir, "replay", landing.REPLAY_BYTES).run_all()
+    counts = [job.result().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, job in results.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
-HOMEWORK_KEYS = ["day", "hour", "school_id", "subject"]
+def stopped_and_resumed(spark: SparkSession, data_dir: str) -> JobSet:
+    """Run the five jobs over half of each topic, stop them and continue them in a new run."""
+    root = work_dir(spark, "resumed", data_dir)
+    tables = Tables(spark, data_dir)
+    files = {topic: landing.write_in_two(tables.topic(topic), f"{root}/arrived/{topic}") for topic in TOPICS}
 
+    def source(topic: str) -> DataFrame:
+        stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files[topic])
+        return stream.parquet(f"{root}/arrived/{topic}")
 
-def merge_homework_batch(table: VersionedTable, batch: DataFrame, batch_id: int, dim: DataFrame) -> bool:
-    """Merge one batch of raw oplog rows into the hourly homework table (once per batch id)."""
-    delta = metrics.homework_hourly(enrich.enrich_lookup(decode.works(batch), dim))
-    return table.commit(batch_id, lambda cur: add_counters(cur, delta, HOMEWORK_KEYS, ["works", "works_num"]))
+    JobSet(spark, data_dir, root=f"{root}/jobs", sources=source, run="first", stop_after=1).run_all()
+    resumed = JobSet(spark, data_dir, root=f"{root}/jobs", sources=source, run="second")
+    resumed.run_all()
+    return resumed
+
+
+def resume_topic_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the jobs processed before and after a stop, per job and broker partition."""
+    return (
+        stopped_and_resumed(spark, data_dir).processed().groupBy("job", "kpart")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("run") == "first").alias("before_stop"),
+            F.max("koffset").alias("last_koffset"),
+        )
+    )
+
+
+def homework_table(spark: SparkSession, path: str) -> MergedTable:
+    """Hourly homework to which batches of oplog rows can be added."""
+    counts = added(["day", "hour", "school_id", "subject"], ["works", "works_num"])
+    return MergedTable(spark, path, f"{HOUR_KEYS}, subject INT, works BIGINT, works_num BIGINT", counts)
 
 
 def counter_upsert_merge(spark: SparkSession, data_dir: str, redeliver: bool = True) -> DataFrame:
     """Merge the oplog day by day (local arrival day) into the homework table.
 
-    The batch id is the arrival day's number; with ``redeliver`` the first
-    day is delivered a second time after the others, as after a failure, and
-    is ignored.
+    With ``redeliver`` the first day is delivered a second time after the
+    others, as after a failure, and is ignored.  The days are read from the
+    landed topic, where each is a partition.
     """
-    tables = Tables(spark, data_dir)
-    raw = tables.topic("oplog").withColumn("_day", local_day(F.col("kafka_ts"), LOCAL_ZONE))
-    days = [r[0] for r in raw.select("_day").distinct().orderBy("_day").collect()]
-    table = VersionedTable(spark, f"{work_dir(spark, 'homework-merge', data_dir)}/homework_hourly")
+    tables, root = Tables(spark, data_dir), work_dir(spark, "homework-merge", data_dir)
+    landing.land_topics({"oplog": tables.topic("oplog")}, f"{root}/topics")
+    landed = landing.read_landed(spark, f"{root}/topics")
+    days = [row[0] for row in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    table = homework_table(spark, f"{root}/homework_hourly")
     dim = enrich.user_dimension(tables.users(), tables.schools())
-    deliveries = days + (days[:1] if redeliver and days else [])
-    for day in deliveries:
-        batch_id = day.toordinal()
-        merge_homework_batch(table, raw.filter(F.col("_day") == F.lit(day)).drop("_day"), batch_id, dim)
+    for day in days + (days[:1] if redeliver else []):
+        if not table.has(day):
+            batch = landed.filter(F.col("arrival_day") == F.lit(day))
+            table.append(metrics.homework_hourly(enrich.enrich_lookup(decode.works(batch), dim)), day)
     return table.current()
 
 
-def activity_pulse_late_drop(spark: SparkSession, data_dir: str, allowed_lateness: str = "0 seconds") -> DataFrame:
-    """Per-second request pulses kept by a streaming window aggregate.
-
-    The event-time watermark trails the newest request by
-    ``allowed_lateness`` (none by default), so a request whose one-second
-    window has already been closed is dropped, as a watermark with no
-    allowed lateness does.  Copies of a broker record carry the same request time
-    and are removed under the same watermark.  Windows are emitted in update mode and upserted into a
-    result table once per micro-batch.
-    """
-    tables = Tables(spark, data_dir)
-    root = work_dir(spark, "pulse-late-drop", data_dir)
-    requests = enrich.enrich_strict(
-        decode.drop_anonymous(
-            decode.parse_access(topic_stream(spark, tables, "access"))
-            .filter("is_object")
-            .select(
-                "kpart", "koffset", "user_text", "request", "app", "method",
-                decode.parse_access_time(F.col("time_local")).alias("event_ts"),
-            )
-        ),
-        enrich.user_dimension(tables.users(), tables.schools()),
-    )
-    order = F.struct("event_ts", "kpart", "koffset")
-    pulses = (
-        requests.withWatermark("event_ts", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["kpart", "koffset"])
-        .groupBy(F.window("event_ts", "1 second").alias("w"), "school_id", "user_type")
-        .agg(
-            F.count(F.lit(1)).alias("num"),
-            F.min_by(F.struct(F.col("app").alias("first_app"), F.col("event_ts").alias("first_ts")), order).alias("f"),
-        )
-        .select(F.col("w.start").alias("window_start"), "school_id", "user_type", "num", "f.first_app", "f.first_ts")
-    )
-    table = VersionedTable(spark, f"{root}/activity_pulse")
-    keys = ["window_start", "school_id", "user_type"]
-    query = (
-        pulses.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.commit(batch_id, lambda cur: upsert_rows(cur, df, keys)))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    runner.run_to_end(query)
-    return table.current()
+def activity_pulse_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per second, school and role over the landed access log, day by day, without those whose window is closed."""
+    tables, root = Tables(spark, data_dir), work_dir(spark, "pulse-late-drop", data_dir)
+    landing.land_topics({"access": tables.topic("access")}, f"{root}/topics")
+    landing.set_reading_order(spark, f"{root}/topics")
+    source = landing.stream_landed_topic(spark, f"{root}/topics", "access", {"maxFilesPerTrigger": 1})
+    table = pulses.pulse_table(source, f"{root}/activity_pulse")
+    dim = enrich.user_dimension(tables.users(), tables.schools())
+    runner.run_to_end(pulses.start_pulses(source, dim, table, f"{root}/_checkpoint"))
+    return table.current().drop("batch")

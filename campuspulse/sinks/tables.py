@@ -1,118 +1,149 @@
-"""Result tables that a replayed micro-batch cannot change twice.
-
-``foreachBatch`` delivers each batch at least once: after a failure the same
-batch id comes again with the same rows.  Two table kinds make that safe on
-plain files (no table format needed):
-
-* ``BatchLog`` appends: each batch writes its own folder ``batch_id=<id>``
-  with overwrite, so a replay replaces its own rows and nothing else.
-* ``VersionedTable`` keeps whole snapshots ``v=<n>`` plus one commit record
-  per applied batch.  A merge reads the latest committed snapshot, writes
-  the next one and only then records the batch; a batch already recorded is
-  skipped, and a snapshot written by a crashed attempt is simply rewritten.
-
-Every snapshot is a written table, which also cuts the lineage between
-batches.
+"""Result tables of micro-batch jobs, written in proportion to each batch.
+
+A batch never rewrites what earlier batches wrote.  It adds a *segment* with
+its own rows: new counts to add, registry rows to choose from, or new versions
+of the keys it touched.  Reading merges the rows of all segments, and after
+every ``FAN`` segments they are merged into one of the next level, so that a
+table of ``n`` batches is read from some ``FAN * log(n)`` segments and each row
+is rewritten ``log(n)`` times.
+
+A segment's place follows from its number, so no list of segments is kept:
+``<path>/<level>/<number>/<token>-<attempt>``, complete once Spark has marked it
+so.  ``foreachBatch`` delivers a batch again after a failure; a table that has
+its token already skips it, and what a broken attempt left is never read.
+Merged segments stay where they are; those below a merged one may be cleared by
+age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+FAN = 16
+BUCKETS = 1024
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
+def key_bucket(*keys: str) -> Column:
+    """A number below ``BUCKETS`` for rows with equal keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
-class BatchLog:
-    """Append-only table written one folder per batch id."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+class MergedTable:
+    """Rows added batch by batch and merged when they are read."""
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        bucket: Column | None = None,
+    ):
+        """``merge`` combines rows of equal keys and keeps the columns; without it all rows stay.
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        df = self.spark.read.parquet(self.path)
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df.drop("batch_id")
+        ``bucket``: number by which a segment's rows are sorted, so that ``current`` can skip what it does not need.
+        """
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.merge = merge
+        self.bucket = F.lit(0) if bucket is None else bucket
+
+    def _complete(self, level: int, number: int) -> str | None:
+        """Path of a complete segment, if there is one."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{level}/{number}/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return min(status.getPath().getParent().toString() for status in found) if found else None
+
+    def segments(self) -> list[str]:
+        """The segments that together hold all rows, oldest first."""
+        level, start, found = 0, 0, []
+        while self._complete(level + 1, 0):
+            level += 1
+        while level >= 0:
+            segment = self._complete(level, start // FAN**level)
+            if segment:
+                found.append(segment)
+                start += FAN**level
+            else:
+                level -= 1
+        return found
+
+    def size(self) -> int:
+        """How many batches the table has."""
+        return sum(FAN ** int(segment.split("/")[-3]) for segment in self.segments())
+
+    def _read(self, segments: list[str]) -> DataFrame:
+        stored = StructType([*self.schema.fields]).add("_bucket", "integer")
+        return self.spark.read.schema(stored).parquet(*segments) if segments else self.spark.createDataFrame([], stored)
+
+    def current(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The merged rows, of the given buckets only if there are any given."""
+        rows = self._read(self.segments())
+        if buckets is not None:
+            rows = rows.filter(F.col("_bucket").isin(*buckets))
+        return self.merge(rows.drop("_bucket"))
+
+    def added_since(self, size: int) -> DataFrame:
+        """The rows of all batches after the first ``size``, as they were added."""
+        return self._read([self._complete(0, number) for number in range(size, self.size())]).drop("_bucket")
+
+    def has(self, token: object) -> bool:
+        """Whether any batch with this token was added; looks at all segments of the first level."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/0/*/{token}-*/_SUCCESS")
+        return bool(pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+    def _write(self, rows: DataFrame, level: int, number: int, token: object) -> None:
+        path = f"{self.path}/{level}/{number}/{token}-{uuid.uuid4().hex[:8]}"
+        rows.sortWithinPartitions("_bucket").write.parquet(path)
+
+    def append(self, rows: DataFrame, token: object) -> bool:
+        """Add a batch's rows, unless the last batch had the same token."""
+        number = self.size()
+        last = self._complete(0, number - 1) if number else None
+        if last and last.rsplit("/", 1)[1].rsplit("-", 1)[0] == str(token):
+            return False
+        self._write(self.merge(rows.to(self.schema)).withColumn("_bucket", self.bucket), 0, number, token)
+        level, done = 0, number + 1
+        while done % FAN == 0:
+            parts = [self._complete(level, part) for part in range(done - FAN, done)]
+            merged = self.merge(self._read(parts).drop("_bucket")).withColumn("_bucket", self.bucket)
+            level, done = level + 1, done // FAN
+            self._write(merged.repartitionByRange("_bucket"), level, done - 1, "merged")
+        return True
 
 
-class VersionedTable:
-    """A table replaced by whole snapshots, committed once per batch id."""
+def added(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Rows of equal keys become one with the sums of their measures; null keys are equal."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._commits = f"{path}/_commits"
 
-    def _commit_rows(self) -> list:
-        if not path_exists(self.spark, self._commits):
-            return []
-        return self.spark.read.parquet(self._commits).select("batch_id", "version").collect()
+def latest(keys: list[str], version: str = "batch") -> Callable[[DataFrame], DataFrame]:
+    """Of rows with equal keys the one with the largest ``version`` stays; null keys are equal."""
 
-    def applied(self, batch_id: int) -> bool:
-        return any(r.batch_id == batch_id for r in self._commit_rows())
+    def merge(rows: DataFrame) -> DataFrame:
+        others = F.struct(*[c for c in rows.columns if c not in keys])
+        return rows.groupBy(*keys).agg(F.max_by(others, version).alias("_last")).select(
+            *[F.col(c) if c in keys else F.col(f"_last.{c}") for c in rows.columns]
+        )
 
-    def version(self) -> int:
-        rows = self._commit_rows()
-        return max((r.version for r in rows), default=0)
+    return merge
 
-    def current(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(f"{self.path}/v={v}") if v else None
 
-    def commit(self, batch_id: int, build: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Write ``build(current)`` as the next snapshot unless the batch is applied."""
-        rows = self._commit_rows()
-        if any(r.batch_id == batch_id for r in rows):
-            return False
-        v = max((r.version for r in rows), default=0)
-        current = self.spark.read.parquet(f"{self.path}/v={v}") if v else None
-        build(current).write.mode("overwrite").parquet(f"{self.path}/v={v + 1}")
-        record = self.spark.createDataFrame([(batch_id, v + 1)], "batch_id BIGINT, version INT")
-        record.write.mode("overwrite").parquet(f"{self._commits}/b={batch_id}")
-        return True
+def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose key is in ``keys``, a frame of one column of the same name; null is equal to null."""
+    name = keys.columns[0]
+    wanted = keys.select(F.col(name).alias("_wanted"))
+    return rows.join(wanted, F.col(name).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating null as equal to null (a null school is one key)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(r, cond, how)
-    return joined.select(
-        *[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in keys],
-        *[c for c in joined.columns if c not in keys and not c.startswith("_r_")],
-    )
-
-
-def add_counters(current: DataFrame | None, delta: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """New keys are inserted; existing keys add each measure (keys compare null-safely)."""
-    delta = delta.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    if current is None:
-        return delta
-    d = delta.select(*keys, *[F.col(m).alias(f"_d_{m}") for m in measures])
-    merged = null_safe_join(current, d, keys, "full")
-    return merged.select(
-        *keys, *[(F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0))).alias(m) for m in measures]
-    )
-
-
-def union_merge(current: DataFrame | None, delta: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge by re-aggregating the snapshot together with the batch's partial rows."""
-    return merge(delta if current is None else current.unionByName(delta, allowMissingColumns=True))
+def buckets_of(keys: DataFrame) -> list[int]:
+    """Buckets of a frame of keys: ``BUCKETS`` numbers at most."""
+    return [row[0] for row in keys.select(key_bucket(*keys.columns)).distinct().collect()]

@@ -1,36 +1,61 @@
 """The five topic jobs as micro-batch processors.
 
-Each job owns a folder of result tables and implements
-``process(batch, batch_id)`` for ``foreachBatch``:
-
-* counters merge by adding (``add_counters``), registries by re-aggregating
-  first/last values with their record order, so any split of the input
-  into batches gives the same tables;
-* facts whose result depends on records that may arrive later (hand-ins and
-  their assignment, group messages and group changes) are kept as narrow
-  fact logs, and the tables built from them are rebuilt from the logs after
-  the registries of the same batch were merged;
+Each job owns a folder of result tables and implements ``apply(batch,
+batch_id)`` for ``foreachBatch``.  A batch only adds rows to its tables (see
+``sinks.tables``):
+
+* counters, pulses and registries merge by adding, or by the first and last
+  record in record order, so any split of the input gives the same tables;
+* where a result depends on records that may arrive later (a hand-in and its
+  assignment, a message and its group, a room's events), the narrow facts are
+  kept, and the keys that a batch touches are worked out anew from theirs and
+  written as a new version;
 * undecodable records go to a rejects log with their raw text.
 
-Lookup tables are read inside each batch, so a refreshed dimension is seen
-by the next batch.
+No result depends on the order in which records arrive.  Lookup tables are read
+inside each batch, so a refreshed dimension is seen by the next batch.
 """
 
 from __future__ import annotations
 
-import datetime
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.functions.times import LOCAL_ZONE, local_day, local_hour, seconds_floor
-from campuspulse.operators import actions, decode, enrich, metrics, registry, rejects
+from campuspulse.functions.times import LOCAL_ZONE, local_day
+from campuspulse.operators import actions, decode, enrich, metrics, presence, registry, rejects
 from campuspulse.operators import rooms as room_ops
-from campuspulse.sinks.tables import BatchLog, VersionedTable, add_counters, null_safe_join, union_merge
+from campuspulse.sinks.tables import MergedTable, added, buckets_of, key_bucket, latest, of_keys
 from campuspulse.sources.tables import Tables
 
-_ORDER = ["oplog_ts", "kpart", "koffset"]
+ORDER = "STRUCT<oplog_ts: BIGINT, kpart: INT, koffset: BIGINT>"
+HOUR_KEYS = "day DATE, hour INT, school_id BIGINT"
+WORK_SCHEMA = f"""work_id STRING, first STRUCT<proof: INT, handinnum: BIGINT, topic_num: BIGINT, upto_time: TIMESTAMP,
+    school_id: BIGINT, county: STRING, first_ts: BIGINT>, first_order {ORDER}, last TIMESTAMP, last_order {ORDER}"""
+ROOM_SCHEMA = f"""room_id STRING, first STRUCT<id: STRING, room_name: STRING, teacher_id: BIGINT, pre_count: BIGINT,
+    subject: INT, app: STRING, change_ts: TIMESTAMP>, first_order {ORDER}, last BIGINT, last_order {ORDER}"""
+PATCH_SCHEMA = "kpart INT, koffset BIGINT, entity STRING, doc_id STRING, value BIGINT, change_ts TIMESTAMP, oplog_ts BIGINT"
+HANDIN_SCHEMA = """work_id STRING, handin_num BIGINT, check_num BIGINT, day DATE, hour INT,
+    hours ARRAY<STRUCT<day: DATE, hour: INT, school_id: BIGINT, handin_num: BIGINT>>, batch BIGINT"""
+PULSE_SCHEMA = """window_start TIMESTAMP, school_id BIGINT, user_type INT, num BIGINT,
+    first STRUCT<first_app: STRING, first_ts: TIMESTAMP>, first_order STRUCT<event_ts: TIMESTAMP, kpart: INT, koffset: BIGINT>"""
+FEED_SCHEMA = """kpart INT, koffset BIGINT, user_id BIGINT, user_name STRING, user_type INT, school_id BIGINT, school_name STRING,
+    province STRING, city STRING, county STRING, action STRING, event_ts TIMESTAMP"""
+INTERACTION_SCHEMA = "user_id BIGINT, day DATE, uptime TIMESTAMP, last_ts TIMESTAMP, school_id BIGINT, county STRING"
+ROUTED_SCHEMA = """kpart INT, koffset BIGINT, pos INT, entity STRING, user_id BIGINT, group_id BIGINT, type0 INT, user_count INT,
+    created_at TIMESTAMP"""
+DELIVERY_SCHEMA = "group_id BIGINT, hours ARRAY<STRUCT<day: DATE, hour: INT, school_id: BIGINT, num: BIGINT>>, batch BIGINT"
+EVENT_SCHEMA = "kpart INT, koffset BIGINT, room_id STRING, user_id BIGINT, login_type INT, event_ts TIMESTAMP, delta INT"
+STATE_SCHEMA = """room_id STRING, online BIGINT, max_count BIGINT, status INT, started_at TIMESTAMP, ended_at TIMESTAMP, batch BIGINT"""
+END_FIELDS = {
+    "kpart": "INT", "koffset": "BIGINT", "subject": "INT", "ts": "TIMESTAMP", "hour": "INT", "count": "BIGINT",
+    "attendance": "BIGINT", "instant": "BOOLEAN", "school_id": "BIGINT",
+}
+END_SCHEMA = f"room_id STRING, day DATE, ends ARRAY<STRUCT<{', '.join(f'{c}: {t}' for c, t in END_FIELDS.items())}>>, batch BIGINT"
+STEP_SCHEMA = "school_id BIGINT, user_type INT, arrival_ts TIMESTAMP, kpart INT, koffset BIGINT, delta INT"
+SUMMARY_SCHEMA = "school_id BIGINT, user_type INT, _chunk BIGINT, _a BIGINT, _mlow BIGINT, _last_ts TIMESTAMP, batch BIGINT"
+REJECT_SCHEMA = "topic STRING, kpart INT, koffset BIGINT, reason STRING, raw STRING"
 
 
 class TopicJob:
@@ -40,456 +65,281 @@ class TopicJob:
         self.spark = spark
         self.root = root
         self.lookups = lookups
-        self.rejects = BatchLog(spark, f"{root}/rejects")
+        self.rejects = self.table("rejects", REJECT_SCHEMA)
 
     def dim(self) -> DataFrame:
         return enrich.user_dimension(self.lookups.users(), self.lookups.schools())
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
-
-    def log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/{name}")
+    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, bucket: Column | None = None):
+        return MergedTable(self.spark, f"{self.root}/{name}", schema, merge, bucket)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.rejects.append(rejects.topic_rejects(self.topic, batch), batch_id)
-            self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self.rejects.append(rejects.topic_rejects(self.topic, batch), batch_id)
+        self.apply(batch, batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-
-# --------------------------------------------------------------------------
-# Coursework
-
-
-def _work_partial(works_enriched: DataFrame) -> DataFrame:
-    """Registry rows of single inserts: first and last are the record itself."""
-    order = F.struct(*[F.col(c) for c in _ORDER])
-    return works_enriched.select(
-        "work_id",
-        F.struct(
-            F.coalesce(F.col("proofread_state"), F.lit(0)).alias("proof"),
-            F.col("hand_in_num").alias("handinnum"),
-            F.col("topic_num").alias("topic_num"),
-            "upto_time",
-            "school_id",
-            "county",
-            F.col("oplog_ts").alias("first_ts"),
-        ).alias("f"),
-        order.alias("first_order"),
-        F.col("update_ts").alias("uptime"),
-        order.alias("last_order"),
-    )
-
-
-def _merge_works(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("work_id").agg(
-        F.min_by("f", "first_order").alias("f"),
-        F.min("first_order").alias("first_order"),
-        F.max_by("uptime", "last_order").alias("uptime"),
-        F.max("last_order").alias("last_order"),
-    )
-
-
-def work_registry_view(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        "work_id",
-        F.col("f.proof").cast("int").alias("proof"),
-        F.col("f.handinnum").alias("handinnum"),
-        F.col("f.topic_num").alias("topic_num"),
-        F.col("f.upto_time").alias("upto_time"),
-        "uptime",
-        F.col("f.school_id").alias("school_id"),
-        F.col("f.county").alias("county"),
-        F.col("f.first_ts").alias("first_ts"),
-    )
-
-
-def _room_partial(rooms: DataFrame) -> DataFrame:
-    order = F.struct(*[F.col(c) for c in _ORDER])
-    return rooms.select(
-        "room_id",
-        F.struct("id", "room_name", "teacher_id", "pre_count", "subject", "app", "change_ts").alias("f"),
-        order.alias("first_order"),
-        F.col("teacher_id").alias("last_teacher_id"),
-        order.alias("last_order"),
-    )
-
-
-def _merge_rooms(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("room_id").agg(
-        F.min_by("f", "first_order").alias("f"),
-        F.min("first_order").alias("first_order"),
-        F.max_by("last_teacher_id", "last_order").alias("last_teacher_id"),
-        F.max("last_order").alias("last_order"),
-    )
-
-
-def _merge_rosters(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_id").agg(
-        F.max_by("value", "order").alias("value"), F.max("order").alias("order")
-    )
+    def result(self) -> DataFrame:
+        raise NotImplementedError
 
 
 class CourseworkJob(TopicJob):
     """Oplog -> homework, practice and hand-in counters, assignment and room registries."""
 
     topic = "oplog"
-    HOMEWORK_KEYS = ["day", "hour", "school_id", "subject"]
 
     def __init__(self, spark: SparkSession, root: str, lookups: Tables):
         super().__init__(spark, root, lookups)
-        self.homework = self.table("homework_hourly")
-        self.practice = self.table("practice_hourly")
-        self.works = self.table("work_registry")
-        self.rooms = self.table("room_registry")
-        self.rosters = self.table("room_rosters")
-        self.handin_facts = self.log("handin_facts")
-        self.roster_log = self.log("roster_patches")
-        self.handin_progress_table = self.table("handin_progress")
-        self.handin_contrib = self.table("handin_by_work")
+        keys = ["day", "hour", "school_id", "subject"]
+        works, practice = ["works", "works_num"], ["sessions", "questions", "time_spent"]
+        self.homework = self.table("homework_hourly", f"{HOUR_KEYS}, subject INT, works BIGINT, works_num BIGINT", added(keys, works))
+        self.practice = self.table(
+            "practice_hourly", f"{HOUR_KEYS}, subject INT, sessions BIGINT, questions BIGINT, time_spent BIGINT", added(keys, practice)
+        )
+        self.works = self.table("works", WORK_SCHEMA, registry.merge_inserts, key_bucket("work_id"))
+        self.rooms = self.table("rooms", ROOM_SCHEMA, registry.merge_inserts)
+        self.rosters = self.table("roster_patches", PATCH_SCHEMA)
+        self.handin_facts = self.table("handin_facts", PATCH_SCHEMA, bucket=key_bucket("doc_id"))
+        self.handins = self.table("handins", HANDIN_SCHEMA, latest(["work_id"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dim()
-        works_enriched = enrich.enrich_lookup(decode.works(batch), dim)
-        patches = decode.decode_patch(batch)
-
+        works = enrich.enrich_lookup(decode.works(batch), dim).persist()
+        patches = decode.decode_patch(batch).persist()
         # Registries first, so facts of this batch see this batch's inserts.
-        self.works.commit(batch_id, lambda cur: union_merge(cur, _work_partial(works_enriched), _merge_works))
-        self.rooms.commit(batch_id, lambda cur: union_merge(cur, _room_partial(decode.rooms(batch)), _merge_rooms))
-        roster_rows = registry.roster_patches(patches).select(
-            "doc_id", "value", F.struct(*[F.col(c) for c in _ORDER]).alias("order")
-        )
-        self.rosters.commit(batch_id, lambda cur: union_merge(cur, roster_rows, _merge_rosters))
-        self.roster_log.append(registry.roster_patches(patches), batch_id)
-
-        self.homework.commit(
-            batch_id,
-            lambda cur: add_counters(cur, metrics.homework_hourly(works_enriched), self.HOMEWORK_KEYS, ["works", "works_num"]),
+        self.works.append(registry.work_inserts(works), batch_id)
+        self.rooms.append(registry.room_inserts(decode.rooms(batch)), batch_id)
+        self.rosters.append(registry.roster_patches(patches), batch_id)
+        self.homework.append(metrics.homework_hourly(works), batch_id)
+        self.practice.append(metrics.practice_hourly(decode.games(batch), dim), batch_id)
+        facts = patches.filter("entity = 'handin'")
+        self.handin_facts.append(facts, batch_id)
+        touched = works.select("work_id").union(facts.select("doc_id")).distinct().persist()
+        self.handins.append(self._handins(touched).withColumn("batch", F.lit(batch_id)), batch_id)
+        for frame in (works, patches, touched):
+            frame.unpersist()
+
+    def _handins(self, touched: DataFrame) -> DataFrame:
+        """Progress and hourly hand-ins of the touched assignments, from all their updates so far."""
+        buckets = buckets_of(touched)
+        facts = of_keys(self.handin_facts.current(buckets), touched.withColumnRenamed("work_id", "doc_id"))
+        known = of_keys(registry.work_rows(self.works.current(buckets)), touched)
+        attached = registry.attach_work(facts, known).persist()
+        by_hour = attached.groupBy("work_id", *metrics.day_hour_columns("change_ts"), "school_id").agg(F.count("*").alias("handin_num"))
+        hours = by_hour.groupBy(F.col("work_id").alias("_work")).agg(
+            F.collect_list(F.struct("day", "hour", "school_id", "handin_num")).alias("hours")
         )
-        self.practice.commit(
-            batch_id,
-            lambda cur: add_counters(
-                cur, metrics.practice_hourly(decode.games(batch), dim), self.HOMEWORK_KEYS, ["sessions", "questions", "time_spent"]
-            ),
-        )
-
-        # Hand-ins depend on the assignment, which may arrive in a later
-        # batch: rebuild the progress and hourly contributions of the
-        # assignments this batch touched, from their landed hand-in facts.
-        handins = patches.filter(F.col("entity") == "handin")
-        self.handin_facts.append(handins, batch_id)
-        touched = (
-            works_enriched.select("work_id")
-            .unionByName(handins.select(F.col("doc_id").alias("work_id")))
-            .distinct()
-        )
-        facts = null_safe_join(
-            self.handin_facts.read().withColumnRenamed("doc_id", "work_id"),
-            touched.withColumn("_touched", F.lit(True)),
-            ["work_id"],
-            "inner",
-        ).drop("_touched").withColumnRenamed("work_id", "doc_id")
-        attached = registry.attach_work(facts, self.work_registry().join(touched, "work_id", "left_semi"))
         progress = metrics.handin_progress(attached)
-        contributions = (
-            attached.select("work_id", *metrics.day_hour_columns("change_ts"), "school_id")
-            .groupBy("work_id", "day", "hour", "school_id")
-            .agg(F.count(F.lit(1)).alias("handin_num"))
-        )
-        self.handin_progress_table.commit(batch_id, lambda cur: upsert_rows(cur, progress, ["work_id"]))
-        self.handin_contrib.commit(
-            batch_id, lambda cur: upsert_rows(cur, contributions, ["work_id"]) if cur is not None else contributions
-        )
+        return progress.join(hours, F.col("work_id").eqNullSafe(F.col("_work"))).drop("_work")
+
+    def handin_progress(self) -> DataFrame:
+        return self.handins.current().drop("hours", "batch")
 
     def handin_hourly(self) -> DataFrame:
-        return (
-            self.handin_contrib.current()
-            .groupBy("day", "hour", "school_id")
-            .agg(F.sum("handin_num").alias("handin_num"))
-        )
+        hours = self.handins.current().select(F.inline("hours"))
+        return hours.groupBy("day", "hour", "school_id").agg(F.sum("handin_num").alias("handin_num"))
 
-    # current views ------------------------------------------------------------
     def work_registry(self) -> DataFrame:
-        return work_registry_view(self.works.current())
+        return registry.work_rows(self.works.current())
 
     def room_registry(self) -> DataFrame:
-        stored = self.rooms.current()
-        rooms = stored.select(
-            "room_id",
-            F.col("f.id").alias("id"),
-            F.col("f.room_name").alias("room_name"),
-            F.col("f.teacher_id").alias("teacher_id"),
-            F.col("f.pre_count").alias("pre_count"),
-            F.col("f.subject").alias("subject"),
-            F.col("f.app").alias("app"),
-            F.col("f.change_ts").alias("create_time"),
-            "last_teacher_id",
-        )
-        subjects = enrich.fill_subject(
-            rooms.select("room_id", "teacher_id", "subject"), self.lookups.teacher_subjects()
-        ).select("room_id", F.col("subject").alias("filled"))
-        school = enrich.school_of(self.dim(), "last_teacher_id").select("last_teacher_id", "school_id")
-        return (
-            rooms.join(subjects, "room_id", "left")
-            .join(school, "last_teacher_id", "left")
-            .select(
-                "room_id", "id", "room_name", "teacher_id", "pre_count", F.col("filled").alias("subject"), "app",
-                "create_time", "school_id", F.lit(1).alias("status"), F.lit(0).cast("bigint").alias("online"),
-                F.lit(0).cast("bigint").alias("max_count"),
-            )
-        )
-
-    def roster_patches(self) -> DataFrame:
-        """Every non-zero roster patch as decode_patch rows (for as-of roster lookups)."""
-        return self.roster_log.read()
+        return registry.room_rows(self.rooms.current(), self.dim(), self.lookups.teacher_subjects())
 
     def room_rosters(self) -> DataFrame:
-        latest = self.rosters.current().select("doc_id", F.col("value").alias("patched"))
-        reg = self.room_registry()
-        return reg.join(latest, reg["id"] == latest["doc_id"], "left").select(
-            "room_id", "id", F.coalesce("patched", "pre_count").alias("pre_count")
-        )
+        return registry.apply_roster(self.room_registry(), self.rosters.current())
 
     def result(self) -> DataFrame:
         return self.homework.current()
 
 
-# --------------------------------------------------------------------------
-# Activity
-
-
-def _merge_pulses(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start", "school_id", "user_type").agg(
-        F.sum("num").alias("num"),
-        F.min_by(F.struct("first_app", "first_ts"), "first_order").alias("f"),
-        F.min("first_order").alias("first_order"),
-    ).select(
-        "window_start", "school_id", "user_type", "num",
-        F.col("f.first_app").alias("first_app"), F.col("f.first_ts").alias("first_ts"), "first_order",
-    )
-
-
-def _merge_interacting(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "day").agg(
-        F.min("uptime").alias("uptime"),
-        F.max("last_ts").alias("last_ts"),
-        F.any_value("school_id").alias("school_id"),
-        F.any_value("county").alias("county"),
-    )
-
-
 class ActivityJob(TopicJob):
     """Access log -> per-second pulses, hourly counts, action feed and interacting users."""
 
     topic = "access"
-    HOURLY_KEYS = ["day", "hour", "school_id", "user_type", "product"]
 
     def __init__(self, spark: SparkSession, root: str, lookups: Tables):
         super().__init__(spark, root, lookups)
-        self.pulses = self.table("activity_pulse")
-        self.hourly = self.table("activity_hourly")
-        self.feed = self.log("action_feed")
-        self.interacting = self.table("interacting_users")
+        keys = ["day", "hour", "school_id", "user_type", "product"]
+        self.pulses = self.table("activity_pulse", PULSE_SCHEMA, metrics.merge_pulses)
+        self.hourly = self.table(
+            "activity_hourly", f"{HOUR_KEYS}, user_type INT, product STRING, count BIGINT", added(keys, ["count"])
+        )
+        self.feed = self.table("action_feed", FEED_SCHEMA)
+        self.interacting = self.table("interacting_users", INTERACTION_SCHEMA, actions.merge_interactions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        requests = enrich.enrich_strict(decode.drop_anonymous(decode.decode_access_log(batch)), self.dim())
-        requests = requests.persist()
-        order = F.struct("event_ts", "kpart", "koffset")
-        pulses = (
-            requests.withColumn("window_start", seconds_floor(F.col("event_ts"), 1))
-            .groupBy("window_start", "school_id", "user_type")
-            .agg(
-                F.count(F.lit(1)).alias("num"),
-                F.min_by(F.struct(F.col("app").alias("first_app"), F.col("event_ts").alias("first_ts")), order).alias("f"),
-                F.min(order).alias("first_order"),
-            )
-            .select("window_start", "school_id", "user_type", "num", "f.first_app", "f.first_ts", "first_order")
-        )
-        self.pulses.commit(batch_id, lambda cur: union_merge(cur, pulses, _merge_pulses))
-        self.hourly.commit(
-            batch_id,
-            lambda cur: add_counters(cur, metrics.activity_hourly(requests, self.lookups.app_catalog()), self.HOURLY_KEYS, ["count"]),
-        )
-        feed = actions.action_feed(requests, self.lookups.action_rules())
+        requests = enrich.enrich_strict(decode.drop_anonymous(decode.decode_access_log(batch)), self.dim()).persist()
+        feed = actions.action_feed(requests, self.lookups.action_rules()).persist()
+        self.pulses.append(metrics.pulse_rows(requests), batch_id)
+        self.hourly.append(metrics.activity_hourly(requests, self.lookups.app_catalog()), batch_id)
         self.feed.append(feed, batch_id)
-        partial = feed.select(
-            "user_id",
-            local_day(F.col("event_ts"), LOCAL_ZONE).alias("day"),
-            F.col("event_ts").alias("uptime"),
-            F.col("event_ts").alias("last_ts"),
-            "school_id",
-            "county",
-        )
-        self.interacting.commit(batch_id, lambda cur: union_merge(cur, partial, _merge_interacting))
+        self.interacting.append(actions.interaction_rows(feed), batch_id)
+        feed.unpersist()
         requests.unpersist()
 
     def interacting_users(self) -> DataFrame:
-        return self.interacting.current().select(
-            "user_id", "day", "uptime", local_hour(F.col("last_ts")).alias("cur_hour"), "school_id", "county"
-        )
+        return actions.interacting_days(self.interacting.current())
 
     def activity_pulse(self) -> DataFrame:
-        return self.pulses.current().drop("first_order")
+        return self.pulses.current().select("window_start", "school_id", "user_type", "num", "first.*")
 
     def result(self) -> DataFrame:
         return self.hourly.current()
 
 
-# --------------------------------------------------------------------------
-# Messaging
-
-
 class MessagingJob(TopicJob):
     """Binlog -> hourly message counts per school and role, and the chat group registry."""
 
     topic = "binlog"
-    KEYS = ["day", "hour", "school_id", "type"]
 
     def __init__(self, spark: SparkSession, root: str, lookups: Tables):
         super().__init__(spark, root, lookups)
-        self.direct = self.table("direct_messages_hourly")
-        self.changes = self.log("group_changes")
-        self.group_messages = self.log("group_messages")
-        self.groups = self.table("group_registry")
-        self.fanout = self.table("group_fanout_by_group")
+        keys = ["day", "hour", "school_id", "type"]
+        self.direct = self.table("direct_messages_hourly", f"{HOUR_KEYS}, type INT, num BIGINT", added(keys, ["num"]))
+        self.group_facts = self.table("group_facts", ROUTED_SCHEMA, bucket=key_bucket("group_id"))
+        self.deliveries = self.table("group_deliveries", DELIVERY_SCHEMA, latest(["group_id"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dim()
         routed = decode.route_binlog(decode.decode_binlog(batch)).persist()
-        self.direct.commit(
-            batch_id, lambda cur: add_counters(cur, metrics.direct_messages_hourly(routed, dim), self.KEYS, ["num"])
-        )
-        changes = routed.filter(F.col("entity") == "group")
-        messages = routed.filter(F.col("entity") == "group_message")
-        self.changes.append(changes, batch_id)
-        self.group_messages.append(messages, batch_id)
-        snapshot = self.lookups.chat_groups()
-        self.groups.commit(batch_id, lambda cur: registry.group_registry(self.changes.read(), snapshot))
-
-        # A group change may arrive after the messages it applies to: rebuild
-        # the deliveries of the groups this batch touched from their logs.
-        touched = routed.filter(F.col("entity").isin("group", "group_message")).select("group_id").distinct()
-        mark = touched.withColumn("_touched", F.lit(True))
-        logged = self.changes.read().unionByName(self.group_messages.read())
-        of_touched = null_safe_join(logged, mark, ["group_id"], "inner").drop("_touched")
-        snap = snapshot.join(touched, "group_id", "left_semi")
-        attached = registry.attach_group(of_touched, snap)
-        senders = enrich.school_of(dim, "user_id").select("user_id", "school_id")
-        contributions = (
-            attached.filter(
-                (F.col("type0") == 1) & F.col("user_count").isNotNull() & F.col("created_at").isNotNull()
-            )
-            .join(senders, "user_id", "left")
-            .select("group_id", *metrics.day_hour_columns("created_at"), "school_id", (F.col("user_count") - 1).cast("bigint").alias("n"))
-            .groupBy("group_id", "day", "hour", "school_id")
-            .agg(F.sum("n").alias("num"))
-        )
-        self.fanout.commit(
-            batch_id,
-            lambda cur: contributions if cur is None else upsert_rows(
-                null_safe_join(cur, mark, ["group_id"], "left").filter(F.col("_touched").isNull()).drop("_touched"),
-                contributions,
-                ["group_id", "day", "hour", "school_id"],
-            ),
+        self.direct.append(metrics.direct_messages_hourly(routed, dim), batch_id)
+        facts = routed.filter("entity <> 'direct'")
+        self.group_facts.append(facts, batch_id)
+        touched = facts.select("group_id").distinct().persist()
+
+        # A group change may arrive after the messages it applies to.
+        logged = of_keys(self.group_facts.current(buckets_of(touched)), touched)
+        attached = registry.attach_group(logged, of_keys(self.lookups.chat_groups(), touched))
+        hours = metrics.group_deliveries(attached, dim).groupBy(F.col("group_id").alias("_group")).agg(
+            F.collect_list(F.struct("day", "hour", "school_id", "num")).alias("hours")
         )
+        # Groups that no longer have any counted message get an empty list.
+        versions = touched.join(hours, F.col("group_id").eqNullSafe(F.col("_group")), "left").drop("_group")
+        self.deliveries.append(versions.withColumn("batch", F.lit(batch_id)), batch_id)
+        touched.unpersist()
         routed.unpersist()
 
+    def group_registry(self) -> DataFrame:
+        return registry.group_registry(self.group_facts.current(), self.lookups.chat_groups())
+
     def fanout_hourly(self) -> DataFrame:
-        return (
-            self.fanout.current()
-            .groupBy("day", "hour", "school_id")
-            .agg(F.sum("num").alias("num"))
-            .select("day", "hour", "school_id", F.lit(4).alias("type"), "num")
-        )
+        return metrics.hourly_deliveries(self.deliveries.current().select(F.inline("hours")))
 
     def result(self) -> DataFrame:
-        fanout = self.fanout.current()
-        if fanout is None:
-            return self.direct.current()
         return metrics.messages_hourly(self.direct.current(), self.fanout_hourly())
 
 
-def upsert_rows(current: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of the given keys (null-safe), keep the others."""
-    if current is None:
-        return rows
-    kept = null_safe_join(current, rows.select(*keys).distinct().withColumn("_hit", F.lit(True)), keys, "left").filter(
-        F.col("_hit").isNull()
-    ).drop("_hit")
-    return kept.unionByName(rows)
-
-
-# --------------------------------------------------------------------------
-# Classroom
-
-
 class ClassroomJob(TopicJob):
     """Channel log -> per-room occupancy and class status, and one history row per class end.
 
-    The room state is order-dependent, so each batch lands its decoded events
-    and rebuilds the timeline of the rooms it touched from their landed
-    events (the chunked timeline keeps a busy room parallel).  History rows
-    are appended once the event-time watermark (latest event minus
-    ``delay_seconds``) has passed them, and never twice: rows appended by
-    earlier batches are excluded.  ``flush`` appends the rest when a bounded
-    replay has ended.
+    Rooms come from a coursework job, which may run beside this one or before
+    it.  The state of a room depends on the order of its events, so the rooms
+    that a batch touches are worked out anew: those with new events, and those
+    whose record changed since the batch before.  Class ends are kept per room
+    and local day, and only days from the first new event on are written again.
     """
 
     topic = "channel"
-    FLUSH_ID = 10**15
 
-    def __init__(self, spark, root, lookups, registry_fn, patches_fn, delay_seconds: int = 600):
+    def __init__(self, spark: SparkSession, root: str, lookups: Tables, coursework: CourseworkJob):
         super().__init__(spark, root, lookups)
-        self.registry_fn = registry_fn
-        self.patches_fn = patches_fn
-        self.delay_seconds = delay_seconds
-        self.events = self.log("room_events")
-        self.unregistered = self.log("unregistered_events")
-        self.state = self.table("room_state")
-        self.history = self.log("class_history")
-
-    def _rebuild(self, rooms: DataFrame | None, batch_id: int, watermark) -> None:
-        all_events = self.events.read()
-        if all_events is None:
-            return
-        chosen = all_events if rooms is None else all_events.join(rooms, "room_id", "left_semi")
-        attached = registry.attach_room(chosen, self.registry_fn(), self.patches_fn())
-        timeline = room_ops.room_timeline(attached).persist()
-        self.state.commit(batch_id, lambda cur: upsert_rows(cur, room_ops.room_final_state(timeline), ["room_id"]))
-        history = room_ops.class_history(timeline)
-        if watermark is not None:
-            history = history.filter(F.col("ts") <= F.lit(watermark))
-        earlier = self.history.read(before=batch_id)
-        if earlier is not None:
-            history = history.join(earlier.select("kpart", "koffset"), ["kpart", "koffset"], "left_anti")
-        self.history.append(history, batch_id)
-        timeline.unpersist()
+        self.coursework = coursework
+        self.events = self.table("room_events", EVENT_SCHEMA, bucket=key_bucket("room_id"))
+        self.state = self.table("room_state", STATE_SCHEMA, latest(["room_id"]))
+        self.ends = self.table("class_ends", END_SCHEMA, latest(["room_id", "day"]))
+        # How many coursework batches the rooms are worked out with.
+        self.marks = self.table("coursework_batches", "batches BIGINT", lambda rows: rows.agg(F.max("batches").alias("batches")))
+
+    def _changed_rooms(self, batches: int) -> DataFrame:
+        """Rooms whose inserts or rosters are new since the first ``batches`` batches of the coursework job."""
+        inserted = self.coursework.rooms.added_since(batches).select("room_id")
+        patched = self.coursework.rosters.added_since(batches).select("doc_id")
+        rooms = self.coursework.rooms.current().select("room_id", F.col("first.id").alias("id"))
+        return inserted.union(rooms.join(patched, F.col("id") == F.col("doc_id"), "left_semi").select("room_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = decode.decode_channel_log(batch).persist()
-        known = registry.attach_room(events, self.registry_fn(), self.patches_fn()).select("kpart", "koffset")
-        self.unregistered.append(events.join(known, ["kpart", "koffset"], "left_anti"), batch_id)
         self.events.append(events, batch_id)
-        latest = self.events.read().agg(F.max("event_ts")).first()[0]
-        watermark = None if latest is None else latest - _timedelta(self.delay_seconds)
-        self._rebuild(events.select("room_id").distinct(), batch_id, watermark)
+        self._update(events, batch_id)
         events.unpersist()
 
-    def flush(self) -> None:
-        self._rebuild(None, self.FLUSH_ID, None)
+    def catch_up(self) -> None:
+        """Work out the rooms whose record changed after the last batch."""
+        batches = self.coursework.rosters.size()
+        if self.events.size() and (self.marks.current().first()[0] or 0) < batches:
+            self._update(self.events.current([]), f"rooms-{batches}")
+
+    def _update(self, events: DataFrame, token: object) -> None:
+        version, before = self.state.size(), self.marks.current().first()[0] or 0
+        # Of a coursework batch, the rosters are written after the rooms.
+        known = self.coursework.rosters.size()
+        touched = events.groupBy("room_id").agg(F.min("event_ts").alias("since"))
+        changed = self._changed_rooms(before).select("room_id", F.lit(None).cast("timestamp").alias("since"))
+        # A changed record may matter from the first event on.
+        first = F.when(F.count("*") == F.count("since"), F.min("since")).alias("since")
+        touched = touched.union(changed).filter("room_id IS NOT NULL").groupBy("room_id").agg(first).persist()
+        rooms = touched.select("room_id")
+        chosen = of_keys(self.events.current(buckets_of(rooms)), rooms)
+        attached = registry.attach_room(chosen, self.coursework.room_registry(), self.coursework.rosters.current())
+        timeline = room_ops.room_timeline(attached).persist()
+        self.state.append(room_ops.room_final_state(timeline).withColumn("batch", F.lit(version)), token)
+
+        day = local_day(F.col("event_ts"), LOCAL_ZONE)
+        days = timeline.select("room_id", day.alias("day")).distinct().join(touched, "room_id")
+        days = days.filter(F.col("since").isNull() | (F.col("day") >= local_day(F.col("since"), LOCAL_ZONE))).select("room_id", "day")
+        history = room_ops.class_history(timeline)
+        ends = history.groupBy("room_id", "day").agg(F.collect_list(F.struct(*END_FIELDS)).alias("ends"))
+        # A day that no longer has a class end gets an empty list.
+        self.ends.append(days.join(ends, ["room_id", "day"], "left").withColumn("batch", F.lit(version)), token)
+        self.marks.append(self.spark.range(1).select(F.lit(known).alias("batches")), token)
+        timeline.unpersist()
+        touched.unpersist()
 
     def class_history(self) -> DataFrame:
-        return self.history.read()
+        return self.ends.current().select("room_id", "day", F.inline("ends")).select(
+            "kpart", "koffset", "room_id", "subject", "ts", "day", "hour", "count", "attendance", "instant", "school_id"
+        )
+
+    def unregistered_events(self) -> DataFrame:
+        """Events of rooms that no registry row knew at that moment, judged by all inserts so far."""
+        rooms = self.coursework.rooms.current()
+        inserts = rooms.select("room_id", "first.change_ts", "first_order.*")
+        return registry.without_room(self.events.current(), inserts)
 
     def result(self) -> DataFrame:
-        return self.state.current()
+        return self.state.current().drop("batch")
+
+
+class PresenceJob(TopicJob):
+    """Client connection log -> users online per school and role.
+
+    Steps are kept by hour, with one summary per school, role and hour: its
+    total and its lowest running sum.  However late a step arrives, only the
+    summary of its own hour is worked out anew, and the gauge follows from the
+    summaries.
+    """
+
+    topic = "presence"
 
+    def __init__(self, spark: SparkSession, root: str, lookups: Tables):
+        super().__init__(spark, root, lookups)
+        hour = F.floor(F.unix_seconds("arrival_ts") / presence.HOUR).cast("int")
+        self.steps = self.table("online_steps", STEP_SCHEMA, bucket=hour)
+        self.hours = self.table("online_hours", SUMMARY_SCHEMA, latest([*presence.GAUGE_KEYS, "_chunk"]))
 
-def _timedelta(seconds: int) -> datetime.timedelta:
-    return datetime.timedelta(seconds=seconds)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        steps = enrich.resolve_client(
+            decode.decode_presence_log(batch), self.lookups.device_bindings(), self.lookups.users(), self.lookups.schools()
+        ).persist()
+        self.steps.append(steps.select(*self.steps.schema.names), batch_id)
+        touched = steps.select(*presence.GAUGE_KEYS, self.steps.bucket.alias("_hour")).distinct().persist()
+        hours = [row[0] for row in touched.select("_hour").distinct().collect()]
+        stored = self.steps.current(hours).withColumn("_hour", self.steps.bucket)
+        summaries = presence.gauge_summaries(stored.join(touched, [*presence.GAUGE_KEYS, "_hour"], "left_semi"))
+        self.hours.append(summaries.withColumn("batch", F.lit(batch_id)), batch_id)
+        touched.unpersist()
+        steps.unpersist()
+
+    def result(self) -> DataFrame:
+        return presence.gauge_of_summaries(self.hours.current())

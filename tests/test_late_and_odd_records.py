@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from campuspulse.functions.times import parse_access_time
 from campuspulse.operators import decode, rejects
+from campuspulse.operators.presence import online_gauge
 from campuspulse.plans import streams
 from campuspulse.sources.tables import Tables
-from campuspulse.streaming import runner
+from campuspulse.streaming import pulses, runner
 
 NOW = datetime.datetime(2026, 3, 5, 12)
 
@@ -59,3 +60,42 @@ def test_log_time_needs_two_digits(spark):
 def test_values_are_parsed_once(spark):
     plan = decode.parse_access(raw(spark, "{}")).filter("is_object")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def access_line(user, second):
+    return f'{{"UserId":"{user}","request":"/a","appName":"x","time_local":"05/Mar/2026:12:00:{second:02d} +0800"}}'
+
+
+def test_requests_of_closed_windows_are_dropped(spark, tmp_path):
+    """Two micro-batches: the first closes all seconds before 12:00:30, so of the second one request is late."""
+    dim = spark.createDataFrame([(1, "u", 1, 7, "s", "p", "c", "d")], "user_id BIGINT, user_name STRING, user_type INT, school_id BIGINT, school_name STRING, province STRING, city STRING, county STRING")
+    folder = str(tmp_path / "access")
+    table = None
+    for part in ([access_line(1, 10), access_line(1, 30)], [access_line(1, 12), access_line(1, 31), access_line(1, 31)]):
+        raw(spark, *part).withColumn("koffset", F.col("koffset") + (100 if table else 0)).coalesce(1).write.mode("append").parquet(folder)
+        source = spark.readStream.schema("kpart INT, koffset BIGINT, kafka_ts TIMESTAMP, value STRING").parquet(folder)
+        table = pulses.pulse_table(source, str(tmp_path / "pulses"))
+        runner.run_to_end(pulses.start_pulses(source, dim, table, str(tmp_path / "checkpoint")))
+    assert {(r.window_start.second, r.num) for r in table.current().collect()} == {(10, 1), (30, 1), (31, 2)}
+
+
+def test_a_line_seven_hours_late_counts(spark, tmp_path):
+    """Made-up presence lines: an offline step arrives first but belongs hours before the online steps."""
+    line = " ".join(f"t{n}" for n in range(9)) + ' client x "%s,ip=1'
+    at = lambda hours: NOW + datetime.timedelta(hours=hours)
+    lookups = {
+        "device_bindings": ([("client", 5, "d", NOW)], "client_id STRING, user_id BIGINT, device_id STRING, bound_at TIMESTAMP"),
+        "users": ([(5, 7, "u", 1, "s")], "user_id BIGINT, school_id BIGINT, user_name STRING, user_type INT, school_name STRING"),
+        "schools": ([], "school_id BIGINT, school_name STRING, province STRING, city STRING, county STRING, deleted INT, status INT"),
+    }
+    for name, (rows, schema) in lookups.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    job = streams.JobSet(spark, str(tmp_path), root=str(tmp_path / "jobs")).presence
+    batches = [[(1, 7, "online"), (2, 7, "online"), (3, 8, "offline")], [(0, 0, "online"), (4, 0.5, "offline"), (5, 0.6, "offline")]]
+    results = []
+    for number, batch in enumerate(batches):
+        rows = [(0, offset, at(hours), line % state) for offset, hours, state in batch]
+        job.process(spark.createDataFrame(rows, "kpart INT, koffset BIGINT, kafka_ts TIMESTAMP, value STRING"), number)
+        results.append([(r.school_id, r.user_type, r.num, r.ts) for r in job.result().collect()])
+    assert results == [[(7, 1, 1, at(8))]] * 2
+    assert [tuple(r) for r in online_gauge(job.steps.current()).collect()] == results[1]

@@ -1,13 +1,14 @@
 """Jobs that stop and continue later, and events of rooms that nobody registered."""
 
 import datetime
+import json
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from campuspulse.operators import registry, rejects
-from campuspulse.plans import activity, streams
+from campuspulse.plans import activity, classroom, coursework, messaging, presence, streams
 from campuspulse.sources.tables import TOPIC_SCHEMA, Tables
 
 
@@ -32,6 +33,55 @@ def test_a_job_continues_where_it_stopped(spark, data_root, tmp_path):
     assert rows(job.result(), whole.columns) == rows(whole, whole.columns)
 
 
+def test_stopped_jobs_end_as_if_they_had_not_been(spark, data_root):
+    """All five jobs process half of their topic, stop between two micro-batches and continue in a second run."""
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = streams.stopped_and_resumed(spark, folder)
+    by_run = jobs.processed().groupBy("job").pivot("run", ["first", "second"]).count().collect()
+    assert len(by_run) == 5 and all(r.first and r.second for r in by_run)
+    topics = {name: Tables(spark, folder).topic(job.topic) for name, job in jobs.jobs().items()}
+    assert {r.job: r.first + r.second for r in by_run} == {n: t.select("kpart", "koffset").distinct().count() for n, t in topics.items()}
+    pairs = [
+        (jobs.coursework.result(), coursework.homework_hourly),
+        (jobs.coursework.handin_progress(), coursework.handin_progress),
+        (jobs.activity.result(), activity.activity_hourly),
+        (jobs.activity.activity_pulse(), activity.activity_pulse),
+        (jobs.activity.interacting_users(), activity.interacting_users),
+        (jobs.messaging.result(), messaging.messages_hourly),
+        (jobs.presence.result(), presence.online_gauge),
+        (jobs.classroom.class_history(), classroom.class_history),
+    ]
+    for table, query in pairs:
+        whole = query(spark, folder)
+        assert rows(table, whole.columns) == rows(whole, whole.columns), query.__name__
+
+
+def test_a_room_that_is_registered_late_counts(spark, tmp_path):
+    """Made-up messages: people join a room whose insert reaches the coursework job only after the classroom job's batch."""
+    now, start = datetime.datetime(2026, 3, 5, 12), 1772700000
+    joins = [f'{{"message":"t:a|1|p|room|{n}|c|1|{(start + n) * 1000}|0"}}' for n in range(12)]
+    insert = [{"Name": "_id", "Value": "d1"}, {"Name": "classroomId", "Value": "room"}, {"Name": "classroomName", "Value": "r"},
+              {"Name": "userId", "Value": 5}, {"Name": "subject", "Value": 1}, {"Name": "totalIds", "Value": list(range(20))}]
+    change = json.dumps({"ts": str((start - 60) << 32), "op": "i", "ns": "classroom_platform.ClassroomBase", "o": insert})
+    batch = lambda values: spark.createDataFrame([(0, n, now, value) for n, value in enumerate(values)], TOPIC_SCHEMA)
+    lookups = tmp_path / "lookups"
+    for name, schema in {
+        "users": "user_id BIGINT, school_id BIGINT, user_name STRING, user_type INT, school_name STRING",
+        "schools": "school_id BIGINT, school_name STRING, province STRING, city STRING, county STRING, deleted INT, status INT",
+        "teacher_subjects": "teacher_id BIGINT, subject_id INT",
+    }.items():
+        spark.createDataFrame([], schema).write.parquet(str(lookups / f"{name}.parquet"))
+    jobs = streams.JobSet(spark, str(lookups), root=str(tmp_path / "jobs"))
+    jobs.classroom.process(batch(joins), 0)
+    assert jobs.classroom.result().count() == 0 and jobs.classroom.unregistered_events().count() == 12
+    jobs.coursework.process(batch([change]), 0)
+    jobs.classroom.catch_up()
+    assert [(r.room_id, r.online, r.status) for r in jobs.classroom.result().collect()] == [("room", 12, 2)]
+    assert jobs.classroom.unregistered_events().count() == 0
+    jobs.classroom.catch_up()
+    assert jobs.classroom.state.size() == 2
+
+
 def test_events_of_unknown_rooms_are_set_aside(spark):
     """Made-up rows: room A is inserted at 10:00 and again at 12:00, room B never; one message is landed twice."""
     at = lambda hour, minute=0: datetime.datetime(2026, 3, 5, hour, minute)

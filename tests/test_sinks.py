@@ -1,19 +1,51 @@
-"""Idempotent merges: a batch id applied twice changes nothing."""
+"""Tables that grow batch by batch: merged reads, repeated batches and the size of what a batch writes."""
 
-import tempfile
+import os
+from collections import Counter
 
-from campuspulse.sinks.tables import VersionedTable, add_counters
+from campuspulse.sinks.tables import FAN, MergedTable, added, buckets_of, key_bucket, latest
 
 
-def test_counter_merge_ignores_repeated_batch(spark):
-    path = tempfile.mkdtemp(prefix="campuspulse-test-")
-    table = VersionedTable(spark, f"{path}/t")
+def test_counter_merge_ignores_repeated_batch(spark, tmp_path):
     schema = "day STRING, school_id BIGINT, n BIGINT"
+    table = MergedTable(spark, str(tmp_path / "t"), schema, added(["day", "school_id"], ["n"]))
+    assert table.current().count() == 0
     first = spark.createDataFrame([("d1", None, 2), ("d1", 1, 3)], schema)
     second = spark.createDataFrame([("d1", None, 5), ("d2", 1, 1)], schema)
-    merge = lambda delta: (lambda cur: add_counters(cur, delta, ["day", "school_id"], ["n"]))
-    assert table.commit(1, merge(first))
-    assert table.commit(2, merge(second))
-    assert not table.commit(1, merge(first))
+    assert table.append(first, 1)
+    assert table.append(second, 2)
+    assert not table.append(second, 2) and table.has(1) and table.has(2) and not table.has(3)
     got = {(r.day, r.school_id): r.n for r in table.current().collect()}
     assert got == {("d1", None): 7, ("d1", 1): 3, ("d2", 1): 1}
+
+
+def test_a_broken_attempt_is_not_read(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "n BIGINT")
+    spark.createDataFrame([(99, 0)], "n BIGINT, _bucket INT").write.parquet(f"{tmp_path}/0/0/7-broken")
+    os.remove(f"{tmp_path}/0/0/7-broken/_SUCCESS")
+    assert table.append(spark.createDataFrame([(1,)], "n BIGINT"), 7)
+    assert [r.n for r in table.current().collect()] == [1]
+
+
+def written_bytes(path):
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+
+
+def test_batches_write_in_proportion_to_themselves(spark, tmp_path):
+    """Twenty equal batches of new keys: each writes as much as the first, and one merge follows after ``FAN``."""
+    table = MergedTable(spark, str(tmp_path), "k BIGINT, n BIGINT, batch BIGINT", latest(["k"]), key_bucket("k"))
+    sizes = []
+    for batch in range(20):
+        rows = spark.range(batch * 90, batch * 90 + 100, 1, 1).selectExpr("id AS k", f"{batch} AS n", f"{batch} AS batch")
+        assert table.size() == batch
+        table.append(rows, batch)
+        sizes.append(written_bytes(f"{tmp_path}/0/{batch}"))
+    assert max(sizes) < 1.1 * min(sizes)
+    assert written_bytes(tmp_path) < 2.5 * sum(sizes)
+    assert [path.split("/")[-3] for path in table.segments()] == ["1"] + ["0"] * (20 - FAN)
+    expected = {key: min(key // 90, 19) for key in range(19 * 90 + 100)}
+    assert {r.k: r.n for r in table.current().collect()} == expected
+    wanted = spark.createDataFrame([(5,), (1700,)], "k BIGINT")
+    some = {r.k: r.n for r in table.current(buckets_of(wanted)).collect()}
+    assert {5, 1700} <= set(some) and len(some) < 100 and some.items() <= expected.items()
+    assert Counter(r.batch for r in table.added_since(18).collect()) == {18: 100, 19: 100}

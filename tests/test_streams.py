@@ -19,7 +19,7 @@ def test_coursework_job_equals_batch(spark, data_root):
     job = jobs.run_coursework()
     assert _same(job.result().select("day", "hour", "school_id", "subject", "works", "works_num"),
                  coursework.homework_hourly(spark, folder))
-    assert _same(job.handin_progress_table.current(), coursework.handin_progress(spark, folder))
+    assert _same(job.handin_progress(), coursework.handin_progress(spark, folder))
 
 
 def test_gauge_stream_over_many_batches_equals_batch(spark, data_root):
@@ -47,7 +47,7 @@ def test_coursework_handins_over_many_batches_equal_batch(spark, data_root):
     land_topics({"oplog": Tables(spark, folder).topic("oplog")}, landed)
     jobs = streams.JobSet(spark, folder, name="test-handins", landed=landed)
     job = jobs.run_coursework()
-    assert _same(job.handin_progress_table.current(), coursework.handin_progress(spark, folder))
+    assert _same(job.handin_progress(), coursework.handin_progress(spark, folder))
     assert _same(job.handin_hourly(), coursework.handin_hourly(spark, folder))
     assert _same(job.result(), coursework.homework_hourly(spark, folder))
 
@@ -62,4 +62,4 @@ def test_messaging_over_many_batches_equals_batch(spark, data_root):
     land_topics({"binlog": Tables(spark, folder).topic("binlog")}, landed)
     job = streams.JobSet(spark, folder, name="test-messages", landed=landed).run_messaging()
     assert _same(job.result(), messaging.messages_hourly(spark, folder))
-    assert _same(job.groups.current(), messaging.group_registry(spark, folder))
+    assert _same(job.group_registry(), messaging.group_registry(spark, folder))
