@@ -3,9 +3,10 @@
 Facts and versions are unioned and ordered by time; versions sort before
 facts at equal time.  A single window per key would put every fact of a hot
 key (the busy group or room) into one task, so the work is split in two
-levels:
+levels.  Buckets are days, and a busy day of a key is cut into parts of equal
+size (``scan.with_chunks``):
 
-1. Within each (key, time bucket) a running ``last(ignorenulls)`` finds the
+1. Within each (key, bucket) a running ``last(ignorenulls)`` finds the
    latest version seen so far in that bucket.
 2. Facts whose bucket has no earlier version take the last version of an
    earlier bucket.  That carry comes from a small table with one row per
@@ -17,14 +18,13 @@ No pairs of facts and versions are ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_SECONDS = 86_400
-
+from campuspulse.operators.scan import time_chunk, with_chunks
+from campuspulse.sinks.lineage import cut
 
-def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds))
+DAY_SECONDS = 86_400
 
 
 def asof_last(
@@ -36,6 +36,7 @@ def asof_last(
     version_order: list[str],
     payload: list[str],
     bucket_seconds: int = DAY_SECONDS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Facts plus ``payload`` columns of the latest version with the same key.
 
@@ -61,7 +62,8 @@ def asof_last(
         F.lit(None).cast(v.schema["_payload"].dataType).alias("_payload"),
         F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
     )
-    both = v.unionByName(f).withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    both = with_chunks(cut(v.unionByName(f)), ["_k"], "_t", time_chunk(F.col("_t"), bucket_seconds), chunk_rows)
+    both = both.withColumnRenamed("_chunk", "_b")
 
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", "_kind", "_vo").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -15,8 +15,8 @@ previous row's NOT CLOSE.  ``max_count`` follows ``y = min(y + join, P)``,
 whose solution since the last reset is ``J + min(y0, running_min(P - J))``
 with ``J`` the joins counted since then.
 
-Rows are split into (room, time chunk) slices so the busy room is spread over
-many tasks; each stage carries its state across chunks through a small table
+Rows are split into (room, chunk) slices, and a busy hour of a room into several,
+so the busy room is spread over many tasks; each stage carries its state across chunks through a small table
 with one row per (room, chunk).
 """
 
@@ -59,14 +59,14 @@ def _chunk(chunk_seconds: int | None) -> Column:
     return F.lit(0).cast("long") if chunk_seconds is None else time_chunk(F.col("event_ts"), chunk_seconds)
 
 
-def room_occupancy_rows(attached: DataFrame, chunk_seconds: int | None = HOUR) -> DataFrame:
+def room_occupancy_rows(attached: DataFrame, chunk_seconds: int | None = HOUR, chunk_rows: int | None = None) -> DataFrame:
     """Rows of attach_room with ``online`` after each event, plus chunk bookkeeping.
 
     Keeps ``_chunk``, ``_rowid``, ``_x_in`` (level entering the chunk) and
     ``_prev_p`` (roster of the last event of the previous chunk).
     """
     rows = attached.withColumn("_rowid", F.struct(*ROOM_ORDER))
-    scanned = scan_chunks(rows, ROOM_KEYS, ROOM_ORDER, "delta", _chunk(chunk_seconds))
+    scanned = scan_chunks(rows, ROOM_KEYS, ROOM_ORDER, "delta", _chunk(chunk_seconds), chunk_rows)
     summary = chunk_entry_levels(scanned, ROOM_KEYS, [F.max_by("pre_count", "_rowid").alias("_last_p")])
     by_chunk = Window.partitionBy(*ROOM_KEYS).orderBy("_chunk")
     summary = summary.withColumn("_prev_p", F.lag("_last_p").over(by_chunk)).select(
@@ -148,14 +148,13 @@ def _with_attendance(rows: DataFrame) -> DataFrame:
 
 
 def room_timeline(
-    attached: DataFrame, rules: ClassRules = DEFAULT_RULES, chunk_seconds: int | None = HOUR
+    attached: DataFrame, rules: ClassRules = DEFAULT_RULES, chunk_seconds: int | None = HOUR, chunk_rows: int | None = None
 ) -> DataFrame:
     """Rows of attach_room with online, status, started, ended, instant and max_count.
 
-    ``chunk_seconds=None`` runs one window per room (exact, not skew-safe);
-    it is kept as the reference the chunked form is tested against.
+    ``chunk_seconds=None`` cuts rooms by their number of events only.
     """
-    rows = room_occupancy_rows(cut(attached), chunk_seconds)
+    rows = room_occupancy_rows(cut(attached), chunk_seconds, chunk_rows)
     rows = cut(_with_status(rows, rules))
     rows = _with_attendance(rows)
     return rows.drop("_chunk", "_x_in", "_prev_p")
@@ -281,37 +280,58 @@ class HysteresisRules:
     width_seconds: int = 5
 
 
-def class_status_hysteresis(timeline: DataFrame, rules: HysteresisRules = HysteresisRules()) -> DataFrame:
+def class_status_hysteresis(timeline: DataFrame, rules: HysteresisRules = HysteresisRules(), chunk_seconds: int = 86_400) -> DataFrame:
     """Class detection on the last event of each (room, window).
 
-    A window where only the start (end) condition holds leaves the room in
-    class (idle) whatever it was; where both hold the status flips; where
-    neither holds it stays.  So the status is the last decisive window's
-    status, flipped once per "both" window since.  The per-room windows run
-    over one row per (room, window), bounded by the time span.
+    A window is a transition: for each status before it (1 idle, 2 in class) it
+    gives the one after it.  Transitions compose, so each chunk of a room is
+    scanned on its own from both statuses, and only one composed transition per
+    (room, chunk) is needed to know the status that enters the next chunk.
+
+    Within a chunk, a window where one condition holds sets the status whatever
+    it was; where both hold it flips, and where neither holds it stays.  So the
+    status is that of the last deciding window, flipped once per later window
+    where both hold, and before any deciding window that of the chunk's entry.
     """
     last = (
         timeline.withColumn("window_start", seconds_floor(F.col("event_ts"), rules.width_seconds))
         .groupBy("room_id", "window_start")
         .agg(F.max_by(F.struct("online", "pre_count"), F.struct(*ROOM_ORDER)).alias("l"))
         .select("room_id", "window_start", F.col("l.online").alias("online"), F.col("l.pre_count").alias("p"))
+        .withColumn("_chunk", time_chunk(F.col("window_start"), chunk_seconds))
     )
-    s = F.col("online") >= F.floor(F.col("p") * rules.start_ratio)
-    e = F.col("online") < F.col("p") * rules.end_ratio
-    last = last.withColumn("_s", s).withColumn("_e", e)
-    by_room = Window.partitionBy("room_id").orderBy("window_start")
-    running = by_room.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    decisive = F.col("_s") != F.col("_e")
-    last = last.withColumn("_d", F.sum(decisive.cast("int")).over(running))
-    in_group = Window.partitionBy("room_id", "_d").orderBy("window_start").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    starts = F.col("online") >= F.floor(F.col("p") * rules.start_ratio)
+    ends = F.col("online") < F.col("p") * rules.end_ratio
+    chunk = Window.partitionBy("room_id", "_chunk").orderBy("window_start")
+    running = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.sum((starts & ends).cast("int")).over(running)
+    # The last deciding window: what it sets, and how often the status had flipped by then.
+    decided = F.last(F.when(starts != ends, F.struct(F.when(starts, 2).otherwise(1).alias("status"), F.col("_flips").alias("flips"))), ignorenulls=True)
+    rows = last.withColumn("_flips", flips).withColumn("_decided", decided.over(running))
+
+    def after(entering: Column) -> Column:
+        base = F.coalesce(F.col("_decided.status"), entering)
+        flipped = (F.col("_flips") - F.coalesce(F.col("_decided.flips"), F.lit(0))) % 2 == 1
+        return F.when(flipped, 3 - base).otherwise(base)
+
+    composed = rows.groupBy("room_id", "_chunk").agg(
+        F.max_by(F.struct(after(F.lit(1)).alias("from_idle"), after(F.lit(2)).alias("from_class")), "window_start").alias("t")
+    )
+    # A chunk either sets the status or passes it on, flipped or not.
+    by_room = Window.partitionBy("room_id").orderBy("_chunk")
+    earlier = by_room.rowsBetween(Window.unboundedPreceding, -1)
+    sets = F.col("t.from_idle") == F.col("t.from_class")
+    swaps = F.sum((F.col("t.from_idle") > F.col("t.from_class")).cast("int"))
+    entry = composed.withColumn("_swaps", swaps.over(by_room.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    entry = (
+        entry.withColumn("_set", F.last(F.when(sets, F.struct(F.col("t.from_idle").alias("status"), F.col("_swaps").alias("swaps"))), ignorenulls=True).over(earlier))
+        .withColumn("_before", F.coalesce(F.lag("_swaps").over(by_room), F.lit(0)) - F.coalesce(F.col("_set.swaps"), F.lit(0)))
+        .withColumn("_base", F.coalesce(F.col("_set.status"), F.lit(1)))
+        .select("room_id", "_chunk", F.when(F.col("_before") % 2 == 1, 3 - F.col("_base")).otherwise(F.col("_base")).alias("_entering"))
     )
-    base = F.first(F.when(decisive, F.when(F.col("_s"), 2).otherwise(1)), ignorenulls=True).over(in_group)
-    flips = F.sum((F.col("_s") & F.col("_e")).cast("int")).over(in_group)
-    base = F.coalesce(base, F.lit(1))
-    status = F.when(flips % 2 == 0, base).otherwise(3 - base)
-    last = last.withColumn("status", status).withColumn("_prev", F.coalesce(F.lag("status").over(by_room), F.lit(1)))
-    return last.select(
+    rows = rows.join(entry, ["room_id", "_chunk"]).withColumn("status", after(F.col("_entering")))
+    rows = rows.withColumn("_prev", F.coalesce(F.lag("status").over(chunk), F.col("_entering")))
+    return rows.select(
         "room_id",
         "window_start",
         "online",

@@ -7,7 +7,8 @@ is not ``max(0, sum(delta))``.  With ``S`` the running sum of the deltas and
 of 0 it is ``S - min(-x, M)``.
 
 A single window per key would put every row of a hot key into one task.
-Rows are therefore cut into chunks (a time bucket per key).  Each chunk is
+Rows are therefore cut into chunks: time buckets per key, and where one bucket
+has very many rows, equal parts of it (``with_chunks``).  Each chunk is
 scanned on its own, and its effect on the level is summarised by
 ``A`` (its total delta) and ``m`` (``min(0, min S)``).  The level entering
 chunk ``c`` is ``x_c = P_c - min(0, min_{j<c}(m_j + P_j))`` with ``P`` the
@@ -26,15 +27,49 @@ def time_chunk(ts: Column, chunk_seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(chunk_seconds))
 
 
+# Rows that one chunk holds at most, up to QUANTILES times as many rows in a bucket.
+CHUNK_ROWS = 1_000_000
+QUANTILES = 256
+
+
+def _cuts_of_busy_buckets(df: DataFrame, keys: list[str], time: str, chunk_rows: int) -> DataFrame:
+    """Times that cut busy buckets into parts of about ``chunk_rows`` rows: ``keys, _bucket, _cuts``.
+
+    Buckets are counted first; quantiles are taken of the busy ones only, from
+    sketches that merge before the shuffle.
+    """
+    busy = df.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows")).filter(F.col("_rows") > chunk_rows)
+    quantiles = F.percentile_approx(F.unix_micros(time), [i / QUANTILES for i in range(1, QUANTILES)], 100 * QUANTILES)
+    parts = F.least(F.ceil(F.col("_rows") / chunk_rows), F.lit(QUANTILES))
+    share = lambda place: F.floor(place * parts / QUANTILES)
+    cuts = df.join(busy, [*keys, "_bucket"]).groupBy(*keys, "_bucket", "_rows").agg(quantiles.alias("_times"))
+    return cuts.select(*keys, "_bucket", F.filter("_times", lambda _, i: share(i + 1) > share(i)).alias("_cuts"))
+
+
+def with_chunks(df: DataFrame, keys: list[str], time: str, bucket: Column, chunk_rows: int | None = None) -> DataFrame:
+    """Rows plus ``_chunk``, which never decreases with ``time`` within a key: the bucket, and the part of a busy one.
+
+    ``df`` is read up to three times, so it should be a written table or a checkpoint.
+    """
+    rows = df.withColumn("_bucket", bucket.cast("long"))
+    cuts = _cuts_of_busy_buckets(rows, keys, time, chunk_rows or CHUNK_ROWS)
+    part = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= F.unix_micros(time))), F.lit(0))
+    # The size of a missing list is -1 or null, by the session's settings.
+    chunk = F.struct(F.col("_bucket").alias("bucket"), F.greatest(part, F.lit(0)).alias("part"))
+    return rows.join(cuts, [*keys, "_bucket"], "left").withColumn("_chunk", chunk).drop("_bucket", "_cuts")
+
+
 def _row_window(keys: list[str], order: list[str]) -> Window:
     return Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def scan_chunks(df: DataFrame, keys: list[str], order: list[str], delta: str, chunk: Column) -> DataFrame:
-    """Rows plus ``_chunk``, ``_s`` (running sum in chunk) and ``_m`` (running min of ``_s``)."""
+def scan_chunks(
+    df: DataFrame, keys: list[str], order: list[str], delta: str, chunk: Column, chunk_rows: int | None = None
+) -> DataFrame:
+    """Rows plus ``_chunk``, ``_s`` (running sum in chunk) and ``_m`` (running min of ``_s``); ``order`` starts with a time."""
     w = _row_window(keys, order)
     return (
-        df.withColumn("_chunk", chunk)
+        with_chunks(df, keys, order[0], chunk, chunk_rows)
         .withColumn("_s", F.sum(delta).over(w))
         .withColumn("_m", F.min("_s").over(w))
     )
@@ -63,6 +98,15 @@ def entry_levels(summary: DataFrame, keys: list[str]) -> DataFrame:
     return summary.withColumn("_x_out", F.col("_a") - F.least(-F.col("_x_in"), F.col("_mlow")))
 
 
+def bucket_summaries(summary: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """Chunk summaries merged to one per (key, bucket), with the bucket's number as ``_chunk``."""
+    earlier = Window.partitionBy(*keys, "_chunk.bucket").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    rows = summary.withColumn("_before", F.coalesce(F.sum("_a").over(earlier), F.lit(0)))
+    return rows.groupBy(*keys, F.col("_chunk.bucket").alias("_bucket")).agg(
+        F.sum("_a").alias("_a"), F.min(F.least(F.col("_mlow") + F.col("_before"), F.lit(0))).alias("_mlow"), *(extra_aggs or [])
+    ).withColumnRenamed("_bucket", "_chunk")
+
+
 def chunk_entry_levels(scanned: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
     """One row per (key, chunk) of scan_chunks, with the levels entering and leaving it."""
     return entry_levels(chunk_summaries(scanned, keys, extra_aggs), keys)
@@ -75,13 +119,14 @@ def floored_running_sum(
     delta: str,
     chunk: Column,
     out: str = "level",
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Every row with ``out``: the floored running sum of ``delta`` per key after that row.
 
     ``keys`` must not be null.  ``order`` must be a total order within a key,
     and ``chunk`` must not decrease along it.
     """
-    scanned = scan_chunks(df.withColumn("_rowid", F.struct(*order)), keys, order, delta, chunk)
+    scanned = scan_chunks(df.withColumn("_rowid", F.struct(*order)), keys, order, delta, chunk, chunk_rows)
     entry = chunk_entry_levels(scanned, keys).select(*keys, "_chunk", "_x_in")
     return (
         scanned.join(entry, [*keys, "_chunk"], "inner")

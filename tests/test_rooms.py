@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+import pytest
+
 from campuspulse.operators.rooms import class_sessions, class_status_hysteresis, room_timeline
 
 T0 = dt.datetime(2026, 3, 3, 1, 0, 0)
@@ -55,10 +57,10 @@ def test_timeline_matches_model_for_any_chunk_width(spark):
     events = _random_events(7)
     expected = _model(events)
     df = _frame(spark, events)
-    for width in (None, 120, 3600):
+    for width, size in ((None, None), (120, None), (3600, 25)):
         got = {
             r.koffset: (r.online, r.status, r.started, r.ended, r.max_count)
-            for r in room_timeline(df, chunk_seconds=width).collect()
+            for r in room_timeline(df, chunk_seconds=width, chunk_rows=size).collect()
         }
         assert got == expected, width
 
@@ -95,11 +97,12 @@ def test_sessions_pair_starts_with_ends(spark):
     assert s.duration_s == 5 and s.attendance == 12 and s.roster == 40 and not s.instant
 
 
-def test_hysteresis_matches_model(spark):
+@pytest.mark.parametrize("chunk_seconds", [5, 600, 86_400])
+def test_hysteresis_matches_model(spark, chunk_seconds):
     events = _random_events(11, n=600)
     df = _frame(spark, events)
     timeline = room_timeline(df)
-    got = {(r.room_id, r.window_start): (r.status, r.started, r.ended) for r in class_status_hysteresis(timeline).collect()}
+    got = {(r.room_id, r.window_start): (r.status, r.started, r.ended) for r in class_status_hysteresis(timeline, chunk_seconds=chunk_seconds).collect()}
     last = {}
     online_after = {ko: v[0] for ko, v in _model(events).items()}
     for room, ts, ko, delta, p in sorted(events, key=lambda e: (e[0], e[1], e[2])):

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from campuspulse.operators.presence import online_gauge, online_gauge_by_window, peak_online_daily
+from campuspulse.operators import scan
 from campuspulse.operators.scan import floored_running_sum, running_total, time_chunk
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -31,8 +32,8 @@ def test_floored_running_sum_matches_model(spark):
     rows = _rows(1)
     df = spark.createDataFrame(rows, "k INT, ts TIMESTAMP, kpart INT, koffset BIGINT, delta INT")
     expected = _model(rows)
-    for width in (60, 600, 3600, 10**9):
-        got = floored_running_sum(df, ["k"], ["ts", "kpart", "koffset"], "delta", time_chunk(F.col("ts"), width))
+    for width, size in ((60, None), (600, 5), (3600, None), (10**9, None), (10**9, 20)):
+        got = floored_running_sum(df, ["k"], ["ts", "kpart", "koffset"], "delta", time_chunk(F.col("ts"), width), chunk_rows=size)
         result = {(r.kpart, r.koffset): r.level for r in got.collect()}
         assert result == expected, width
 
@@ -76,3 +77,19 @@ def test_gauge_floors_every_step(spark):
     # offline, online, online: a plain sum would end at 1
     rows = [(1, T0, 0, 0, -1), (1, T0 + dt.timedelta(seconds=1), 0, 1, 1), (1, T0 + dt.timedelta(seconds=2), 0, 2, 1)]
     assert online_gauge(_presence(spark, rows)).collect()[0].num == 2
+
+
+def test_a_busy_bucket_is_cut_into_equal_parts(spark):
+    """One key holds 90 percent of the rows, all within an hour."""
+    rows = [("busy" if i % 10 else f"k{i}", T0 + dt.timedelta(milliseconds=(i * 7919) % 3_000_000)) for i in range(10_000)]
+    df = spark.createDataFrame(rows, "k STRING, ts TIMESTAMP")
+    sizes = scan.with_chunks(df, ["k"], "ts", time_chunk(F.col("ts"), 3600), 1000).groupBy("k", "_chunk").count().collect()
+    busy = [r["count"] for r in sizes if r.k == "busy"]
+    assert sum(busy) == 9000 and len(busy) == 9 and max(busy) < 1200
+    assert all(r["count"] == 1 for r in sizes if r.k != "busy")
+
+
+def test_summaries_of_parts_merge(spark, monkeypatch):
+    monkeypatch.setattr(scan, "CHUNK_ROWS", 9)
+    df = _presence(spark, _rows(6, n=300))
+    assert sorted(online_gauge(df).collect()) == sorted(online_gauge_by_window(df).collect())
