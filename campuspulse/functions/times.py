@@ -30,6 +30,12 @@ def local_hour(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.floor(F.pmod(_local_micros(ts, zone), F.lit(_MICROS_PER_DAY)) / _MICROS_PER_HOUR).cast("int")
 
 
+def next_midnight(ts: Column, zone: str = LOCAL_ZONE) -> Column:
+    """The instant at which the local day after that of ``ts`` begins."""
+    wall = (F.floor(_local_micros(ts, zone) / _MICROS_PER_DAY) + 1) * _MICROS_PER_DAY
+    return F.to_utc_timestamp(F.timestamp_micros(wall), zone)
+
+
 def local_day_key(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     """Local date as the integer yyyyMMdd."""
     day = local_day(ts, zone)

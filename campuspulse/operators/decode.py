@@ -33,10 +33,17 @@ def _parsed(raw: DataFrame, schema: str) -> DataFrame:
     return raw.select("kpart", "koffset", "kafka_ts", "value", F.explode(F.array(parsed)).alias("j"))
 
 
+# Put behind a text to tell whether the text ended where an object ends.
+_END = "nothing follows the object"
+
+
 def valid_object(value: Column) -> Column:
-    """Whether a text is one JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.coalesce(F.ltrim(value).startswith("{") & alone, F.lit(False))
+    """Whether a text is one JSON object and nothing else.
+
+    As the first element of an array, it must leave the second place to what was put behind it.
+    """
+    second = F.get_json_object(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')), "$[1]")
+    return F.coalesce(F.ltrim(value).startswith("{") & (second == _END), F.lit(False))
 
 
 def _is_object() -> Column:
@@ -148,6 +155,14 @@ def require_fields(raw: DataFrame, routes: OplogRoutes = DEFAULT_ROUTES) -> Data
     return distinct_records(timed_records(raw, routes).select("kpart", "koffset", "entity", "update_ts"))
 
 
+def coursework_users(raw: DataFrame, routes: OplogRoutes = DEFAULT_ROUTES) -> DataFrame:
+    """Timed records with the user who made them: ``kpart, koffset, user_id, update_ts``."""
+    name = F.col("entity")
+    text = F.when(name == "work", pair_value(F.col("o"), "teacherId")).when(name == "submission", pair_value(F.col("o"), "userId"))
+    text = text.otherwise(pair_value(F.col("o"), "studentId"))
+    return distinct_records(timed_records(raw, routes).select("kpart", "koffset", parse_long(text).alias("user_id"), "update_ts"))
+
+
 def decode_patch(raw: DataFrame, routes: OplogRoutes = DEFAULT_ROUTES) -> DataFrame:
     """Hand-in counts and rosters set by update records.
 
@@ -396,6 +411,26 @@ def drop_anonymous(requests: DataFrame) -> DataFrame:
     )
 
 
+def decode_response_times(raw: DataFrame) -> DataFrame:
+    """Requests with their outcome: ``request, event_ts, status, time_s``; anonymous users included.
+
+    ``time_s`` is null where the log has no decimal number.
+    """
+    seconds = F.regexp_extract("j.request_time", r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$", 1)
+    return distinct_records(
+        _parsed(raw, f"request STRING, time_local STRING, status STRING, request_time STRING, {_CORRUPT} STRING")
+        .filter(_is_object())
+        .select(
+            "kpart",
+            "koffset",
+            F.col("j.request").alias("request"),
+            parse_access_time(F.col("j.time_local")).alias("event_ts"),
+            parse_long(F.col("j.status")).alias("status"),
+            F.when(seconds != "", seconds.cast("double")).alias("time_s"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Channel log (room join / leave)
 

@@ -54,6 +54,28 @@ def handin_progress(attached: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def homework_completion(registry: DataFrame, attached: DataFrame) -> DataFrame:
+    """Per assignment of the registry, what was handed in by its deadline and in the end, against what was expected.
+
+    Hand-in counts are running totals, so the last update counts, not their sum.
+    """
+    order = F.struct("oplog_ts", "kpart", "koffset")
+    due = registry.select("work_id", F.col("upto_time").alias("due_at"))
+    on_time = F.col("change_ts") <= F.col("due_at")
+    updates = (
+        attached.filter("matched").select("work_id", "hand_in", "change_ts", order.alias("order")).join(due, "work_id")
+        .groupBy("work_id")
+        .agg(F.max_by("hand_in", "order").alias("latest"), F.max_by(F.when(on_time, F.col("hand_in")), F.when(on_time, F.col("order"))).alias("by_due"))
+    )
+    by_due = F.when(F.col("due_at").isNotNull(), F.coalesce("by_due", F.lit(0)))
+    return (
+        registry.select("work_id", "school_id", F.col("handinnum").alias("expected"), F.col("upto_time").alias("due_at"))
+        .join(updates, "work_id", "left")
+        .select("work_id", "school_id", "expected", "due_at", by_due.cast("bigint").alias("by_due"), F.coalesce("latest", F.lit(0)).cast("bigint").alias("latest"))
+        .withColumn("due_rate", F.when(F.col("expected") != 0, F.col("by_due") / F.col("expected")))
+    )
+
+
 def handin_hourly(attached: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return (
         attached.select(*day_hour_columns("change_ts", zone), "school_id")

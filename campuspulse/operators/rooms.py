@@ -65,7 +65,7 @@ def room_occupancy_rows(attached: DataFrame, chunk_seconds: int | None = HOUR, c
     Keeps ``_chunk``, ``_rowid``, ``_x_in`` (level entering the chunk) and
     ``_prev_p`` (roster of the last event of the previous chunk).
     """
-    rows = attached.withColumn("_rowid", F.struct(*ROOM_ORDER))
+    rows = cut(attached).withColumn("_rowid", F.struct(*ROOM_ORDER))
     scanned = scan_chunks(rows, ROOM_KEYS, ROOM_ORDER, "delta", _chunk(chunk_seconds), chunk_rows)
     summary = chunk_entry_levels(scanned, ROOM_KEYS, [F.max_by("pre_count", "_rowid").alias("_last_p")])
     by_chunk = Window.partitionBy(*ROOM_KEYS).orderBy("_chunk")
@@ -154,7 +154,7 @@ def room_timeline(
 
     ``chunk_seconds=None`` cuts rooms by their number of events only.
     """
-    rows = room_occupancy_rows(cut(attached), chunk_seconds, chunk_rows)
+    rows = room_occupancy_rows(attached, chunk_seconds, chunk_rows)
     rows = cut(_with_status(rows, rules))
     rows = _with_attendance(rows)
     return rows.drop("_chunk", "_x_in", "_prev_p")

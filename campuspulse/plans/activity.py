@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuspulse.operators import actions, columns, decode, metrics
+from campuspulse.operators import actions, columns, decode, endpoints, metrics
 from campuspulse.plans.inputs import Inputs
 
 
@@ -80,3 +80,8 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_active_users_approx(Inputs(spark, data_dir).enriched_requests)
+
+
+def endpoint_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, server errors and response times per path and local hour."""
+    return endpoints.endpoint_health_hourly(decode.decode_response_times(Inputs(spark, data_dir).raw("access")))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuspulse.operators import columns, registry, rejects, rooms
+from campuspulse.operators import attendance, columns, registry, rejects, rooms
 from campuspulse.plans.inputs import Inputs
+from campuspulse.sinks.lineage import cut
 
 
 def decode_channel_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,10 @@ def class_status_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return rooms.room_state_update(inputs.room_rosters, rooms.room_final_state(inputs.room_timeline()))
+
+
+def student_class_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance list of every class: who was there, since when and for how long."""
+    attached = cut(Inputs(spark, data_dir).attached_room)
+    sessions = rooms.class_sessions(rooms.room_timeline(attached))
+    return attendance.class_attendance(sessions, attendance.room_stays(attached))

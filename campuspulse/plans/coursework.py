@@ -107,3 +107,9 @@ def fill_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).room_rosters
+
+
+def homework_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fully each assignment was handed in by its deadline and in the end."""
+    inputs = Inputs(spark, data_dir)
+    return metrics.homework_completion(inputs.work_registry, inputs.attached_work)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuspulse.operators import actions, metrics, reports, rooms
+from campuspulse.operators import actions, decode, metrics, record_index, reports, rooms, sessions
 from campuspulse.operators.rejects import reject_quarantine as _rejects
 from campuspulse.plans.inputs import Inputs
 
@@ -50,3 +50,16 @@ def school_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         feed=actions.action_feed(i.enriched_requests, i.tables.action_rules()),
         history=rooms.class_history(i.room_timeline()),
     )
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how long people use the platform, over requests, rooms, messages and coursework."""
+    i = Inputs(spark, data_dir)
+    events = sessions.user_events(decode.drop_anonymous(i.access), i.channel, i.routed_binlog, decode.coursework_users(i.raw("oplog")))
+    return sessions.user_sessions(events)
+
+
+def user_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record that names a user."""
+    i = Inputs(spark, data_dir)
+    return record_index.user_record_index(i.raw_topics(), i.tables.device_bindings())

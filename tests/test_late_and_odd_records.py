@@ -38,6 +38,11 @@ def test_text_after_an_object_is_a_reject(spark):
     assert [r.koffset for r in rejects.access_rejects(access).collect()] == [0]
 
 
+def test_text_that_closes_the_array_early_is_a_reject(spark):
+    values = ['{"a":1}] trailing', '{"a":1},{"b":2}', '{"a":1},0] x', '{"a":1}} {', '{"a":[1,{"b":"]"}]} ']
+    assert [r.koffset for r in rejects.oplog_rejects(raw(spark, *values)).orderBy("koffset").collect()] == [0, 1, 2, 3]
+
+
 def test_blanks_at_the_ends_are_no_tokens(spark):
     line = " ".join(f"t{n}" for n in range(9)) + ' client x "online,ip=1'
     rows = decode.decode_presence_log(raw(spark, f"  {line} ", line.rsplit(" ", 1)[0] + " ")).collect()
