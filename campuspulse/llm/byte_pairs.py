@@ -2,9 +2,9 @@
 
 Texts are split into words by the vocabulary's pattern.  A fold over a word's
 bytes joins, step by step, the neighbours whose union has the lowest rank; the
-ranks are a literal in the query.  The most frequent ones are encoded once and
-looked up; all others are encoded by the same fold where they stand.  So no
-text is shuffled and the table that every task holds has a fixed size.
+ranks are a literal in the query.  The most frequent words are encoded once and
+looked up; all others are encoded by the same fold, once per slice of documents.
+So no text is shuffled and the table that every task holds has a fixed size.
 
 Bytes are handled as characters of the same number, which keeps arrays of
 strings of bytes cheap to join and compare.
@@ -32,10 +32,14 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How texts are split into words before any merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words never reach across a blank that a visible character follows.  The stretches
-# between such blanks, mostly a word and its punctuation, are looked up as a whole.
+# between such blanks, mostly a word and its punctuation, are split into words once.
 STRETCH_BORDER = re.compile(r" (?=\S)")
-# Stretches that are encoded once and kept by every task, the most frequent ones.
-FREQUENT_STRETCHES = 250_000
+# Words that are encoded once and kept by every task, the most frequent ones.
+FREQUENT_WORDS = 400_000
+# Different stretches that a task remembers before it starts anew.
+KNOWN_STRETCHES = 300_000
+# Characters of text whose rare words are encoded together; a longer text stands alone.
+SLICE_CHARS = 1 << 22
 RANK_SLOTS = 8192
 
 
@@ -123,86 +127,109 @@ def _as_bytes(word: str) -> str:
     return word if word.isascii() else word.encode().decode("latin-1")
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each stretch of text after a blank occurs, and its words."""
-    counts: Counter = Counter()
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, with its bytes as characters."""
+    find, counts = regex.compile(WORD_PATTERN).findall, Counter()
+
+    def counted() -> pa.RecordBatch:
+        words: Counter = Counter()
+        for stretch, n in counts.items():
+            for word in find(" " + stretch):
+                words[word] += n
+        columns = [pa.array(list(words), pa.string()), pa.array([_as_bytes(w) for w in words], pa.string()), pa.array(list(words.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "bytes", "n"])
+
     for batch in batches:
         for text in batch.column(0):
-            counts.update(stretches(text.as_py() or "")[1:])
-        if len(counts) > FREQUENT_STRETCHES:
-            yield _count_batch(counts)
-            counts = Counter()
-    yield _count_batch(counts)
+            counts.update(stretches(text.as_py() or ""))
+        if len(counts) > KNOWN_STRETCHES:
+            yield counted()
+            counts.clear()
+    yield counted()
 
 
-def _count_batch(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["stretch", "n"])
+def frequent_words(docs: DataFrame, pairs: BytePairs, text_col: str = "text", most: int = FREQUENT_WORDS) -> DataFrame:
+    """``word, ids`` of the most frequent words, at most ``most``."""
+    counts = docs.select(text_col).mapInArrow(_word_counts, "word string, bytes string, n long")
+    top = counts.groupBy("word", "bytes").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    spread = top.select("word", "bytes").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
+    return written(spread.select("word", F.get(pairs.encode(F.array("bytes")), F.lit(0)).alias("ids")), "frequent-words")
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = regex.compile(WORD_PATTERN).findall
-    for batch in batches:
-        found = [[_as_bytes(word) for word in words(" " + stretch)] for stretch in batch.column(0).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["stretch", "words"])
-
-
-def frequent_stretches(docs: DataFrame, pairs: BytePairs, text_col: str = "text", most: int = FREQUENT_STRETCHES) -> DataFrame:
-    """``stretch, ids`` of the most frequent stretches, at most ``most``; a blank goes before each."""
-    counts = docs.select(text_col).mapInArrow(_token_counts, "stretch string, n long")
-    top = counts.groupBy("stretch").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "stretch").limit(most)
-    spread = top.select("stretch").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
-    words = spread.mapInArrow(_split, "stretch string, words array<string>")
-    ids = F.flatten(pairs.encode(F.col("words")))
-    return written(words.select("stretch", ids.alias("ids")), "frequent-stretches")
+def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``SLICE_CHARS`` characters."""
+    start = size = 0
+    for row, text in enumerate(texts):
+        if size and size + len(text) > SLICE_CHARS:
+            yield start, row
+            start, size = row, 0
+        size += len(text)
+    if start < len(texts):
+        yield start, len(texts)
 
 
 def encoded(
-    docs: DataFrame, pairs: BytePairs, id_col: str = "doc_id", text_col: str = "text", most: int = FREQUENT_STRETCHES
+    docs: DataFrame, pairs: BytePairs, id_col: str = "doc_id", text_col: str = "text", most: int = FREQUENT_WORDS
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row of ``docs``; null and empty texts have none.
 
     ``most`` bounds what tasks look up; it changes no result.
     """
-    frequent = frequent_stretches(docs, pairs, text_col, most).toArrow()
+    frequent = frequent_words(docs, pairs, text_col, most).toArrow()
     ids = frequent.column("ids").combine_chunks()
     known = docs.sparkSession.sparkContext.broadcast(
-        (frequent.column("stretch").to_pylist(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy())
+        (frequent.column("word").to_pylist(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy())
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of known stretches; ``-1 - n`` stands for the ``n``-th of the document's other words."""
-        words = regex.compile(WORD_PATTERN).findall
+        """One row per slice: its documents with the ids of known words, where ``-1 - n`` is the ``n``-th of its other words."""
+        find = regex.compile(WORD_PATTERN).findall
         names, flat, sizes = known.value
         ends = np.cumsum(sizes)
         table = {s: flat[end - size : end].tobytes() for s, end, size in zip(names, ends.tolist(), sizes.tolist())}
+        seen: dict[str, bytes] = {}
         for batch in batches:
-            tokens, others = [], []
-            for text in batch.column(1):
-                first, *rest = stretches(text.as_py() or "")
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            for start, end in _slices(texts):
                 new: dict[str, bytes] = {}
 
                 def other(word: str) -> bytes:
                     return new.setdefault(word, (-1 - len(new)).to_bytes(4, "little", signed=True))
 
-                def unknown(stretch: str) -> bytes:
-                    return b"".join([(w[0] == " " and table.get(w[1:])) or other(w) for w in words(stretch)])
-
-                tokens.append(unknown(first) + b"".join([table.get(s) or unknown(" " + s) for s in rest]))
-                others.append([_as_bytes(word) for word in new])
-            offsets = np.cumsum([0, *[len(t) // 4 for t in tokens]]).astype(np.int32)
-            flat_ids = pa.array(np.frombuffer(b"".join(tokens), np.int32))
-            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), flat_ids), pa.array(others, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "tokens", "others"])
+                def split(stretch: str) -> bytes:
+                    """Ids of a stretch, which is remembered if all of its words are known."""
+                    words = find(stretch)
+                    found = [table.get(word) for word in words]
+                    if None not in found:
+                        if len(seen) > KNOWN_STRETCHES:
+                            seen.clear()
+                        return seen.setdefault(stretch[1:], b"".join(found)) if stretch[:1] == " " else b"".join(found)
+                    return b"".join([ids or other(word) for word, ids in zip(words, found)])
+
+                tokens = []
+                for text in texts[start:end]:
+                    first, *rest = stretches(text)
+                    tokens.append(split(first) + b"".join([seen.get(s) or split(" " + s) for s in rest]))
+                offsets = np.cumsum([0, *[len(t) // 4 for t in tokens]]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(tokens), np.int32)))
+                rows = pa.StructArray.from_arrays([batch.column(0).slice(start, end - start), lists], names=["doc_id", "tokens"])
+                columns = [
+                    pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), rows),
+                    pa.array([[_as_bytes(word) for word in new]], pa.list_(pa.string())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["docs", "others"])
 
     def filled(other_ids: Column) -> Column:
-        return F.flatten(F.transform("tokens", lambda i: F.when(i < 0, F.get(other_ids, -1 - i)).otherwise(F.array(i))))
+        def ids(doc: Column) -> Column:
+            return F.flatten(F.transform(doc["tokens"], lambda i: F.when(i < 0, F.get(other_ids, -1 - i)).otherwise(F.array(i))))
+
+        return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids(doc).alias("ids")))
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        look_up, "doc_id long, tokens array<int>, others array<string>"
+        look_up, "docs array<struct<doc_id: bigint, tokens: array<int>>>, others array<string>"
     )
-    # The lambda binds the other words' ids, so that they are worked out once per document and not once per token.
-    complete = F.get(F.transform(F.array(pairs.encode(F.col("others"))), filled), F.lit(0))
-    return rows.select("doc_id", F.when(F.size("others") == 0, F.col("tokens")).otherwise(complete).alias("ids"))
+    # The lambda binds the other words' ids, so that they are worked out once per slice and not once per token.
+    return rows.select(F.inline(F.get(F.transform(F.array(pairs.encode(F.col("others"))), filled), F.lit(0))))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
