@@ -16,13 +16,13 @@ import base64
 import json
 import os
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +40,12 @@ FREQUENT_WORDS = 400_000
 KNOWN_STRETCHES = 300_000
 # Characters of text whose rare words are encoded together; a longer text stands alone.
 SLICE_CHARS = 1 << 22
+# A power of two.
 RANK_SLOTS = 8192
+# Stands before and after a word, and for no byte.
+FRAME = "\u0100"
+# Above all ranks.
+NO_RANK = 1 << 62
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -51,13 +56,18 @@ def read_ranks(path: str) -> dict[str, int]:
 
 
 class BytePairs:
-    """Encoding and decoding columns for one vocabulary."""
+    """Encoding and decoding columns for one vocabulary.
+
+    Ranks are kept in the upper half of 64-bit numbers, so that a pair's rank and
+    the place where it begins fit into one number that sorts by rank, then place.
+    """
 
     def __init__(self, ranks: dict[str, int]):
         slots: list[dict[str, int]] = [{} for _ in range(RANK_SLOTS)]
         for token, rank in ranks.items():
-            slots[zlib.crc32(token.encode()) % RANK_SLOTS][token] = rank
-        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+            # the seed that the SQL function of the same name uses
+            slots[xxhash.xxh64_intdigest(token.encode(), seed=42) % RANK_SLOTS][token] = rank << 32
+        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,bigint>>")
         tokens = [""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -69,47 +79,60 @@ class BytePairs:
         The lambda binds the ranks, so that the large literal stands in the
         plan, and in every task, once and not at each place that needs a rank.
         """
+        framed = F.transform(words, lambda word: F.concat(F.lit(FRAME), word, F.lit(FRAME)))
 
         def with_ranks(slots: Column) -> Column:
-            return F.transform(words, lambda word: self._merged(word, slots))
+            return F.transform(framed, lambda word: self._merged(word, slots))
 
         return F.get(F.transform(F.array(self._slots), with_ranks), F.lit(0))
 
     @staticmethod
     def _merged(word: Column, slots: Column) -> Column:
-        """Ids of one word by the ranks in ``slots``."""
+        """Ids of one framed word by the ranks in ``slots``.
+
+        The fold's state has one number per part of the word: where the part
+        begins, below the rank of its union with the next part.  The frame's
+        characters are parts that join with nothing, so the first and last
+        parts of the word need no cases of their own.
+        """
+        places, no_rank = F.lit((1 << 32) - 1), F.lit(NO_RANK)
 
         def rank(token: Column) -> Column:
-            slot = F.crc32(token.cast("binary")) % RANK_SLOTS
+            slot = F.xxhash64(token).bitwiseAND(F.lit(RANK_SLOTS - 1))
             return F.try_element_at(F.get(slots, slot.cast("int")), token)
 
-        def joined(state: Column, at: Column) -> Column:
-            """Join parts ``at`` and ``at + 1``; only the ranks beside them change."""
-            parts, ranks = state["parts"], state["ranks"]
-            both = F.concat(F.get(parts, at - 1), F.get(parts, at))
-            none = F.array().cast("array<int>")
-            before = F.concat(F.slice(ranks, 1, at - 2), F.array(rank(F.concat(F.get(parts, at - 2), both))))
-            after = F.concat(F.array(rank(F.concat(both, F.get(parts, at + 1)))), F.slice(ranks, at + 2, F.size(ranks)))
-            return F.struct(
-                F.concat(F.slice(parts, 1, at - 1), F.array(both), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                F.concat(F.when(at > 1, before).otherwise(none), F.when(at < F.size(ranks), after).otherwise(none)).alias("ranks"),
+        def begin(parts: Column, index: Column) -> Column:
+            return F.get(parts, index).bitwiseAND(places).cast("int")
+
+        def text(parts: Column, first: Column, end: Column) -> Column:
+            return F.substring(word, begin(parts, first), begin(parts, end) - begin(parts, first))
+
+        def joined(parts: Column, at: Column) -> Column:
+            """Join the parts ``at`` and ``at + 1``, counted from 1; only the ranks beside them change."""
+            changed = F.transform(
+                F.array(text(parts, at - 2, at + 1), text(parts, at - 1, at + 2)),
+                lambda union, i: F.coalesce(rank(union), no_rank) + F.get(parts, at - 2 + i).bitwiseAND(places),
             )
+            return F.concat(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.size(parts)))
+
+        def step(parts: Column, _: Column) -> Column:
+            lowest = F.array_min(parts)
+            at = F.array(F.array_position(parts, lowest).cast("int"))
+            return F.when(lowest < no_rank, F.get(F.transform(at, lambda i: joined(parts, i)), F.lit(0))).otherwise(parts)
 
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-            return F.get(F.transform(F.array(lowest), lambda at: F.when(at > 0, joined(state, at)).otherwise(state)), F.lit(0))
+        def ids(parts: Column) -> Column:
+            inner = F.slice(parts, 2, F.size(parts) - 3)
+            return F.transform(inner, lambda _, i: F.shiftright(rank(text(parts, i + 1, i + 2)), 32).cast("int"))
 
         size = F.length(word)
-        parts = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
-        pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: rank(F.substring(word, i, F.lit(2))))
-        merged = F.aggregate(
-            F.sequence(F.lit(1), size - 1),
-            F.struct(parts.alias("parts"), pairs.alias("ranks")),
-            step,
-            lambda state: F.transform(state["parts"], rank),
+        pairs = F.transform(F.sequence(F.lit(1), size + 1), lambda i: F.substring(word, i, F.lit(2)))
+        parts = F.transform(pairs, lambda pair, i: F.coalesce(rank(pair), no_rank) + i + 1)
+        whole = F.shiftright(rank(F.substring(word, F.lit(2), size - 2)), 32).cast("int")
+        return (
+            F.when(size < 3, F.array().cast("array<int>"))
+            .when(whole.isNotNull(), F.array(whole))
+            .otherwise(F.aggregate(F.sequence(F.lit(4), size), parts, step, ids))
         )
-        whole = rank(word)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for, one after the other."""
