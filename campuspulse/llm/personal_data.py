@@ -11,7 +11,7 @@ covers, whatever their layout if the word alone is trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.llm.tables import documents, written
@@ -32,6 +32,9 @@ CANDIDATE = (
     r"|[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+)"
 )
 
+# Matches of one text that are gathered in one list before the lists are joined.
+PART = 128
+
 ROUNDS = 3
 MIN_CONFIDENCE = 0.9
 # Different seeds that a pattern must have extracted.
@@ -48,18 +51,25 @@ def _matches(text: str, pattern: str) -> str:
     """SQL for all matches in order: ``array<struct<start, end, value, before>>``, in characters.
 
     Splitting at the matches gives the text between them, so that running
-    lengths give the places.
+    lengths give the places.  Matches are gathered part by part, because adding
+    one to a list copies the list.
     """
+    pieces = f"arrays_zip(regexp_extract_all({text}, {_literal(pattern)}, 0), split({text}, {_literal(pattern)}, -1))"
+    part = f"slice(pieces, k * {PART} + 1, {PART})"
     return f"""
-        aggregate(
-          arrays_zip(regexp_extract_all({text}, {_literal(pattern)}, 0), split({text}, {_literal(pattern)}, -1)),
-          named_struct('at', 0L, 'found', cast(array() AS array<struct<start:bigint,end:bigint,value:string,before:string>>)),
-          (acc, m) -> named_struct(
-            'at', acc.at + length(m.`1`) + coalesce(length(m.`0`), 0),
-            'found', CASE WHEN m.`0` IS NULL THEN acc.found ELSE array_append(acc.found, named_struct(
-              'start', acc.at + length(m.`1`), 'end', acc.at + length(m.`1`) + length(m.`0`),
-              'value', m.`0`, 'before', substring_index(rtrim(right(m.`1`, 60)), ' ', -1))) END),
-          acc -> acc.found)"""
+        get(transform(transform(array({pieces}), pieces -> named_struct('pieces', pieces, 'begins', aggregate(
+            transform(sequence(0, size(pieces) div {PART}),
+                      k -> aggregate({part}, 0L, (total, m) -> total + length(m.`1`) + coalesce(length(m.`0`), 0))),
+            array(0L), (begins, total) -> array_append(begins, element_at(begins, -1) + total)))),
+          all -> flatten(transform(sequence(0, size(all.pieces) div {PART}), k -> aggregate(
+            {part.replace('pieces', 'all.pieces')},
+            named_struct('at', get(all.begins, k), 'found', cast(array() AS array<struct<start:bigint,end:bigint,value:string,before:string>>)),
+            (acc, m) -> named_struct(
+              'at', acc.at + length(m.`1`) + coalesce(length(m.`0`), 0),
+              'found', CASE WHEN m.`0` IS NULL THEN acc.found ELSE array_append(acc.found, named_struct(
+                'start', acc.at + length(m.`1`), 'end', acc.at + length(m.`1`) + length(m.`0`),
+                'value', m.`0`, 'before', substring_index(rtrim(right(m.`1`, 60)), ' ', -1))) END),
+            acc -> acc.found)))), 0)"""
 
 
 def _digits(value: str) -> str:
@@ -90,6 +100,10 @@ def _spans_by_form(kind: str) -> str:
         ELSE cast(array() AS array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>>) END"""
 
 
+def _word_before() -> Column:
+    return F.regexp_extract(F.lower("before"), r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1)
+
+
 def _patterns() -> Column:
     """Patterns that extract a ``value`` after the text ``before``: its last word alone, with a rough shape, with the layout.
 
@@ -97,7 +111,7 @@ def _patterns() -> Column:
     one for each run of letters.  Without a word before it, only the shape and
     the layout are left.
     """
-    word = F.regexp_extract(F.lower("before"), r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1)
+    word = _word_before()
     layout = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Za-z]+", "a")
     rough = F.regexp_replace(layout, "[9 ()+-]+", "9")
     alone = F.when(word != "", F.concat(F.lit("word "), word))
@@ -107,20 +121,40 @@ def _patterns() -> Column:
 
 
 def _trusted_patterns(candidates: DataFrame) -> DataFrame:
-    """Patterns that extract almost nothing but identifiers, scored over the pattern-instance graph."""
-    edges = candidates.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    """Patterns that extract almost nothing but identifiers, scored over the pattern-instance graph.
+
+    What matches a form counts fully.  Any other instance counts as far as
+    patterns with a different word vouch for it, so that no pattern confirms
+    itself.  One instance, the one in question, is left out of a pattern's total.
+    """
+    edges = candidates.groupBy("word", "pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
     edges = written(edges, "pattern-instances")
-    instances = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
-    patterns = None
-    for _ in range(ROUNDS):
-        patterns = edges.join(instances, "value").groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds")
+    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    by_trust = Window.partitionBy("value").orderBy(F.desc("trust"), "word")
+    for last in [False] * (ROUNDS - 1) + [True]:
+        confidence = F.sum(F.col("n") * F.col("score")) / F.greatest(F.sum("n") - 1, F.lit(1))
+        patterns = scored.groupBy("word", "pattern").agg(confidence.alias("confidence"), F.count_if("seed").alias("seeds"))
+        patterns = patterns.filter((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS))
+        if last:
+            return patterns.select("pattern")
+        words = edges.filter("NOT seed").join(patterns.drop("seeds"), ["word", "pattern"])
+        words = words.groupBy("value", "word").agg(F.least(F.max("confidence"), F.lit(1.0)).alias("trust"))
+        two = words.withColumn("place", F.row_number().over(by_trust)).filter("place <= 2").groupBy("value").agg(
+            F.min_by("word", "place").alias("best_word"), F.max("trust").alias("best"), F.max(F.when(F.col("place") == 2, F.col("trust"))).alias("second")
         )
-        backed = F.when(F.col("seeds") >= MIN_SEEDS, F.col("confidence")).otherwise(0.0)
-        instances = edges.join(patterns.drop("seed"), "pattern").groupBy("value").agg(
-            F.greatest(F.max("seed").cast("double"), F.max(backed)).alias("score")
-        )
-    return patterns.filter((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS)).select("pattern")
+        vouched = F.when(F.col("word") != F.col("best_word"), F.col("best")).otherwise(F.col("second"))
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce(vouched, F.lit(0.0)))
+        scored = edges.join(two, "value", "left").withColumn("score", score)
+
+
+def _apart_from_seeds(spans: DataFrame) -> DataFrame:
+    """Seeds, and those other spans that overlap none of them."""
+    forwards = Window.partitionBy("row_id").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = Window.partitionBy("row_id").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.coalesce(F.max(F.when(F.col("seed"), F.col("end"))).over(forwards), F.col("start"))
+    following = F.coalesce(F.min(F.when(F.col("seed"), F.col("start"))).over(backwards), F.col("end"))
+    placed = spans.withColumn("reached", reached).withColumn("following", following)
+    return placed.filter("seed OR (reached <= start AND following >= end)").drop("reached", "following")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,17 +173,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = written(rows, "personal-data")
 
     value = F.regexp_extract("value", r"[A-Za-z0-9+](?:.*[A-Za-z0-9])?", 0)
-    overlaps = F.expr("exists(by_form, s -> s.start < end AND s.end > start)")
     others = (
-        rows.select("row_id", "by_form", F.inline("candidates"))
+        rows.select("row_id", F.inline("candidates"))
         .withColumn("start", F.col("start") + F.instr("value", value) - 1)
         .withColumn("end", F.col("start") + F.length(value))
-        .filter(~overlaps)
         .select("row_id", "start", "end", F.lit(False).alias("seed"), value.alias("value"), "before")
         .filter(F.length(F.regexp_replace("value", "[^0-9]", "")) >= MIN_DIGITS)
     )
     seeds = rows.select("row_id", F.inline("by_form")).select("row_id", "start", "end", F.lit(True).alias("seed"), "value", "before")
-    candidates = seeds.union(others).withColumn("pattern", F.explode(_patterns()))
+    candidates = _apart_from_seeds(seeds.union(others)).select(
+        "*", _word_before().alias("word"), F.explode(_patterns()).alias("pattern")
+    )
     span = F.struct("start", F.lit(KINDS.index("context")).alias("rank"), "end", F.lit("context").alias("kind"))
     found = (
         candidates.filter("NOT seed").join(_trusted_patterns(candidates), "pattern")
