@@ -30,7 +30,9 @@ def with_statistics(df: DataFrame, text: str) -> DataFrame:
 
     ``text`` must not be null.  Words are runs without ASCII white space.
     Windows are sorted by hash, with their place in the low bits of the same
-    number, so that equal windows are neighbours and one pass finds them.
+    number, so that equal windows are neighbours and one pass finds them.  Lines
+    are told apart as texts of hash and length, because lists of structs are
+    compared pair by pair.
     """
     return (
         df.withColumn("words", F.expr(rf"filter(split({text}, '[ \\x09-\\x0D]+'), w -> w != '')"))
@@ -72,8 +74,8 @@ def with_statistics(df: DataFrame, text: str) -> DataFrame:
         .withColumn(
             "lines",
             F.expr(
-                """array_distinct(transform(full_lines, l -> named_struct(
-                     'line', xxhash64(lower(trim(l))), 'chars', length(l))))"""
+                """transform(array_distinct(transform(full_lines, l -> concat(xxhash64(lower(trim(l))), ' ', length(l)))),
+                     key -> named_struct('line', bigint(substring_index(key, ' ', 1)), 'chars', int(substring_index(key, ' ', -1))))"""
             ),
         )
         .drop("words", "full_lines", "windows", "place_bits", "by_hash", "ordered", "repeated")
