@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuspulse.operators import actions, decode, metrics, record_index, reports, rooms, sessions
+from campuspulse.operators import actions, decode, fields, metrics, record_index, reports, rooms, sessions
 from campuspulse.operators.rejects import reject_quarantine as _rejects
 from campuspulse.plans.inputs import Inputs
 
@@ -63,3 +63,8 @@ def user_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record that names a user."""
     i = Inputs(spark, data_dir)
     return record_index.user_record_index(i.raw_topics(), i.tables.device_bindings())
+
+
+def collection_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each collection's documents, to notice when producers change them."""
+    return fields.collection_fields(Inputs(spark, data_dir).raw("oplog"))
