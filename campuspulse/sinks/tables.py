@@ -7,6 +7,9 @@ every ``FAN`` segments they are merged into one of the next level, so that a
 table of ``n`` batches is read from some ``FAN * log(n)`` segments and each row
 is rewritten ``log(n)`` times.
 
+The tables that a batch adds to are written at the same time where none needs another
+(``together``), as most batches are small and would leave a cluster idle.
+
 A segment's place follows from its number, so no list of segments is kept:
 ``<path>/<level>/<number>/<token>-<attempt>``, complete once Spark has marked it
 so.  ``foreachBatch`` delivers a batch again after a failure; a table that has
@@ -19,7 +22,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +38,15 @@ def key_bucket(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that do not need each other's results side by side; returns, or fails, once all have ended."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inherit(step)) for step in steps]
+    for run in runs:
+        run.result()
+
+
 class MergedTable:
     """Rows added batch by batch and merged when they are read."""
 
@@ -52,6 +66,7 @@ class MergedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
+        self.bucketed = bucket is not None
         self.bucket = F.lit(0) if bucket is None else bucket
 
     def _complete(self, level: int, number: int) -> str | None:
@@ -102,6 +117,9 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, level: int, number: int, token: object) -> None:
         path = f"{self.path}/{level}/{number}/{token}-{uuid.uuid4().hex[:8]}"
+        if self.bucketed and level == 0:
+            # Kept rows come in as many parts as a shuffle has, mostly tiny ones.
+            rows = rows.hint("rebalance", F.col("_bucket"))
         rows.sortWithinPartitions("_bucket").write.parquet(path)
 
     def append(self, rows: DataFrame, token: object) -> bool:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from campuspulse.functions.times import LOCAL_ZONE, local_day
 from campuspulse.operators import actions, decode, enrich, metrics, presence, registry, rejects
 from campuspulse.operators import rooms as room_ops
-from campuspulse.sinks.tables import MergedTable, added, buckets_of, key_bucket, latest, of_keys
+from campuspulse.sinks.tables import MergedTable, added, buckets_of, key_bucket, latest, of_keys, together
 from campuspulse.sources.tables import Tables
 
 ORDER = "STRUCT<oplog_ts: BIGINT, kpart: INT, koffset: BIGINT>"
@@ -74,8 +74,11 @@ class TopicJob:
         return MergedTable(self.spark, f"{self.root}/{name}", schema, merge, bucket)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejects.append(rejects.topic_rejects(self.topic, batch), batch_id)
-        self.apply(batch, batch_id)
+        together(
+            self.spark,
+            lambda: self.rejects.append(rejects.topic_rejects(self.topic, batch), batch_id),
+            lambda: self.apply(batch, batch_id),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -107,18 +110,32 @@ class CourseworkJob(TopicJob):
         dim = self.dim()
         works = enrich.enrich_lookup(decode.works(batch), dim).persist()
         patches = decode.decode_patch(batch).persist()
-        # Registries first, so facts of this batch see this batch's inserts.
-        self.works.append(registry.work_inserts(works), batch_id)
+        together(
+            self.spark,
+            lambda: self._add_rooms(batch, patches, batch_id),
+            lambda: self._add_handins(works, patches, batch_id),
+            lambda: self.homework.append(metrics.homework_hourly(works), batch_id),
+            lambda: self.practice.append(metrics.practice_hourly(decode.games(batch), dim), batch_id),
+        )
+        works.unpersist()
+        patches.unpersist()
+
+    def _add_rooms(self, batch: DataFrame, patches: DataFrame, batch_id: int) -> None:
+        # The classroom job counts on rosters being written after the rooms.
         self.rooms.append(registry.room_inserts(decode.rooms(batch)), batch_id)
         self.rosters.append(registry.roster_patches(patches), batch_id)
-        self.homework.append(metrics.homework_hourly(works), batch_id)
-        self.practice.append(metrics.practice_hourly(decode.games(batch), dim), batch_id)
+
+    def _add_handins(self, works: DataFrame, patches: DataFrame, batch_id: int) -> None:
         facts = patches.filter("entity = 'handin'")
-        self.handin_facts.append(facts, batch_id)
+        # Both first, so that the progress sees this batch's inserts and updates.
+        together(
+            self.spark,
+            lambda: self.works.append(registry.work_inserts(works), batch_id),
+            lambda: self.handin_facts.append(facts, batch_id),
+        )
         touched = works.select("work_id").union(facts.select("doc_id")).distinct().persist()
         self.handins.append(self._handins(touched).withColumn("batch", F.lit(batch_id)), batch_id)
-        for frame in (works, patches, touched):
-            frame.unpersist()
+        touched.unpersist()
 
     def _handins(self, touched: DataFrame) -> DataFrame:
         """Progress and hourly hand-ins of the touched assignments, from all their updates so far."""
@@ -171,10 +188,13 @@ class ActivityJob(TopicJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requests = enrich.enrich_strict(decode.drop_anonymous(decode.decode_access_log(batch)), self.dim()).persist()
         feed = actions.action_feed(requests, self.lookups.action_rules()).persist()
-        self.pulses.append(metrics.pulse_rows(requests), batch_id)
-        self.hourly.append(metrics.activity_hourly(requests, self.lookups.app_catalog()), batch_id)
-        self.feed.append(feed, batch_id)
-        self.interacting.append(actions.interaction_rows(feed), batch_id)
+        together(
+            self.spark,
+            lambda: self.pulses.append(metrics.pulse_rows(requests), batch_id),
+            lambda: self.hourly.append(metrics.activity_hourly(requests, self.lookups.app_catalog()), batch_id),
+            lambda: self.feed.append(feed, batch_id),
+            lambda: self.interacting.append(actions.interaction_rows(feed), batch_id),
+        )
         feed.unpersist()
         requests.unpersist()
 
@@ -203,8 +223,14 @@ class MessagingJob(TopicJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dim = self.dim()
         routed = decode.route_binlog(decode.decode_binlog(batch)).persist()
-        self.direct.append(metrics.direct_messages_hourly(routed, dim), batch_id)
-        facts = routed.filter("entity <> 'direct'")
+        together(
+            self.spark,
+            lambda: self.direct.append(metrics.direct_messages_hourly(routed, dim), batch_id),
+            lambda: self._add_deliveries(routed.filter("entity <> 'direct'"), dim, batch_id),
+        )
+        routed.unpersist()
+
+    def _add_deliveries(self, facts: DataFrame, dim: DataFrame, batch_id: int) -> None:
         self.group_facts.append(facts, batch_id)
         touched = facts.select("group_id").distinct().persist()
 
@@ -218,7 +244,6 @@ class MessagingJob(TopicJob):
         versions = touched.join(hours, F.col("group_id").eqNullSafe(F.col("_group")), "left").drop("_group")
         self.deliveries.append(versions.withColumn("batch", F.lit(batch_id)), batch_id)
         touched.unpersist()
-        routed.unpersist()
 
     def group_registry(self) -> DataFrame:
         return registry.group_registry(self.group_facts.current(), self.lookups.chat_groups())
@@ -283,7 +308,6 @@ class ClassroomJob(TopicJob):
         chosen = of_keys(self.events.current(buckets_of(rooms)), rooms)
         attached = registry.attach_room(chosen, self.coursework.room_registry(), self.coursework.rosters.current())
         timeline = room_ops.room_timeline(attached).persist()
-        self.state.append(room_ops.room_final_state(timeline).withColumn("batch", F.lit(version)), token)
 
         day = local_day(F.col("event_ts"), LOCAL_ZONE)
         days = timeline.select("room_id", day.alias("day")).distinct().join(touched, "room_id")
@@ -291,7 +315,12 @@ class ClassroomJob(TopicJob):
         history = room_ops.class_history(timeline)
         ends = history.groupBy("room_id", "day").agg(F.collect_list(F.struct(*END_FIELDS)).alias("ends"))
         # A day that no longer has a class end gets an empty list.
-        self.ends.append(days.join(ends, ["room_id", "day"], "left").withColumn("batch", F.lit(version)), token)
+        ends = days.join(ends, ["room_id", "day"], "left").withColumn("batch", F.lit(version))
+        together(
+            self.spark,
+            lambda: self.state.append(room_ops.room_final_state(timeline).withColumn("batch", F.lit(version)), token),
+            lambda: self.ends.append(ends, token),
+        )
         self.marks.append(self.spark.range(1).select(F.lit(known).alias("batches")), token)
         timeline.unpersist()
         touched.unpersist()

@@ -1,9 +1,13 @@
 """Tables that grow batch by batch: merged reads, repeated batches and the size of what a batch writes."""
 
 import os
+import threading
 from collections import Counter
 
-from campuspulse.sinks.tables import FAN, MergedTable, added, buckets_of, key_bucket, latest
+import pytest
+
+from campuspulse.sinks.tables import FAN, MergedTable, added, buckets_of, key_bucket, latest, together
+from campuspulse.streaming.jobs import TopicJob
 
 
 def test_counter_merge_ignores_repeated_batch(spark, tmp_path):
@@ -49,3 +53,30 @@ def test_batches_write_in_proportion_to_themselves(spark, tmp_path):
     some = {r.k: r.n for r in table.current(buckets_of(wanted)).collect()}
     assert {5, 1700} <= set(some) and len(some) < 100 and some.items() <= expected.items()
     assert Counter(r.batch for r in table.added_since(18).collect()) == {18: 100, 19: 100}
+
+
+def test_kept_rows_are_not_written_in_tiny_files(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "k BIGINT", bucket=key_bucket("k"))
+    table.append(spark.range(1000).selectExpr("id AS k").repartition(50, "k").persist(), 0)
+    assert len(table.current().inputFiles()) == 1 and table.current().count() == 1000
+
+
+def test_a_job_writes_rejects_beside_its_results(spark, tmp_path):
+    """Each of the two writes waits until the other has begun, so one after the other would never end."""
+    both = threading.Barrier(2, timeout=20)
+    job = TopicJob(spark, str(tmp_path), None)
+    job.topic = "presence"
+    job.rejects.append = lambda rows, batch_id: both.wait()
+    job.apply = lambda batch, batch_id: both.wait()
+    job.process(spark.createDataFrame([], "kpart INT, koffset BIGINT, kafka_ts TIMESTAMP, value STRING"), 0)
+
+
+def test_a_failed_step_fails_the_batch_after_the_others_ended(spark):
+    ended = []
+
+    def fail():
+        raise ValueError("made up for this test")
+
+    with pytest.raises(ValueError):
+        together(spark, fail, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
