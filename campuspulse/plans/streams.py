@@ -264,11 +264,15 @@ def counter_upsert_merge(spark: SparkSession, data_dir: str, redeliver: bool = T
 
 
 def activity_pulse_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per second, school and role over the landed access log, day by day, without those whose window is closed."""
+    """Requests per second, school and role over the landed access log, day by day, without those whose window is closed.
+
+    The log is read in order of arrival over all broker partitions.  Else, where a day has several
+    files, one partition's requests would close the windows of the next one's.
+    """
     tables, root = Tables(spark, data_dir), work_dir(spark, "pulse-late-drop", data_dir)
-    landing.land_topics({"access": tables.topic("access")}, f"{root}/topics")
+    landing.land_topics({"access": tables.topic("access")}, f"{root}/topics", order=("kafka_ts", "kpart", "koffset"))
     landing.set_reading_order(spark, f"{root}/topics")
-    source = landing.stream_landed_topic(spark, f"{root}/topics", "access", {"maxFilesPerTrigger": 1})
+    source = landing.stream_landed_topic(spark, f"{root}/topics", "access", days=1)
     table = pulses.pulse_table(source, f"{root}/activity_pulse")
     dim = enrich.user_dimension(tables.users(), tables.schools())
     runner.run_to_end(pulses.start_pulses(source, dim, table, f"{root}/_checkpoint"))

@@ -4,6 +4,9 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
+
+from campuspulse.plans import streams
 from campuspulse.sources.tables import TOPIC_SCHEMA
 from campuspulse.streaming import landing, runner
 
@@ -28,6 +31,18 @@ def access_log(spark):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
+def test_pulses_of_a_day_in_several_files_are_complete(spark, tmp_path, many_files):
+    access_log(spark).write.parquet(str(tmp_path / "access_msgs.parquet"))
+    spark.createDataFrame([(1, 7, "u", 1, "s")], "user_id BIGINT, school_id BIGINT, user_name STRING, user_type INT, school_name STRING").write.parquet(
+        str(tmp_path / "users.parquet")
+    )
+    spark.createDataFrame(
+        [(7, "s", "p", "c", "d", 0, 1)],
+        "school_id BIGINT, school_name STRING, province STRING, city STRING, county STRING, deleted INT, status INT",
+    ).write.parquet(str(tmp_path / "schools.parquet"))
+    assert streams.activity_pulse_late_drop(spark, str(tmp_path)).agg(F.sum("num")).first()[0] == 160
+
+
 def test_micro_batches_follow_days_and_not_files(spark, tmp_path, many_files):
     path = str(tmp_path / "topics")
     landing.land_topics({"access": access_log(spark)}, path)
