@@ -1,13 +1,10 @@
-"""Byte-level BPE: ranked merges as a fold over the bytes of distinct words.
+"""Byte-level BPE: ranked merges over the bytes of distinct words.
 
-Texts are split into words by the vocabulary's pattern.  A fold over a word's
-bytes joins, step by step, the neighbours whose union has the lowest rank; the
-ranks are a literal in the query.  The most frequent words are encoded once and
-looked up; all others are encoded by the same fold, once per slice of documents.
-So no text is shuffled and the table that every task holds has a fixed size.
-
-Bytes are handled as characters of the same number, which keeps arrays of
-strings of bytes cheap to join and compare.
+Texts are split into words by the vocabulary's pattern.  Step by step, each word's
+neighbours whose union has the lowest rank are joined, in all words of a block at
+once.  The most frequent words are encoded once and looked up; all others are
+encoded once per slice of documents.  So no text is shuffled and the table that
+every task holds has a fixed size.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +37,10 @@ FREQUENT_WORDS = 400_000
 KNOWN_STRETCHES = 300_000
 # Characters of text whose rare words are encoded together; a longer text stands alone.
 SLICE_CHARS = 1 << 22
-# A power of two.
-RANK_SLOTS = 8192
-# Stands before and after a word, and for no byte.
-FRAME = "\u0100"
+# Bytes of words that are merged together; a longer word stands alone.
+BLOCK_BYTES = 1 << 17
 # Above all ranks.
-NO_RANK = 1 << 62
+NO_RANK = 1 << 30
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -55,84 +50,114 @@ def read_ranks(path: str) -> dict[str, int]:
         return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
 
 
-class BytePairs:
-    """Encoding and decoding columns for one vocabulary.
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each range, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
 
-    Ranks are kept in the upper half of 64-bit numbers, so that a pair's rank and
-    the place where it begins fit into one number that sorts by rank, then place.
+class Merges:
+    """Which two parts of a word may be joined, for use in tasks.
+
+    Parts are numbered by their ids.  A byte that is no token has a number above all ids, and
+    so has the border between words, which joins with nothing.
     """
 
     def __init__(self, ranks: dict[str, int]):
-        slots: list[dict[str, int]] = [{} for _ in range(RANK_SLOTS)]
-        for token, rank in ranks.items():
-            # the seed that the SQL function of the same name uses
-            slots[xxhash.xxh64_intdigest(token.encode(), seed=42) % RANK_SLOTS][token] = rank << 32
-        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,bigint>>")
-        tokens = [""] * (max(ranks.values(), default=-1) + 1)
+        self.ranks = ranks
+        self.no_id = max(ranks.values(), default=-1) + 1
+        self.border = self.no_id + 256
+        single = {chr(byte): ranks.get(chr(byte), self.no_id + byte) for byte in range(256)}
+        self.bytes = np.array(list(single.values()), np.int64)
+        numbers = single | ranks
+        unions = {}
         for token, rank in ranks.items():
-            tokens[rank] = token
-        self._tokens = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-
-    def encode(self, words: Column) -> Column:
-        """Ids of each of an array of words, given as characters that stand for their bytes.
-
-        The lambda binds the ranks, so that the large literal stands in the
-        plan, and in every task, once and not at each place that needs a rank.
+            for i in range(1, len(token)):
+                left, right = numbers.get(token[:i]), numbers.get(token[i:])
+                if left is not None and right is not None:
+                    unions[left << 32 | right] = rank
+        # The last pair is above all others, so that each search ends at some pair.
+        self.pairs = np.array([*sorted(unions), 1 << 62], np.int64)
+        self.unions = np.array([*[unions[pair] for pair in sorted(unions)], NO_RANK], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the unions of parts."""
+        pairs = left << 32 | right
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.unions[found], NO_RANK)
+
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that are not empty, one word after the other, and how many each has."""
+        sizes = np.array([len(word) for word in words])
+        # A border stands before each word and after the last.
+        parts = self.bytes[np.frombuffer(("\0" + "\0".join(words) + "\0").encode("latin-1"), np.uint8)]
+        borders = np.cumsum([0, *(sizes + 1)])
+        parts[borders] = self.border
+        ranks = np.append(self._rank(parts[:-1], parts[1:]), NO_RANK)
+        numbers, done = np.arange(len(words)), []
+        while len(numbers):
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), borders[:-1])
+            joins = lowest < NO_RANK << 32
+            if not joins.all():
+                ended = np.flatnonzero(~joins)
+                sizes = borders[ended + 1] - borders[ended] - 1
+                done.append((numbers[ended], sizes, parts[_ranges(borders[ended] + 1, sizes)]))
+            at = lowest[joins] & 0xFFFFFFFF
+            parts[at] = lowest[joins] >> 32
+            ranks[at] = self._rank(parts[at], parts[at + 2])
+            ranks[at - 1] = self._rank(parts[at - 1], parts[at])
+            # What was joined goes, and so do the words that have ended.
+            stay = np.append(np.repeat(joins, np.diff(borders)), True)
+            stay[at + 1] = False
+            sizes = np.diff(borders)[joins] - 1
+            parts, ranks, numbers = parts[stay], ranks[stay], numbers[joins]
+            borders = np.concatenate([[0], np.cumsum(sizes)])
+        order, sizes, ids = (np.concatenate(arrays) for arrays in zip(*done))
+        starts, place = np.cumsum(sizes) - sizes, np.argsort(order)
+        return ids[_ranges(starts[place], sizes[place])], sizes[place]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, given as characters that stand for their bytes, and how many each has.
+
+        A word that is a token is its own id, whatever its parts would be joined to.
         """
-        framed = F.transform(words, lambda word: F.concat(F.lit(FRAME), word, F.lit(FRAME)))
+        whole = np.array([self.ranks.get(word, -1) for word in words], np.int64)
+        places = np.flatnonzero(whole < 0)
+        tokens = whole.copy()
+        tokens[places] = -1 - np.arange(len(places))
+        ids, sizes, start, size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
+        split = [words[place] for place in places]
+        for end, word in enumerate(split, 1):
+            size += len(word)
+            if end == len(split) or size + len(split[end]) > BLOCK_BYTES:
+                for found, block in zip((ids, sizes), self._merged(split[start:end])):
+                    found.append(block)
+                start, size = end, 0
+        merged = np.concatenate(ids)
+        if (merged >= self.no_id).any():
+            raise ValueError("the vocabulary has no token for some bytes of the texts")
+        return filled(tokens, merged, np.concatenate(sizes))
+
+
+def filled(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``tokens`` with the ids of the ``n``-th word in place of each ``-1 - n``, and how many each has become."""
+    missing = tokens < 0
+    words = -1 - tokens[missing]
+    counts = np.ones(len(tokens), np.int64)
+    counts[missing] = sizes[words]
+    result = np.repeat(tokens, counts)
+    result[np.repeat(missing, counts)] = ids[_ranges((np.cumsum(sizes) - sizes)[words], sizes[words])]
+    return result, counts
 
-        def with_ranks(slots: Column) -> Column:
-            return F.transform(framed, lambda word: self._merged(word, slots))
 
-        return F.get(F.transform(F.array(self._slots), with_ranks), F.lit(0))
-
-    @staticmethod
-    def _merged(word: Column, slots: Column) -> Column:
-        """Ids of one framed word by the ranks in ``slots``.
+class BytePairs:
+    """Encoding and decoding for one vocabulary."""
 
-        The fold's state has one number per part of the word: where the part
-        begins, below the rank of its union with the next part.  The frame's
-        characters are parts that join with nothing, so the first and last
-        parts of the word need no cases of their own.
-        """
-        places, no_rank = F.lit((1 << 32) - 1), F.lit(NO_RANK)
-
-        def rank(token: Column) -> Column:
-            slot = F.xxhash64(token).bitwiseAND(F.lit(RANK_SLOTS - 1))
-            return F.try_element_at(F.get(slots, slot.cast("int")), token)
-
-        def begin(parts: Column, index: Column) -> Column:
-            return F.get(parts, index).bitwiseAND(places).cast("int")
-
-        def text(parts: Column, first: Column, end: Column) -> Column:
-            return F.substring(word, begin(parts, first), begin(parts, end) - begin(parts, first))
-
-        def joined(parts: Column, at: Column) -> Column:
-            """Join the parts ``at`` and ``at + 1``, counted from 1; only the ranks beside them change."""
-            changed = F.transform(
-                F.array(text(parts, at - 2, at + 1), text(parts, at - 1, at + 2)),
-                lambda union, i: F.coalesce(rank(union), no_rank) + F.get(parts, at - 2 + i).bitwiseAND(places),
-            )
-            return F.concat(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.size(parts)))
-
-        def step(parts: Column, _: Column) -> Column:
-            lowest = F.array_min(parts)
-            at = F.array(F.array_position(parts, lowest).cast("int"))
-            return F.when(lowest < no_rank, F.get(F.transform(at, lambda i: joined(parts, i)), F.lit(0))).otherwise(parts)
-
-        def ids(parts: Column) -> Column:
-            inner = F.slice(parts, 2, F.size(parts) - 3)
-            return F.transform(inner, lambda _, i: F.shiftright(rank(text(parts, i + 1, i + 2)), 32).cast("int"))
-
-        size = F.length(word)
-        pairs = F.transform(F.sequence(F.lit(1), size + 1), lambda i: F.substring(word, i, F.lit(2)))
-        parts = F.transform(pairs, lambda pair, i: F.coalesce(rank(pair), no_rank) + i + 1)
-        whole = F.shiftright(rank(F.substring(word, F.lit(2), size - 2)), 32).cast("int")
-        return (
-            F.when(size < 3, F.array().cast("array<int>"))
-            .when(whole.isNotNull(), F.array(whole))
-            .otherwise(F.aggregate(F.sequence(F.lit(4), size), parts, step, ids))
-        )
+    def __init__(self, ranks: dict[str, int]):
+        self.merges = Merges(ranks)
+        tokens = [""] * self.merges.no_id
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._tokens = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for, one after the other."""
@@ -171,12 +196,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def frequent_words(docs: DataFrame, pairs: BytePairs, text_col: str = "text", most: int = FREQUENT_WORDS) -> DataFrame:
+def _lists(ids: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def frequent_words(docs: DataFrame, merges: Broadcast, text_col: str = "text", most: int = FREQUENT_WORDS) -> DataFrame:
     """``word, ids`` of the most frequent words, at most ``most``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = merges.value.encode(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(ids, np.cumsum([0, *sizes]))], names=["word", "ids"])
+
     counts = docs.select(text_col).mapInArrow(_word_counts, "word string, bytes string, n long")
     top = counts.groupBy("word", "bytes").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    spread = top.select("word", "bytes").repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)
-    return written(spread.select("word", F.get(pairs.encode(F.array("bytes")), F.lit(0)).alias("ids")), "frequent-words")
+    spread = top.select("word", "bytes").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    return written(spread.mapInArrow(encode, "word string, ids array<int>"), "frequent-words")
 
 
 def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -198,14 +233,16 @@ def encoded(
 
     ``most`` bounds what tasks look up; it changes no result.
     """
-    frequent = frequent_words(docs, pairs, text_col, most).toArrow()
+    context = docs.sparkSession.sparkContext
+    merges = context.broadcast(pairs.merges)
+    frequent = frequent_words(docs, merges, text_col, most).toArrow()
     ids = frequent.column("ids").combine_chunks()
-    known = docs.sparkSession.sparkContext.broadcast(
+    known = context.broadcast(
         (frequent.column("word").to_pylist(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy())
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per slice: its documents with the ids of known words, where ``-1 - n`` is the ``n``-th of its other words."""
+        """Ids of known words are looked up; the ``n``-th of a slice's other words is ``-1 - n`` until these are encoded."""
         find = regex.compile(WORD_PATTERN).findall
         names, flat, sizes = known.value
         ends = np.cumsum(sizes)
@@ -233,26 +270,14 @@ def encoded(
                 for text in texts[start:end]:
                     first, *rest = stretches(text)
                     tokens.append(split(first) + b"".join([seen.get(s) or split(" " + s) for s in rest]))
-                offsets = np.cumsum([0, *[len(t) // 4 for t in tokens]]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(tokens), np.int32)))
-                rows = pa.StructArray.from_arrays([batch.column(0).slice(start, end - start), lists], names=["doc_id", "tokens"])
-                columns = [
-                    pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), rows),
-                    pa.array([[_as_bytes(word) for word in new]], pa.list_(pa.string())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["docs", "others"])
-
-    def filled(other_ids: Column) -> Column:
-        def ids(doc: Column) -> Column:
-            return F.flatten(F.transform(doc["tokens"], lambda i: F.when(i < 0, F.get(other_ids, -1 - i)).otherwise(F.array(i))))
-
-        return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids(doc).alias("ids")))
-
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        look_up, "docs array<struct<doc_id: bigint, tokens: array<int>>>, others array<string>"
-    )
-    # The lambda binds the other words' ids, so that they are worked out once per slice and not once per token.
-    return rows.select(F.inline(F.get(F.transform(F.array(pairs.encode(F.col("others"))), filled), F.lit(0))))
+                borders = np.cumsum([0, *[len(t) // 4 for t in tokens]])
+                slice_ids, counts = filled(
+                    np.frombuffer(b"".join(tokens), np.int32), *merges.value.encode([_as_bytes(word) for word in new])
+                )
+                ends = np.concatenate([[0], np.cumsum(counts)])[borders]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), _lists(slice_ids, ends)], names=["doc_id", "ids"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(look_up, "doc_id bigint, ids array<int>")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
