@@ -164,10 +164,10 @@ def classroom_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return JobSet(spark, data_dir).run_classroom().result()
 
 
-def land_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Land the folder's five topics at ``path``; re-running rewrites the same rows."""
+def land_to(spark: SparkSession, data_dir: str, path: str, topics: tuple[str, ...] = TOPICS) -> DataFrame:
+    """Land topics of the folder at ``path``; re-running rewrites the same rows."""
     tables = Tables(spark, data_dir)
-    landing.land_topics({t: tables.topic(t) for t in TOPICS}, path)
+    landing.land_topics({t: tables.topic(t) for t in topics}, path)
     return landing.read_landed(spark, path)
 
 
@@ -175,36 +175,39 @@ def land_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_to(spark, data_dir, f"{work_dir(spark, 'landed', data_dir)}/topics")
 
 
-def _landed_jobs(spark: SparkSession, data_dir: str, name: str, batch_size: dict[str, int] | None = None) -> JobSet:
+def _landed_jobs(
+    spark: SparkSession, data_dir: str, name: str, topics: tuple[str, ...] = TOPICS, batch_size: dict[str, int] | None = None
+) -> JobSet:
+    """Jobs over the landed ``topics``, which are all that they will read."""
     path = f"{work_dir(spark, 'landed', data_dir)}/topics"
-    land_to(spark, data_dir, path)
+    land_to(spark, data_dir, path, topics)
     landing.set_reading_order(spark, path)
     return JobSet(spark, data_dir, name=name, landed=path, batch_size=batch_size)
 
 
 def online_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge kept live over the landed presence topic replayed in many micro-batches."""
-    return _landed_jobs(spark, data_dir, "gauge-stream").run_presence().result()
+    return _landed_jobs(spark, data_dir, "gauge-stream", ("presence",)).run_presence().result()
 
 
 def class_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class history appended live over the landed topics replayed in many micro-batches."""
-    return _landed_jobs(spark, data_dir, "history-stream").run_classroom().class_history()
+    return _landed_jobs(spark, data_dir, "history-stream", ("oplog", "channel")).run_classroom().class_history()
 
 
 def handin_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-in progress kept live over the landed oplog, also where hand-ins come before their assignment."""
-    return _landed_jobs(spark, data_dir, "handin-stream").run_coursework().handin_progress()
+    return _landed_jobs(spark, data_dir, "handin-stream", ("oplog",)).run_coursework().handin_progress()
 
 
 def group_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group deliveries kept live over the landed binlog, also where group changes come after their messages."""
-    return _landed_jobs(spark, data_dir, "fanout-stream").run_messaging().fanout_hourly()
+    return _landed_jobs(spark, data_dir, "fanout-stream", ("binlog",)).run_messaging().fanout_hourly()
 
 
 def replay_landed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five jobs from the landed files; one row per job with its result size."""
-    results = _landed_jobs(spark, data_dir, "replay", landing.REPLAY_BYTES).run_all()
+    results = _landed_jobs(spark, data_dir, "replay", batch_size=landing.REPLAY_BYTES).run_all()
     counts = [job.result().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, job in results.items()]
     return reduce(DataFrame.unionByName, counts)
 

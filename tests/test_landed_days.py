@@ -57,6 +57,24 @@ def test_micro_batches_follow_days_and_not_files(spark, tmp_path, many_files):
     assert sizes == [160]
 
 
+def test_hand_ins_are_followed_where_only_their_topic_is_there(spark, tmp_path):
+    """Made-up messages: an assignment and an update that says how many have handed it in."""
+    start = 1772700000
+    fields = {"_id": "w", "handInNum": 9, "topicNum": 2, "subject": 1, "teacherId": 5, "updateTime": start * 1000}
+    pairs = lambda values: [{"Name": name, "Value": value} for name, value in values.items()]
+    insert = {"ts": str(start << 32), "op": "i", "ns": "cw_parts.work", "o": pairs(fields)}
+    update = {"ts": str((start + 60) << 32), "op": "u", "ns": "cw_parts.work", "o": pairs({"$set": pairs({"handIn": 3})}), "o2": {"_id": "w"}}
+    records = [(0, n, datetime.datetime(2026, 3, 5, 12), json.dumps(record)) for n, record in enumerate([insert, update])]
+    for name, rows, schema in (
+        ("oplog_msgs", records, TOPIC_SCHEMA),
+        ("users", [], "user_id BIGINT, school_id BIGINT, user_name STRING, user_type INT, school_name STRING"),
+        ("schools", [], "school_id BIGINT, school_name STRING, province STRING, city STRING, county STRING, deleted INT, status INT"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    progress = streams.handin_progress_stream(spark, str(tmp_path)).collect()
+    assert [(r.work_id, r.handin_num, r.check_num) for r in progress] == [("w", 3, 1)]
+
+
 def joins(plan):
     """How many joins a query has to run, besides those whose rows are kept."""
     children = [plan.children().apply(n) for n in range(plan.children().size())]
