@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from campuspulse.operators import decode
 from campuspulse.sinks.tables import FAN, MergedTable, added, buckets_of, key_bucket, latest, together
 from campuspulse.streaming.jobs import TopicJob
 
@@ -80,3 +81,15 @@ def test_a_failed_step_fails_the_batch_after_the_others_ended(spark):
     with pytest.raises(ValueError):
         together(spark, fail, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_a_micro_batch_is_parsed_once_for_rejects_and_results(spark, tmp_path):
+    """Made-up lines: one is too short to be decoded."""
+    job = TopicJob(spark, str(tmp_path), None)
+    job.topic = "presence"
+    batches = []
+    job.apply = lambda batch, batch_id: batches.append((batch.storageLevel.useMemory, decode.decode_presence_log(batch).count()))
+    lines = [(0, 1, None, " ".join(f"t{n}" for n in range(12))), (0, 2, None, "short line")]
+    job.process(spark.createDataFrame(lines, "kpart INT, koffset BIGINT, kafka_ts TIMESTAMP, value STRING"), 0)
+    assert batches == [(True, 1)]
+    assert [tuple(r) for r in job.rejects.current().collect()] == [("presence", 0, 2, "short_record", "short line")]
