@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,3 +99,13 @@ def test_events_of_unknown_rooms_are_set_aside(spark):
     assert sorted((r.koffset, r.room_id, r.day.day, r.raw) for r in aside.collect()) == [
         (1, "A", 5, "m1"), (3, "B", 6, "m3"), (4, None, 5, "m4"),
     ]
+
+
+def test_jobs_that_do_not_need_each_other_run_side_by_side(spark, tmp_path):
+    """Each of the four waits until all have begun, so one after the other would never end."""
+    begun = threading.Barrier(4, timeout=20)
+    jobs = streams.JobSet(spark, str(tmp_path), root=str(tmp_path / "jobs"))
+    for name in ("classroom", "activity", "messaging", "presence"):
+        setattr(jobs, f"run_{name}", begun.wait)
+    jobs._ran = set(jobs.jobs())
+    assert list(jobs.run_all()) == list(jobs.jobs())
